@@ -156,10 +156,10 @@ class Boosting:
     learning_rate: float = 0.05
     max_depth: int = 6
     min_leaf_weight: int = 1
-    min_leaf_share: float = 0.05
+    min_leaf_share: float = 0.03
     row_share: float = 1.0
-    feature_share: float = 1.0
-    min_gain: float = 0.0
+    feature_share: float = 0.5
+    min_gain: float = 0.003
     seed: int = DEFAULT_SEED
 
     def fit(self, data: LearningSet) -> TrainedModel:
