@@ -1,5 +1,6 @@
 """Helpers shared by the tests: comparing results, writing small tables and brute-force measures."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -9,11 +10,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlight.sources.tables import SCHEMAS
+from wardlight.clinical import FEATURES, MISSING_SUFFIX
+from wardlight.operators.bundles import Bundle
+from wardlight.sources.tables import SCHEMAS, small_table
 
 START = datetime(2024, 3, 4, 8)
 
@@ -43,6 +46,32 @@ def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str, partitions: int = 3) -> DataFrame:
+    """A few rows, spread over several tasks."""
+    return small_table(spark, rows, schema).repartition(partitions)
+
+
+def stay_row(stay_id: int, label: int = 0, **features: object) -> dict:
+    """A row of the feature extract, an hour after the stay before it; features not given are null."""
+    indicators = {name: 0 for name in FEATURES if name.endswith(MISSING_SUFFIX)}
+    return {"stay_id": stay_id, "intime": at(stay_id), "label": label, **indicators, **features}
+
+
+def version_row(name: str, version: str, artifact: Bundle | str = "{}", **columns: object) -> dict:
+    """A row of the model registry."""
+    text = artifact if isinstance(artifact, str) else json.dumps(artifact.to_artifact(), indent=1)
+    return {"model_name": name, "version": version, "artifact": text, **columns}
+
+
+def read_json(path: Path) -> dict | list:
+    return json.loads(path.read_text())
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of all parts of a CSV or JSON table."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
 def table_rows(data_dir: str | Path, table: str) -> list[dict]:
     """The rows of an input table, read without Spark."""
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()

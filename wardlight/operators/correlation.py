@@ -27,9 +27,14 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``r`` is null if either column has a single value on those rows.
     """
+    # Starting from the moments of no rows gives every pair a row, even if the table is empty.
+    start = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr(
+        "int(id) AS a", f"array_repeat(0D, {_MOMENTS * len(columns)}) AS moments"
+    )
     return (
         df.selectExpr(*(f"double({quoted(column)})" for column in columns))
         .mapInArrow(_task_moments, "a int, moments array<double>")
+        .unionByName(start)
         .repartition("a")
         .mapInArrow(_finish_correlations, "a int, b int, n bigint, r double")
     )

@@ -1,6 +1,6 @@
 """Derived features: calendar columns, coma-scale totals, and tamer versions of long-tailed values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,13 @@ def engineer(df: DataFrame, rate_cap: float | None) -> DataFrame:
     return df.withColumns(derived).drop(*dropped_features(df))
 
 
+def source_features(engineered: Sequence[str]) -> list[str]:
+    """The raw features that some engineered ones are computed from. Calendar features need only ``intime``."""
+    coma_parts = [f"{part}_mean" for part in _COMA_SCALE_PARTS]
+    sources = dict.fromkeys(calendar_features(F.col("intime")), []) | {"gcs_total_mean": coma_parts}
+    return [source for feature in engineered for source in sources.get(feature, [feature])]
+
+
 def fill_nulls(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace the nulls of the given columns, which become doubles: the median of a flag may be 0.5."""
     return df.selectExpr(

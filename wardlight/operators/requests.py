@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlight.clinical import REQUEST_RANGES
 from wardlight.functions.numbers import number_sql, sigmoid
-from wardlight.functions.risk import SHOWN_DECIMALS, direction, level_and_alert
+from wardlight.functions.risk import SHOWN_DECIMALS, direction, is_alert, risk_level
 from wardlight.functions.sqltext import constant, constant_sql
 from wardlight.functions.times import calendar_features, off_hours_flags, parse_time
 from wardlight.operators.bundles import Bundle
@@ -37,39 +37,38 @@ def parse_requests(calls: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def answer_columns(version: str | None) -> list[Column]:
-    """The answer to a parsed request whose unrounded ``score`` is null if it failed."""
-    return [
-        F.col("error").isNotNull().alias("failed"),
-        F.col("error"),
-        F.when(F.col("error").isNull(), F.lit(version).cast("string")).alias("model_version"),
-        F.round("score", SHOWN_DECIMALS).alias("risk_score"),
-        *level_and_alert(F.col("score")),
-    ]
-
-
-def answer_requests(calls: DataFrame, bundle: Bundle, explained_features: int = EXPLAINED_FEATURES) -> DataFrame:
-    """Score and explain each request; a faulty one gets an error instead. ``feature_vector`` is what the model saw."""
-    succeeded = F.col("error").isNull()
-    numbers = [f"numbers[{position}]" for position in range(len(bundle.features))]
+def format_answers(scored: DataFrame, features: Sequence[str], version: str | None) -> DataFrame:
+    """The answers to parsed requests that have an unrounded ``score``, ``contributions`` and a ``feature_vector``."""
     top_features = F.transform(
-        largest_contributions(bundle.features, explained_features),
+        largest_contributions(features, EXPLAINED_FEATURES),
         lambda entry: F.struct(
             entry["feature"].alias("feature"),
             F.round(entry["contribution"], SHOWN_DECIMALS).alias("contribution"),
             direction(entry["contribution"]).alias("direction"),
         ),
     )
-    return (
+    score, failed = F.col("score"), F.col("error").isNotNull()
+    answer = {
+        "model_version": F.lit(version).cast("string"),
+        "risk_score": F.round(score, SHOWN_DECIMALS),
+        "risk_level": risk_level(score),
+        "alert": is_alert(score),
+        "top_features": top_features,
+        "feature_vector": F.col("feature_vector"),
+    }
+    unless_failed = (F.when(~failed, column).alias(name) for name, column in answer.items())
+    return scored.select(*REQUEST_KEYS, failed.alias("failed"), "error", *unless_failed)
+
+
+def answer_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:
+    """Score and explain each request; a faulty one gets an error instead. ``feature_vector`` is what the model saw."""
+    numbers = [f"numbers[{position}]" for position in range(len(bundle.features))]
+    scored = (
         standardise(parse_requests(calls, bundle.features), bundle, [*REQUEST_KEYS, "error"], numbers)
-        .withColumns({"score": F.when(succeeded, sigmoid(margin(bundle))), "contributions": contributions(bundle)})
-        .select(
-            *REQUEST_KEYS,
-            *answer_columns(bundle.version),
-            F.when(succeeded, top_features).alias("top_features"),
-            F.when(succeeded, F.col("standardised")).alias("feature_vector"),
-        )
+        .withColumns({"score": sigmoid(margin(bundle)), "contributions": contributions(bundle)})
+        .withColumnRenamed("standardised", "feature_vector")
     )
+    return format_answers(scored, bundle.features, bundle.version)
 
 
 def range_violations(calls: DataFrame, ranges: Mapping[str, tuple[float, float]] = REQUEST_RANGES) -> DataFrame:

@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import DEFAULT_SEED
+from wardlight.functions.sqltext import constant
 from wardlight.session import run_together
 from wardlight.sources.storage import freeze
 
@@ -106,6 +107,12 @@ class TrainedModel:
             sizes = sum(share * part.featureImportances.toArray() for part, share in zip(self.parts, self.shares))
         return dict(zip(self.features, (sizes / (sizes.sum() or 1.0)).tolist()))
 
+    def contributions(self) -> Column:
+        """A quick account of a vector ``features``: coefficient times value, or for trees importance times its size."""
+        if self.kind == "logistic":
+            return F.zip_with("features", constant(self.parts[0].coefficients.toArray().tolist()), lambda x, w: w * x)
+        return F.zip_with("features", constant(list(self.importances().values())), lambda x, share: share * F.abs(x))
+
 
 @dataclass(frozen=True)
 class Logistic:

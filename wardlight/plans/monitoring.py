@@ -7,8 +7,7 @@ from wardlight.operators import monitoring
 from wardlight.operators.drift import LIVE_ROWS, Baseline
 from wardlight.operators.scoring import standardise
 from wardlight.operators.splits import in_split
-from wardlight.plans.preparation import stays_by_time
-from wardlight.plans.scoring import LINEAR_MODEL, champion
+from wardlight.plans.inputs import LINEAR_MODEL, champion, stays_by_time
 from wardlight.sources.prediction_log import latest_entries, parse_log
 from wardlight.sources.storage import job_folder
 from wardlight.sources.tables import read_table, record_table

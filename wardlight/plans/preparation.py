@@ -20,6 +20,7 @@ from wardlight.operators.quantiles import exact_medians
 from wardlight.operators.reshape import feature_columns, name_features, pack_features, union_all
 from wardlight.operators.splits import in_split
 from wardlight.plans.cohort import split_report
+from wardlight.plans.inputs import stays_by_time
 from wardlight.session import run_together
 from wardlight.sources.models import load_preprocessor, save_preprocessor
 from wardlight.sources.outputs import feature_list, read_output, write_table
@@ -61,11 +62,6 @@ class PreparedStays:
         return cls(rows, load_preprocessor(folder))
 
 
-def stays_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature extract with its chronological ``split``."""
-    return splits.split_by_time(read_table(spark, data_dir, "stay_features"))
-
-
 def prepare_at_random(spark: SparkSession, data_dir: str, test_share: float, seed: int) -> PreparedStays:
     """Find the extract, hold out a share of each label for testing and prepare all stays."""
     return PreparedStays.fit(splits.split_by_label(read_extract(spark, data_dir), test_share, 0.0, seed))

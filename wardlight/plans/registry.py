@@ -12,8 +12,7 @@ from wardlight.operators.bundles import Bundle
 from wardlight.operators.evaluation import RECALL_TARGET
 from wardlight.operators.reshape import with_canonical_name
 from wardlight.operators.splits import in_split
-from wardlight.plans.preparation import stays_by_time
-from wardlight.plans.scoring import LINEAR_MODEL, champion
+from wardlight.plans.inputs import LINEAR_MODEL, champion, stays_by_time
 from wardlight.sources.outputs import VersionedTable, write_table
 from wardlight.sources.storage import Location, job_folder
 from wardlight.sources.tables import SCHEMAS, read_table, record_table, table_location

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wardlight.functions.numbers import DEFAULT_SEED, sigmoid
 from wardlight.functions.risk import SHOWN_DECIMALS, level_and_alert
 from wardlight.functions.sqltext import at_position
-from wardlight.operators import explanation, registry, requests, scoring, shapley
+from wardlight.operators import explanation, requests, scoring, shapley
 from wardlight.operators.bundles import Bundle
 from wardlight.operators.cohort import StudyDesign
 from wardlight.operators.explanation import PERMUTATION_REPEATS
 from wardlight.operators.reshape import null_count
 from wardlight.operators.splits import bootstrap, in_split
 from wardlight.plans.cohort import Hospital
-from wardlight.plans.preparation import stays_by_time
+from wardlight.plans.inputs import LINEAR_MODEL, TREE_MODEL, champion, stays_by_time
 from wardlight.sources.outputs import write_csv_report, write_table
 from wardlight.sources.prediction_log import log_records, parse_log
 from wardlight.sources.storage import job_folder
@@ -23,14 +23,6 @@ from wardlight.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-LINEAR_MODEL = "risk_linear"
-TREE_MODEL = "risk_trees"
-
-
-def champion(spark: SparkSession, data_dir: str, model_name: str) -> Bundle:
-    """Load the bundle that serves a name from the folder's registry."""
-    return registry.load_champion(read_table(spark, data_dir, "model_versions"), model_name)
-
 
 def score_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_name: str = LINEAR_MODEL
@@ -163,12 +155,8 @@ def permutation_importance(
     """
     bundle = champion(spark, data_dir, model_name)
     validation = in_split(stays_by_time(spark, data_dir), "validation")
-
-    def score(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("features", "standardised").withColumn("score", sigmoid(scoring.margin(bundle)))
-
-    stays = scoring.standardise(validation, bundle, ["stay_id", "label"]).withColumnRenamed("standardised", "features")
-    ranking = explanation.permutation_importance(stays, bundle.features, score, bundle.used_positions(), repeats, seed)
+    stays = scoring.standardise(validation, bundle, ["stay_id", "label"])
+    ranking = explanation.permutation_importance(stays, bundle, repeats, seed)
     target = job_folder(spark, "permutation_importance", output_dir) / "permutation_importance.csv"
     write_csv_report(ranking.where(F.col("place") <= top).drop("drops"), target, "place")
     return ranking

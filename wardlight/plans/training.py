@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from wardlight.clinical import FEATURES
 from wardlight.functions.numbers import DEFAULT_SEED
 from wardlight.functions.sqltext import at_position
-from wardlight.operators import evaluation, tuning
+from wardlight.operators import evaluation, explanation, tuning
 from wardlight.operators.bundles import Bundle
 from wardlight.operators.engineering import fill_nulls
 from wardlight.operators.evaluation import RECALL_TARGET
-from wardlight.operators.explanation import places
+from wardlight.operators.explanation import PERMUTATION_REPEATS, places
 from wardlight.operators.oversampling import oversample
 from wardlight.operators.predictor import Predictor
 from wardlight.operators.quantiles import exact_medians
@@ -24,12 +24,13 @@ from wardlight.operators.scoring import standardise
 from wardlight.operators.splits import in_split, split_by_label
 from wardlight.operators.training import Boosting, Forest, Learner, LearningSet, Logistic, TrainedModel
 from wardlight.operators.tuning import FOLDS, TRIAL_MIN_GAIN, TRIALS
-from wardlight.plans.preparation import PreparedStays, prepare_at_random, stays_by_time
+from wardlight.plans.inputs import stays_by_time
+from wardlight.plans.preparation import PreparedStays, prepare_at_random
 from wardlight.session import run_together, spread
-from wardlight.sources.models import save_predictor
+from wardlight.sources.models import load_boosted_bundle, load_predictor, save_predictor
 from wardlight.sources.outputs import write_csv_report, write_table
 from wardlight.sources.storage import Location, freeze, job_folder
-from wardlight.sources.tables import record_table, small_table
+from wardlight.sources.tables import read_table, record_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -187,6 +188,49 @@ def trained_tree_importance(
     return union_all(run_together(spark, (partial(rank, learner) for learner in (forest, boosted))))
 
 
+def explain_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    learner: Boosting = Boosting(),
+    repeats: int = PERMUTATION_REPEATS,
+) -> DataFrame:
+    """Train boosted trees and show how much they rely on each feature, by Shapley values and by shuffling.
+
+    Contributions are averaged over the test stays, and the fall in average precision is measured on the validation
+    stays. Unlike impurity gain, neither measure rewards what a tree merely memorised.
+    """
+    folder = job_folder(spark, "explain_boosted_trees", output_dir)
+    prepared = _prepared_by_time(spark, data_dir)
+    _train(prepared, learner, folder)
+    bundle = load_boosted_bundle(folder / "model")
+    stays = prepared.rows.withColumnRenamed("features", "standardised")
+    explained = in_split(stays, "test").withColumn("contributions", explanation.contributions(bundle))
+    shuffled = explanation.permutation_importance(in_split(stays, "validation"), bundle, repeats, learner.seed)
+    ranking = explanation.overall_importance(explained, bundle).join(
+        shuffled.selectExpr("feature", "mean_drop", "std_drop", "place AS drop_place"), "feature", "left"
+    )
+    write_csv_report(ranking, folder / "feature_reliance.csv", "contribution_place")
+    return ranking
+
+
+def score_requests_trained(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Answer raw requests with a trained model, through the very preprocessing that it was trained behind.
+
+    ``model_dir`` is a model folder that any training job saved. Without one, a logistic model is trained first.
+    """
+    folder = job_folder(spark, "score_requests_trained", output_dir)
+    if model_dir:
+        predictor = load_predictor(Location(spark, str(model_dir)))
+    else:
+        predictor = _train(_prepared_by_time(spark, data_dir), Logistic(), folder)
+    answers = predictor.answer_requests(read_table(spark, data_dir, "service_calls"), version=predictor.model.kind)
+    return write_table(answers, folder / "answers.parquet").drop("ts", "feature_vector")
+
+
 def train_compare_models(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, comparison: Comparison = Comparison()
 ) -> DataFrame:
@@ -265,12 +309,17 @@ def _training_folds(spark: SparkSession, data_dir: str, folds: int, seed: int) -
     return tuning.oversampled_folds(in_split(prepared.rows, "train"), prepared.preprocessor.kept, folds, seed)
 
 
+def _train(prepared: PreparedStays, learner: Learner, folder: Location) -> Predictor:
+    predictor = Predictor(prepared.preprocessor, learner.fit(_learning_set(prepared)))
+    save_predictor(predictor, folder / "model")
+    return predictor
+
+
 def _train_and_score(
     spark: SparkSession, data_dir: str, learner: Learner, folder: Location
 ) -> tuple[TrainedModel, DataFrame]:
     prepared = _prepared_by_time(spark, data_dir)
-    model = learner.fit(_learning_set(prepared))
-    save_predictor(Predictor(prepared.preprocessor, model), folder / "model")
+    model = _train(prepared, learner, folder).model
     return model, model.score(spread(prepared.rows, "stay_id")).select("stay_id", "split", "label", "score")
 
 

@@ -1,9 +1,11 @@
 """Saving and loading fitted preprocessing and trained models."""
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 
+from wardlight.operators.bundles import LEAF, Bundle
 from wardlight.operators.predictor import Predictor
 from wardlight.operators.preprocessing import Preprocessor
 from wardlight.operators.training import TrainedModel
@@ -52,5 +54,26 @@ def load_predictor(folder: Location) -> Predictor:
     return Predictor(load_preprocessor(folder), model)
 
 
+def load_boosted_bundle(folder: Location) -> Bundle:
+    """A saved boosted model as a bundle over its prepared features, for which exact Shapley values can be had."""
+    model = load_predictor(folder).model
+    if model.kind != "boosted":
+        raise ValueError(f"{folder.path} holds a {model.kind} model, not a boosted one")
+    saved_nodes = folder.spark.read.parquet(f"{_part(folder, 0)}/data").select("treeID", "nodeData.*").collect()
+    tree_weights = model.parts[0].treeWeights
+    trees = [defaultdict(list) for _ in tree_weights]
+    for node in sorted(saved_nodes, key=lambda node: node.id):
+        is_leaf, tree = node.leftChild == LEAF, trees[node.treeID]
+        tree["feature"].append(LEAF if is_leaf else node.split.featureIndex)
+        tree["threshold"].append(0.0 if is_leaf else node.split.leftCategoriesOrThreshold[0])
+        tree["left"].append(node.leftChild)
+        tree["right"].append(node.rightChild)
+        # Spark ML's trees add up to half the log-odds.
+        tree["value"].append(2 * tree_weights[node.treeID] * node.prediction)
+        tree["cover"].append(node.rawCount)
+    width = len(model.features)
+    return Bundle(model.features, [0.0] * width, [1.0] * width, bias=0.0, trees=[dict(tree) for tree in trees])
+
+
 def _part(folder: Location, number: int) -> str:
     return (folder / f"part-{number}").path

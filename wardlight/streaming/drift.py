@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.drift import LIVE_ROWS, needs_retraining
+from wardlight.plans.inputs import LINEAR_MODEL
 from wardlight.plans.monitoring import training_baseline
-from wardlight.plans.scoring import LINEAR_MODEL
 from wardlight.sources.prediction_log import LOG_LINE_COLUMNS, LOG_ROWS, RollingLog, parse_log
 from wardlight.sources.storage import job_folder
 from wardlight.sources.tables import record_table

@@ -7,7 +7,7 @@ from wardlight.functions.risk import ALERT_THRESHOLD
 from wardlight.operators import monitoring
 from wardlight.operators.monitoring import SESSION_GAP_MINUTES
 from wardlight.operators.requests import REQUEST_KEYS, answer_requests
-from wardlight.plans.scoring import LINEAR_MODEL, champion
+from wardlight.plans.inputs import LINEAR_MODEL, champion
 from wardlight.sources.outputs import read_output
 from wardlight.sources.prediction_log import log_records
 from wardlight.sources.storage import job_folder
