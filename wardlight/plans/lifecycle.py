@@ -31,6 +31,7 @@ T = TypeVar("T")
 
 STAGES = ("preprocess", "train", "promote", "export")
 _DECISION_FILE = "decision.json"
+_ORIGIN_FILE = "origin.json"
 _REGISTRY_SNAPSHOT = "model_versions.parquet"
 _NO_REPORT = {"drift_status": "unknown", "max_psi": 0.0, "drifted_features": []}
 _SUMMARY_SCHEMA = (
@@ -74,13 +75,14 @@ def rebuild_model_stages(
         sources = [trained, table_location(spark, data_dir, "model_versions")]
         promoted = stage("promote", sources, {"model_name": model_name}, promote)
 
-    no_score = ("string(NULL) AS model_version", "double(NULL) AS pred_proba")
-    unscored = stays.rows.selectExpr("stay_id", "label", "split", *no_score)
-    if "export" not in wanted:
-        return unscored
-    exported = stage("export", [prepared, promoted], {}, partial(_export, data_dir, model_name, stays, promoted))
-    scored = read_output(exported / PREDICTIONS_TABLE).withColumn("split", F.lit("test"))
-    return in_split(unscored, "train").unionByName(scored)
+    unscored = stays.rows.selectExpr("stay_id", "label", "split", "double(NULL) AS pred_proba")
+    listed, version = unscored, None
+    if "export" in wanted:
+        exported = stage("export", [prepared, promoted], {}, partial(_export, data_dir, model_name, stays, promoted))
+        scored = read_output(exported / PREDICTIONS_TABLE).drop("model_version").withColumn("split", F.lit("test"))
+        listed = in_split(unscored, "train").unionByName(scored)
+        version = (exported / _ORIGIN_FILE).read_json()["version"]
+    return listed.select("stay_id", "label", "split", F.lit(version).cast("string").alias("model_version"), "pred_proba")
 
 
 def retrain_on_drift(
@@ -158,7 +160,11 @@ def _register_and_promote(
     versions = _working_registry(data_dir, folder, model_name)
     versions = registry.with_new_version(versions, model_name, run, best["pr_auc"], artifact)
     decision = _decision(versions, model_name)
-    (output / _DECISION_FILE).write_json(decision.first().asDict())
+    # A retry finds its candidate already promoted, so the decision is put on record before it takes effect.
+    record, outcome = folder / "decisions" / model_name / f"{run}.json", decision.first()
+    if outcome.decision != "already_champion" or not record.exists():
+        record.write_json(outcome.asDict())
+    (output / _DECISION_FILE).write_json(record.read_json())
     updated = registry_copy(folder).write(registry.apply_decisions(versions, decision))
     write_table(updated, output / _REGISTRY_SNAPSHOT)
 
@@ -178,6 +184,7 @@ def _export(data_dir: str, model_name: str, stays: PreparedStays, promoted: Loca
         (output / "model_bundle.json").write_json(bundle.to_artifact())
         scored = scoring.score_stays(test, bundle, keep)
     write_predictions(scored, entry.version, output)
+    (output / _ORIGIN_FILE).write_json({"model_name": model_name, "version": entry.version})
 
 
 def _working_registry(data_dir: str, folder: Location, model_name: str) -> DataFrame:
