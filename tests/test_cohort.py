@@ -6,7 +6,9 @@ import pytest
 from tests.support import add_rows, assert_same_rows, at, by_key, read_json, records, run_sql, text_lines
 from wardlight.clinical import FEATURES
 from wardlight.operators.cohort import StudyDesign
+from wardlight.operators.labs import latest_per_stay
 from wardlight.plans import cohort, cohort_sql
+from wardlight.sources.storage import freeze
 from wardlight.sources.tables import read_extract, read_table
 
 VASOPRESSOR, SALINE, VENTILATION, DIALYSIS, URINE = 221906, 225158, 225792, 225805, 226559
@@ -103,6 +105,14 @@ def test_a_later_stay_does_not_leak_into_the_labs_of_an_earlier_one(spark, hospi
     assert {row["stay_id"]: (row["value"], row["n_results"]) for row in labs} == {1: (3.0, 3), 10: (5.0, 1)}
 
 
+@pytest.mark.parametrize("most_overlapping", [0, 1])
+def test_crowded_admissions_get_the_same_labs_without_pairing(spark, hospital, data_dir, most_overlapping):
+    for folder in (hospital, data_dir):
+        stays, results = cohort.stay_cohort(spark, folder), read_table(spark, folder, "labevents")
+        found = latest_per_stay(freeze(stays), results, most_overlapping=most_overlapping)
+        assert_same_rows(records(found), run_sql(cohort_sql.LATEST_LABS_PER_STAY, folder))
+
+
 def test_the_matrix_is_the_same_when_the_cohort_cannot_be_broadcast(spark, data_dir, like_a_cluster):
     assert_same_rows(records(cohort.feature_matrix(spark, data_dir)), run_sql(cohort_sql.FEATURE_MATRIX, data_dir))
 

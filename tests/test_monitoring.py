@@ -3,7 +3,7 @@ import json
 import numpy as np
 import pytest
 
-from tests.support import add_rows, at, by_key, read_json, records, stay_row, table_rows, version_row
+from tests.support import add_rows, at, by_key, read_json, stay_row, table_rows, version_row
 from wardlight.operators.bundles import Bundle
 from wardlight.plans import monitoring
 
@@ -57,14 +57,16 @@ UNUSABLE = [[1], [1, None], [1, 2, 3], None]
     ids=lambda value: value[0] if isinstance(value, tuple) else "",
 )
 def test_drift_report(spark, tmp_path, stays, vectors, expected):
-    (report,) = monitoring.drift_report(spark, drift_scene(tmp_path, stays, vectors), output_dir=str(tmp_path)).collect()
+    folder = drift_scene(tmp_path, stays, vectors)
+    (report,) = monitoring.drift_report(spark, folder, output_dir=folder).collect()
     assert tuple(report) == expected
     listed = read_json(tmp_path / "drift_report.json")["features"]
     assert [entry["feature"] for entry in listed] == (["age", "lab_ph"] if report.live_rows else [])
 
 
-def test_only_the_latest_vectors_count(spark, tmp_path):
-    folder = drift_scene(tmp_path, 100, [[99, 0]] * 30 + UNCHANGED + UNUSABLE)
+@pytest.mark.parametrize(("older", "unusable"), [(30, 1), (200, 1), (200, 40)])
+def test_only_the_latest_usable_vectors_count(spark, tmp_path, older, unusable):
+    folder = drift_scene(tmp_path, 100, [[99, 0]] * older + UNCHANGED + UNUSABLE * unusable)
     assert {row.psi for row in monitoring.feature_drift(spark, folder, live_rows=50).collect()} == {0}
 
 

@@ -155,7 +155,8 @@ def test_the_drawn_stays_determine_the_stability_figures(spark, ward):
 def test_permutation_drops_agree_with_shuffling_in_memory(spark, ward, tmp_path):
     folder, vectors, labels = ward
     vectors, labels = vectors[84:102], labels[84:102]
-    found = by_key(scoring.permutation_importance(spark, folder, output_dir=str(tmp_path), repeats=150, top=2), "feature")
+    ranking = scoring.permutation_importance(spark, folder, output_dir=str(tmp_path), repeats=150, top=2)
+    found = by_key(ranking, "feature")
     baseline = average_precision(labels, [tree_margin(vector) for vector in vectors])
     rng = np.random.default_rng(1)
     for position, feature in enumerate(NAMES):

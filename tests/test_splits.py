@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 from statistics import mean, median_low
 
 import pytest
@@ -54,7 +55,7 @@ def test_folds_are_level_within_each_label_and_overall(spark, data_dir, like_a_c
         sizes = Counter(row["fold"] for row in found.values() if row["label"] in labels)
         assert sorted(sizes) == [0, 1, 2, 3, 4]
         assert max(sizes.values()) - min(sizes.values()) <= 1
-    assert 0.15 < mean(row["fold"] == found[stay - 1]["fold"] for stay, row in found.items() if stay - 1 in found) < 0.25
+    assert 0.15 < mean(found[one]["fold"] == found[other]["fold"] for one, other in pairwise(sorted(found))) < 0.25
     assert by_key(splits.deal_folds(read_table(spark, data_dir, "stay_features").repartition(5)), "stay_id") == found
 
 

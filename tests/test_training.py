@@ -20,7 +20,7 @@ from tests.support import (
     version_row,
 )
 from wardlight.clinical import FEATURES
-from wardlight.functions.numbers import sigmoid
+from wardlight.functions.numbers import sigmoid, uniform
 from wardlight.operators.scoring import margin
 from wardlight.operators.training import Boosting, Forest, LearningSet
 from wardlight.operators.tuning import boosting_trials
@@ -51,7 +51,8 @@ def newton_fit(x, labels, weights, penalty):
     ridge, beta = np.diag([penalty] * (x.shape[1] - 1) + [0]), np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
-        beta -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + ridge, x.T @ (weights * (p - labels)) + ridge @ beta)
+        gradient = x.T @ (weights * (p - labels)) + ridge @ beta
+        beta -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + ridge, gradient)
     return beta[:-1], beta[-1]
 
 
@@ -90,10 +91,10 @@ def test_a_request_gets_the_score_that_its_stay_got_in_training(spark, data_dir,
 
 
 def test_the_linear_bundle_minimises_its_objective_and_loads_from_a_registry(spark, data_dir, tmp_path):
-    terms = sorted(records(training.fit_linear_bundle(spark, data_dir, output_dir=str(tmp_path))), key=lambda t: t["position"])
+    terms = records(training.fit_linear_bundle(spark, data_dir, output_dir=str(tmp_path)).orderBy("position"))
     train = records(preparation.impute_train_medians(spark, data_dir).where("split = 'train'"))
-    raw, labels = np.array([[entry["value"] or 0.0 for entry in row["features"]] for row in train]), column(train, "label")
-    constant = np.ptp(raw, axis=0) == 0
+    raw = np.array([[entry["value"] or 0.0 for entry in row["features"]] for row in train])
+    labels, constant = column(train, "label"), np.ptp(raw, axis=0) == 0
     assert column(terms, "mean") == pytest.approx(raw.mean(axis=0))
     assert column(terms, "scale") == pytest.approx(np.where(constant, 1, raw.std(axis=0)))
     assert constant.any() and not column(terms, "weight")[constant].any()
@@ -132,10 +133,9 @@ def test_boosting_stops_early_and_converts_to_an_equal_bundle(spark, data_dir, t
 
 
 def made_up_stays(spark):
-    noise = "pmod(xxhash64(id, {}), 1000) / 1000"
-    return spark.range(400).selectExpr(
-        "id AS stay_id", "int(id % 5 = 0) AS label", f"array({noise.format(1)}, label + {noise.format(2)} * 2) AS features"
-    )
+    stays = spark.range(400).selectExpr("id AS stay_id", "int(id % 5 = 0) AS label")
+    noise, signal = uniform(1, "noise", "stay_id"), F.col("label") + 2 * uniform(1, "signal", "stay_id")
+    return stays.withColumn("features", F.array(noise, signal))
 
 
 def test_training_needs_both_labels(spark):

@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--result", metavar="PATH", help="write the job's result here instead of showing its start")
+        command.add_argument("--result", metavar="PATH", help="write the result here instead of showing its start")
         command.add_argument("--result-format", choices=FILE_FORMATS, default="parquet")
         for setting, default in (job.__kwdefaults__ or {}).items():
             _add_setting(command, setting, default)
@@ -89,7 +89,8 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: object) -
         shape = {"nargs": "+", "metavar": "NAME"}
     else:
         shape = {"type": str if default is None else type(default), "metavar": "VALUE"}
-    command.add_argument(f"--{name.replace('_', '-')}", dest=name, default=default, help="default: %(default)s", **shape)
+    option = "--" + name.replace("_", "-")
+    command.add_argument(option, dest=name, default=default, help="default: %(default)s", **shape)
 
 
 def _chosen(name: str, default: object, options: Mapping[str, object]) -> object:

@@ -1,5 +1,7 @@
 """Arithmetic, parsing and repeatable randomness."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,10 +34,27 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
+def dot_product(vector: str, weights: Sequence[float]) -> Column:
+    """The weighted sum of a vector column. Terms are added in pairs, so the expression stays shallow."""
+    terms = [f"{constant_sql(weight)} * {vector}[{position}]" for position, weight in enumerate(weights)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[first : first + 2])})" for first in range(0, len(terms), 2)]
+    return F.expr(terms[0])
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. Unlike a variance above 0, this is safe from rounding."""
+    return F.min(value) < F.max(value)
+
+
+def exact_mean(value: Column | str) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value."""
+    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+
+
 def sample_std(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation, null for one value and exactly 0 for several equal ones."""
-    all_equal = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(all_equal, 0.0).otherwise(F.stddev_samp(value))
+    return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
 def shuffle_key(seed: int, purpose: str, *keys: Column | str) -> Column:

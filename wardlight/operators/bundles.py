@@ -10,6 +10,8 @@ from wardlight.functions.numbers import sigmoid
 from wardlight.functions.strict_json import is_text, with_json_object
 
 LEAF = -1
+# Standardised values are held within this size, so that absurd input saturates a score instead of making it NaN.
+LARGEST_VALUE = 1e300
 
 _TREE_FIELDS = (
     "feature array<int>, threshold array<double>, left array<int>, right array<int>, "

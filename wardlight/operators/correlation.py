@@ -126,7 +126,8 @@ def _merge(left: np.ndarray | None, right: np.ndarray) -> np.ndarray:
     right_share = right[0] / np.maximum(n, 1)
     shift_a, shift_b = right[1:3] - left[1:3]
     between = np.stack([shift_a * shift_a, shift_b * shift_b, shift_a * shift_b]) * left[0] * right_share
-    return np.stack([n, left[1] + shift_a * right_share, left[2] + shift_b * right_share, *(left[3:] + right[3:] + between)])
+    means = left[1] + shift_a * right_share, left[2] + shift_b * right_share
+    return np.stack([n, *means, *(left[3:] + right[3:] + between)])
 
 
 def _finish_correlations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,5 +139,5 @@ def _finish_correlations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         b = np.arange(a + 1, moments.shape[1], dtype=np.int32)
         n, _, _, deviations_a, deviations_b, comoment = moments[:, b]
         spread = np.sqrt(deviations_a) * np.sqrt(deviations_b)
-        r = np.clip(comoment / np.where(spread > 0, spread, 1.0), -1.0, 1.0)
-        yield pa.record_batch({"a": np.full_like(b, a), "b": b, "n": n.astype(np.int64), "r": pa.array(r, mask=spread == 0)})
+        r = pa.array(np.clip(comoment / np.where(spread > 0, spread, 1.0), -1.0, 1.0), mask=spread == 0)
+        yield pa.record_batch({"a": np.full_like(b, a), "b": b, "n": n.astype(np.int64), "r": r})

@@ -36,14 +36,14 @@ def labelled(scores: DataFrame) -> DataFrame:
     return scores.where("label IS NOT NULL AND score IS NOT NULL")
 
 
-def ranking_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranking_curve(scores: DataFrame, by: Sequence[str], largest_group: int | None = None) -> DataFrame:
     """One row per group and different score, the ``threshold``.
 
     ``positives`` and ``negatives`` have exactly that score, ``tp`` and ``fp`` at least that score, and ``tp_total``
-    and ``fp_total`` any score.
+    and ``fp_total`` any score. ``largest_group`` is a proven bound on the rows of a group, if there is one.
     """
     counts = labelled(scores).groupBy(*by, F.col("score").alias("threshold")).agg(*_label_counts())
-    return _accumulate(counts, by)
+    return _accumulate(counts, by, largest_group)
 
 
 def coarse_ranking_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -168,6 +168,6 @@ def _label_counts() -> list[Column]:
     return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") != 1).alias("negatives")]
 
 
-def _accumulate(counts: DataFrame, by: Sequence[str], largest_group: int | None = None) -> DataFrame:
+def _accumulate(counts: DataFrame, by: Sequence[str], largest_group: int | None) -> DataFrame:
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
     return running_totals(counts, by, [F.desc("threshold")], amounts, largest_group)

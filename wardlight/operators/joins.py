@@ -10,8 +10,8 @@ from wardlight.sources.storage import freeze
 
 # A lookup of a few fixed-width columns takes some tens of megabytes at this many rows.
 BROADCAST_ROWS = 1_000_000
-# A key is split once it alone would fill this fraction of an average task.
-_PIECES_PER_TASK = 4
+# A hot key is cut into pieces so small that this many fill an average task; chance then spreads them evenly.
+_PIECES_PER_TASK = 16
 
 
 def join_lookup(

@@ -12,22 +12,33 @@ from wardlight.functions.sqltext import constant
 from wardlight.functions.times import hours, time_slot
 from wardlight.operators.cohort import StudyDesign
 from wardlight.operators.joins import join_lookup
+from wardlight.operators.ordering import running_totals
+from wardlight.sources.storage import freeze
 
+# A result is paired with at most this many stays. Admissions with more overlapping stays are handled without pairs.
+MOST_OVERLAPPING = 32
 
-def latest_per_stay(stays: DataFrame, labs: DataFrame, design: StudyDesign = StudyDesign()) -> DataFrame:
+
+def latest_per_stay(
+    stays: DataFrame, labs: DataFrame, design: StudyDesign = StudyDesign(), most_overlapping: int = MOST_OVERLAPPING
+) -> DataFrame:
     """The last result of each test within each stay's own observation window, and how many there were."""
-    return (
-        join_lookup(_results(labs, design), _window_slots(stays, design), ["hadm_id", "slot"])
-        .where(F.col("charttime").between(F.col("intime"), F.col("obs_end")))
-        .groupBy("stay_id", "itemid")
-        .agg(_latest_result().alias("latest"), F.count("*").alias("n_results"))
-        .select(
-            "stay_id",
-            constant(LAB_ITEMS)[F.col("itemid").cast("int")].alias("lab"),
-            F.col("latest.valuenum").alias("value"),
-            "latest.charttime",
-            "n_results",
+    results = _results(labs, design)
+    overlapping = _window_slots(stays, design).groupBy("hadm_id", "slot").count()
+    crowded = freeze(overlapping.where(F.col("count") > most_overlapping).select("hadm_id").distinct())
+    if crowded.isEmpty():
+        found = _latest_by_pairing(stays, results, design)
+    else:
+        ordinary_stays = join_lookup(stays, crowded, ["hadm_id"], "left_anti")
+        found = _latest_by_pairing(ordinary_stays, results, design).unionByName(
+            _latest_by_counting(*(join_lookup(rows, crowded, ["hadm_id"], "left_semi") for rows in (stays, results)))
         )
+    return found.select(
+        "stay_id",
+        constant(LAB_ITEMS)[F.col("itemid").cast("int")].alias("lab"),
+        F.col("valuenum").alias("value"),
+        "charttime",
+        "n_results",
     )
 
 
@@ -67,6 +78,38 @@ def admission_lab_features(stays: DataFrame, labs: DataFrame, design: StudyDesig
     )
 
 
+def _latest_by_pairing(stays: DataFrame, results: DataFrame, design: StudyDesign) -> DataFrame:
+    return (
+        join_lookup(results, _window_slots(stays, design), ["hadm_id", "slot"])
+        .where(F.col("charttime").between(F.col("intime"), F.col("obs_end")))
+        .groupBy("stay_id", "itemid")
+        .agg(_latest_result().alias("latest"), F.count("*").alias("n_results"))
+        .select("stay_id", "itemid", "latest.valuenum", "latest.charttime", "n_results")
+    )
+
+
+def _latest_by_counting(stays: DataFrame, results: DataFrame) -> DataFrame:
+    """Number each test's results along the admission's timeline, and read that number off at both ends of each window.
+
+    The difference is the window's count, and the number at its end names its latest result.
+    """
+    ends = stays.withColumn("itemid", F.explode(constant(list(LAB_ITEMS)))).selectExpr(
+        "stay_id", "hadm_id", "itemid", "stack(2, intime, -1, obs_end, 1) AS (charttime, side)"
+    )
+    timeline = results.withColumn("side", F.lit(0)).unionByName(ends, allowMissingColumns=True)
+    test, is_result = ["hadm_id", "itemid"], F.col("side") == 0
+    order = ["charttime", "side", "labevent_id", "stay_id"]
+    numbered = running_totals(timeline, test, order, {"number": is_result.cast("int")})
+    windows = (
+        numbered.where(~is_result)
+        .groupBy("stay_id", *test)
+        .agg((F.max("number") - F.min("number")).alias("n_results"), F.max("number").alias("number"))
+        .where(F.col("n_results") > 0)
+    )
+    latest = numbered.where(is_result).select(*test, "number", "valuenum", "charttime")
+    return windows.join(latest, [*test, "number"]).drop("hadm_id", "number")
+
+
 def _results(labs: DataFrame, design: StudyDesign) -> DataFrame:
     usable = labs.where(F.col("itemid").isin(*LAB_ITEMS)).where(
         "valuenum IS NOT NULL AND hadm_id IS NOT NULL AND charttime IS NOT NULL"

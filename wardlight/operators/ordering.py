@@ -33,13 +33,15 @@ def running_totals(
     # Range bounds come from a sample, so the slices are frozen: both passes must see the same ones.
     sliced = freeze(
         df.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(True)})
-    ).withColumn("_group", F.struct("_whole", *by))
-    carries = _carries(sliced, amounts)
+    )
+    group = F.struct("_whole", *by)
+    carries = _carries(sliced.withColumn("_group", group), amounts)
     sums = _window_sums(["_slice", *by], order, amounts)
     for name in amounts:
         sums[name] = sums[name] + F.coalesce(f"_before_{name}", F.lit(0))
         sums[f"{name}_total"] = F.coalesce(f"_total_{name}", sums[f"{name}_total"])
-    carried = sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
+    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    carried = one_task_each.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")
     return carried.withColumns(sums).drop("_whole", *carries.columns)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.clinical import MISSING_SUFFIX
+from wardlight.functions.numbers import varies
 from wardlight.functions.sqltext import array_sql, constant_sql, quoted
 from wardlight.operators.correlation import pairwise_correlations
 from wardlight.operators.engineering import SKEWED_FEATURES, dropped_features, engineer, fit_rate_cap
@@ -105,7 +106,7 @@ def group_features(engineered_train: DataFrame) -> list[FeatureGroup]:
         rows=F.count("*"),
         zeros=F.count_if(value == 0),
         ones=F.count_if(value == 1),
-        varies=F.min(value) < F.max(value),
+        varies=varies(value),
         mean=F.avg(value),
         variance=F.var_pop(value),
     )
@@ -115,7 +116,7 @@ def group_features(engineered_train: DataFrame) -> list[FeatureGroup]:
 
 
 def fit_scaling(train: DataFrame) -> Preprocessor:
-    """Learn the rate cap and each feature's fill, centre and scale from raw training rows. No feature is ruled out yet."""
+    """Learn the rate cap and each feature's fill, centre and scale from raw training rows, keeping all features."""
     rate_cap = fit_rate_cap(train)
     engineered = engineer(train, rate_cap)
     groups = [group for group in group_features(engineered) if group.sketch]
@@ -128,7 +129,7 @@ def fit_scaling(train: DataFrame) -> Preprocessor:
 def judge_features(
     train: DataFrame, fitted: Preprocessor, min_variance: float = MIN_VARIANCE, max_correlation: float = MAX_CORRELATION
 ) -> list[Verdict]:
-    """Rule out features that barely vary, then those that closely follow an earlier one, even an earlier dropped one."""
+    """Rule out features that barely vary, then those that closely follow an earlier one, even a correlated one."""
     varying = [scaling for scaling in fitted.scalings if scaling.variance > min_variance]
     names = [scaling.feature for scaling in varying]
     partners = {}

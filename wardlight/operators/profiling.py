@@ -54,7 +54,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_approximately(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, extremes, estimated quantiles and estimated distinct counts, from one scan that shuffles only sketches."""
+    """Counts and extremes, with estimated quantiles and distinct counts, from one scan that shuffles only sketches."""
     shares = {"q25": 0.25, "median": 0.5, "q75": 0.75, "q99": 0.99}
     estimates = (
         cells(df, columns)

@@ -1,6 +1,6 @@
 """Exact order statistics of many columns in two scans, without sorting the table.
 
-The first scan sketches every column. The sketch brackets each wanted rank between two values that enclose well under
+The first scan sketches every column. The sketch brackets each wanted rank between two values that enclose less than
 one percent of the rows. The second scan only counts the rows outside the brackets and ranks the few inside. Spark's
 own exact ``percentile`` would instead gather all distinct values of a column in one task.
 """
@@ -17,9 +17,11 @@ from wardlight.functions.sqltext import at_position
 from wardlight.operators.ordering import running_totals
 from wardlight.operators.reshape import cells
 
-# The sketch reports every 1/_STEPS quantile, and its rank error is at most a quarter of such a step.
+# The sketch reports every 1/_STEPS quantile. Its rank error has a standard deviation of about a quarter of a step, so
+# a margin of three steps never fails in practice; and should it, the second scan notices rather than misleads.
 _STEPS = 1000
-_ACCURACY = 4 * _STEPS
+_MARGIN_STEPS = 3
+_SKETCH_SIZE = 4096
 
 
 @dataclass(frozen=True)
@@ -31,14 +33,14 @@ class Sketch:
     aggregates: Mapping[str, object]
 
     def bracket(self, rank: int) -> tuple[float, float]:
-        """Two values between which the value at a rank, counted from 1, is certain to lie."""
-        below = (rank - 2) * _STEPS // self.n - 1
-        above = (rank + 1) * _STEPS // self.n + 2
+        """Two values that enclose the value at a rank, counted from 1."""
+        below = (rank - 2) * _STEPS // self.n - _MARGIN_STEPS
+        above = (rank + 1) * _STEPS // self.n + 1 + _MARGIN_STEPS
         return self.grid[below] if below > 0 else -math.inf, self.grid[above] if above < _STEPS else math.inf
 
     def most_rows_between(self, low: float, high: float) -> int:
         """An upper bound on the number of values from ``low`` to ``high``."""
-        steps = bisect_right(self.grid, high) - bisect_left(self.grid, low) + 3
+        steps = bisect_right(self.grid, high) - bisect_left(self.grid, low) + 1 + 2 * _MARGIN_STEPS
         return steps * (self.n // _STEPS + 1)
 
 
@@ -50,17 +52,18 @@ def evenly_spaced_shares(steps: int) -> Column:
 
 def sketch_columns(df: DataFrame, columns: Sequence[str], **aggregates: Column) -> dict[str, Sketch]:
     """Sketch the columns that have a value. Further aggregates over ``value`` are computed in the same scan."""
-    if not columns:
-        return {}
+    grid = F.kll_sketch_get_quantile_double("sketch", evenly_spaced_shares(_STEPS))
     rows = (
         cells(df, columns)
         .groupBy("position")
         .agg(
             F.count("value").alias("n"),
-            F.percentile_approx("value", evenly_spaced_shares(_STEPS), _ACCURACY).alias("grid"),
+            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
+        .withColumn("grid", F.when(F.col("n") > 0, grid))
         .where(F.col("n") > 0)
+        .drop("sketch")
         .collect()
     )
     return {columns[row.position]: Sketch(row.n, row.grid, {name: row[name] for name in aggregates}) for row in rows}
@@ -87,7 +90,7 @@ def rows_at_ranks(
     )
     found = {(columns[row.position], row.rank): row for row in hits.select("position", "rank", *keys).collect()}
     if len(found) != sum(map(len, wanted)):
-        raise RuntimeError("A rank lies outside its bracket: the input changed between the two scans")
+        raise RuntimeError("A rank lies outside its bracket; did the input change between the two scans?")
     return found
 
 

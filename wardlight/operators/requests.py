@@ -14,7 +14,7 @@ from wardlight.functions.risk import SHOWN_DECIMALS, direction, is_alert, risk_l
 from wardlight.functions.sqltext import constant, constant_sql
 from wardlight.functions.times import calendar_features, off_hours_flags, parse_time
 from wardlight.operators.bundles import Bundle
-from wardlight.operators.explanation import contributions, largest_contributions
+from wardlight.operators.explanation import contributions, with_largest_contributions
 from wardlight.operators.scoring import margin, standardise
 
 EXPLAINED_FEATURES = 3
@@ -40,7 +40,7 @@ def parse_requests(calls: DataFrame, features: Sequence[str]) -> DataFrame:
 def format_answers(scored: DataFrame, features: Sequence[str], version: str | None) -> DataFrame:
     """The answers to parsed requests that have an unrounded ``score``, ``contributions`` and a ``feature_vector``."""
     top_features = F.transform(
-        largest_contributions(features, EXPLAINED_FEATURES),
+        "top",
         lambda entry: F.struct(
             entry["feature"].alias("feature"),
             F.round(entry["contribution"], SHOWN_DECIMALS).alias("contribution"),
@@ -57,7 +57,8 @@ def format_answers(scored: DataFrame, features: Sequence[str], version: str | No
         "feature_vector": F.col("feature_vector"),
     }
     unless_failed = (F.when(~failed, column).alias(name) for name, column in answer.items())
-    return scored.select(*REQUEST_KEYS, failed.alias("failed"), "error", *unless_failed)
+    explained = with_largest_contributions(scored, features, EXPLAINED_FEATURES)
+    return explained.select(*REQUEST_KEYS, failed.alias("failed"), "error", *unless_failed)
 
 
 def answer_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Scoring with a bundle. The model becomes column expressions, so scoring is a projection without Python or a join."""
+"""Scoring with a bundle. The model travels inside the plan, so scoring needs neither a join nor a shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import sigmoid
-from wardlight.functions.sqltext import array_sql, constant_sql, quoted
-from wardlight.operators.bundles import LEAF, Bundle
+from wardlight.functions.numbers import dot_product, sigmoid
+from wardlight.functions.sqltext import array_sql, at_position, constant_sql, quoted
+from wardlight.operators.bundles import LARGEST_VALUE, Bundle
+from wardlight.operators.matrix_scoring import batched_margin, margins_by_bundle
 
-# Standardised values are held within this size, so that absurd input saturates a score instead of making it NaN.
-_LARGEST = "1e300D"
 
-
-def standardised_sql(bundle: Bundle, values: Sequence[str] | None = None) -> list[str]:
-    """SQL for each feature's standardised value, from the column of its name or from the given expressions.
+def standardise(df: DataFrame, bundle: Bundle, keep: Sequence[str], values: Sequence[str] | None = None) -> DataFrame:
+    """The kept columns and the vector ``standardised``, from each feature's column or from the given SQL expressions.
 
     A null counts as the model's mean, and a scale of 0 as 1.
     """
@@ -23,22 +21,15 @@ def standardised_sql(bundle: Bundle, values: Sequence[str] | None = None) -> lis
         f"coalesce(({value} - {constant_sql(mean)}) / {constant_sql(scale or 1.0)}, 0D)"
         for value, mean, scale in zip(values, bundle.mean, bundle.scale, strict=True)
     )
-    return [f"greatest(least({value}, {_LARGEST}), -{_LARGEST})" for value in centred]
-
-
-def standardise(df: DataFrame, bundle: Bundle, keep: Sequence[str], values: Sequence[str] | None = None) -> DataFrame:
-    """The kept columns and the vector ``standardised``."""
-    return df.selectExpr(*keep, f"{array_sql(standardised_sql(bundle, values))} AS standardised")
+    bounded = (f"greatest(least({value}, {LARGEST_VALUE}D), -{LARGEST_VALUE}D)" for value in centred)
+    return df.selectExpr(*keep, f"{array_sql(bounded)} AS standardised")
 
 
-def margin(bundle: Bundle, values: Sequence[str] | None = None) -> Column:
-    """The log-odds of the outcome, from the vector ``standardised`` or from the given standardised values."""
-    values = values or [f"standardised[{position}]" for position in range(len(bundle.features))]
-    if bundle.weights is not None:
-        terms = [f"{constant_sql(weight)} * {value}" for weight, value in zip(bundle.weights, values)]
-    else:
-        terms = [_subtree_sql(tree, 0, values) for tree in bundle.trees]
-    return F.expr(f"{constant_sql(bundle.bias)} + {_sum_sql(terms)}")
+def margin(bundle: Bundle) -> Column:
+    """The log-odds of the outcome, from the vector ``standardised``."""
+    if bundle.weights is None:
+        return batched_margin(bundle, F.col("standardised"))
+    return bundle.bias + dot_product("standardised", bundle.weights)
 
 
 def score_stays(df: DataFrame, bundle: Bundle, keep: Sequence[str]) -> DataFrame:
@@ -49,26 +40,12 @@ def score_stays(df: DataFrame, bundle: Bundle, keep: Sequence[str]) -> DataFrame
 
 def score_with_each(df: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     """The kept columns, ``version`` and ``score`` for every row and bundle, from a single scan."""
-    scores = (F.struct(F.lit(bundle.version), sigmoid(margin(bundle, standardised_sql(bundle)))) for bundle in bundles)
-    return df.select(*keep, F.inline(F.array(*scores)).alias("version", "score"))
+    margins = df.select(*keep, F.posexplode_outer(margins_by_bundle(bundles)).alias("position", "margin"))
+    version = at_position(bundle.version for bundle in bundles)
+    return margins.select(*keep, version.alias("version"), sigmoid(F.col("margin")).alias("score"))
 
 
 def is_usable_vector(vector: Column, width: int) -> Column:
     """Whether a vector holds exactly one finite number per feature."""
     finite = F.forall(vector, lambda number: F.abs(number) < float("inf"))
     return ((F.size(vector) == width) & finite).eqNullSafe(True)
-
-
-def _subtree_sql(tree: Mapping[str, Sequence], node: int, values: Sequence[str]) -> str:
-    if tree["feature"][node] == LEAF:
-        return constant_sql(tree["value"][node])
-    left, right = (_subtree_sql(tree, tree[side][node], values) for side in ("left", "right"))
-    return f"if({values[tree['feature'][node]]} <= {constant_sql(tree['threshold'][node])}, {left}, {right})"
-
-
-def _sum_sql(terms: Sequence[str]) -> str:
-    """A sum nested by halves, which stays shallow however many terms a model has."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})"

@@ -13,11 +13,12 @@ from typing import ClassVar
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import DEFAULT_SEED
+from wardlight.functions.numbers import DEFAULT_SEED, dot_product, sigmoid
 from wardlight.functions.sqltext import constant
 from wardlight.session import run_together
 from wardlight.sources.storage import freeze
@@ -26,6 +27,8 @@ from wardlight.sources.storage import freeze
 ROWS_PER_TASK = 50_000
 # A forest is grown as this many independent groves at once, which keeps the cluster busy between a grove's passes.
 _GROVES = 8
+# An axis with less than this share of the variance is rounding noise from features that determine one another.
+_FLAT_AXIS = 1e-12
 
 _COLUMNS = {
     "featuresCol": "_vector",
@@ -78,56 +81,87 @@ class LearningSet:
 
 
 @dataclass(frozen=True)
-class TrainedModel:
-    """A fitted classifier: the weighted mean of one or more Spark ML models of one kind."""
+class LinearModel:
+    """A fitted logistic model, with the objective that it reached, as a mean over the rows, and the updates it took."""
+
+    kind: ClassVar[str] = "logistic"
+    settings: Mapping[str, object]
+    features: Sequence[str]
+    weights: Sequence[float]
+    bias: float
+    objective: float
+    iterations: int
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of label 1."""
+        return df.withColumn("score", sigmoid(self.bias + dot_product("features", self.weights)))
+
+    def contributions(self) -> Column:
+        """Each feature's part in the margin of the vector ``features``."""
+        return F.zip_with("features", constant(self.weights), lambda value, weight: weight * value)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted forest or boosted model: the mean of one or more Spark ML ensembles, weighted by their sizes."""
 
     kind: str
     settings: Mapping[str, object]
     features: Sequence[str]
     parts: Sequence[Model]
-    shares: Sequence[float] = (1.0,)
 
     @property
     def n_trees(self) -> int:
-        return 0 if self.kind == "logistic" else sum(part.getNumTrees for part in self.parts)
+        return sum(part.getNumTrees for part in self.parts)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
         scored = df.withColumns({"_vector": array_to_vector("features"), "score": F.lit(0.0)})
-        for part, share in zip(self.parts, self.shares):
-            score = F.col("score") + share * vector_to_array("_probability")[1]
-            scored = part.transform(scored).withColumn("score", score).drop("_probability", "_raw", "_prediction")
-        return scored.withColumn("score", F.least("score", F.lit(1.0))).drop("_vector")
+        for part in self.parts:
+            votes = F.col("score") + part.getNumTrees * vector_to_array("_probability")[1]
+            scored = part.transform(scored).withColumn("score", votes).drop("_probability", "_raw", "_prediction")
+        return scored.withColumn("score", F.col("score") / self.n_trees).drop("_vector")
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the trees' impurity gain, or for a logistic model of its absolute coefficients."""
-        if self.kind == "logistic":
-            sizes = np.abs(self.parts[0].coefficients.toArray())
-        else:
-            sizes = sum(share * part.featureImportances.toArray() for part, share in zip(self.parts, self.shares))
-        return dict(zip(self.features, (sizes / (sizes.sum() or 1.0)).tolist()))
+        """Each feature's share of the impurity gain."""
+        gains = sum(part.getNumTrees * part.featureImportances.toArray() for part in self.parts)
+        return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
     def contributions(self) -> Column:
-        """A quick account of a vector ``features``: coefficient times value, or for trees importance times its size."""
-        if self.kind == "logistic":
-            return F.zip_with("features", constant(self.parts[0].coefficients.toArray().tolist()), lambda x, w: w * x)
-        return F.zip_with("features", constant(list(self.importances().values())), lambda x, share: share * F.abs(x))
+        """A rough account of the vector ``features``: each feature's importance times its distance from the centre."""
+        importances = constant(list(self.importances().values()))
+        return F.zip_with("features", importances, lambda value, importance: importance * F.abs(value))
+
+
+TrainedModel = LinearModel | TreeModel
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises half the squared coefficients plus ``c`` times the weighted log losses; the intercept is free."""
+    """Minimises half the squared coefficients plus ``c`` times the weighted log losses; the intercept is free.
 
-    kind: ClassVar[str] = "logistic"
+    The fit runs along the principal axes of the features. A rotation leaves that objective as it is, and without
+    correlated features the optimiser needs a fraction of the passes over the data.
+    """
+
+    kind: ClassVar[str] = LinearModel.kind
     c: float = 1.0
     max_iterations: int = 1000
     tolerance: float = 1e-8
 
-    def fit(self, data: LearningSet) -> TrainedModel:
+    def fit(self, data: LearningSet) -> LinearModel:
+        axes = PCA(k=len(data.features), inputCol="_vector", outputCol="_rotated").fit(data.train)
+        spanned = np.flatnonzero(axes.explainedVariance.toArray() > _FLAT_AXIS).tolist()
+        if not spanned:
+            raise ValueError("Training needs at least one feature that varies")
+        slicer = VectorSlicer(inputCol="_rotated", outputCol="_vector", indices=spanned)
         estimator = LogisticRegression(
             regParam=1 / (self.c * data.n_train), standardization=False, maxIter=self.max_iterations, tol=self.tolerance
         )
-        return TrainedModel(self.kind, asdict(self), data.features, [_fit(estimator, data.train)])
+        model = _fit(estimator, slicer.transform(axes.transform(data.train).drop("_vector")))
+        weights = axes.pc.toArray()[:, spanned] @ model.coefficients.toArray()
+        progress = model.summary.objectiveHistory[-1], model.summary.totalIterations
+        return LinearModel(asdict(self), data.features, weights.tolist(), model.intercept, *progress)
 
 
 @dataclass(frozen=True)
@@ -140,13 +174,13 @@ class Forest:
     min_leaf_rows: int = 2
     seed: int = DEFAULT_SEED
 
-    def fit(self, data: LearningSet) -> TrainedModel:
+    def fit(self, data: LearningSet) -> TreeModel:
         sizes = [len(range(grove, self.trees, _GROVES)) for grove in range(min(_GROVES, self.trees))]
         seeds = np.random.default_rng(self.seed).integers(1 << 40, size=len(sizes)).tolist()
         shape = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows, "featureSubsetStrategy": "sqrt"}
         groves = [RandomForestClassifier(numTrees=size, seed=seed, **shape) for size, seed in zip(sizes, seeds)]
         parts = run_together(data.rows.sparkSession, (partial(_fit, grove, data.train) for grove in groves))
-        return TrainedModel(self.kind, asdict(self), data.features, parts, [size / self.trees for size in sizes])
+        return TreeModel(self.kind, asdict(self), data.features, parts)
 
 
 @dataclass(frozen=True)
@@ -169,7 +203,7 @@ class Boosting:
     min_gain: float = 0.003
     seed: int = DEFAULT_SEED
 
-    def fit(self, data: LearningSet) -> TrainedModel:
+    def fit(self, data: LearningSet) -> TreeModel:
         estimator = GBTClassifier(
             maxIter=self.max_trees,
             stepSize=self.learning_rate,
@@ -183,7 +217,7 @@ class Boosting:
         )
         if data.n_held_out:
             estimator.setValidationIndicatorCol("_held_out")
-        return TrainedModel(self.kind, asdict(self), data.features, [_fit(estimator, data.rows)])
+        return TreeModel(self.kind, asdict(self), data.features, [_fit(estimator, data.rows)])
 
 
 Learner = Logistic | Forest | Boosting

@@ -93,7 +93,8 @@ def summarise_readings(readings: DataFrame) -> DataFrame:
 
 def widen_summary(stays: DataFrame, summary: DataFrame) -> DataFrame:
     """One row per stay with a column per vital and statistic, and a flag per vital that was never measured."""
-    measured = summary.groupBy("stay_id").pivot("vital", list(VITALS)).agg(F.first(F.struct(*_SUMMARY_COLUMNS.values())))
+    statistics = F.struct(*_SUMMARY_COLUMNS.values())
+    measured = summary.groupBy("stay_id").pivot("vital", list(VITALS)).agg(F.first(statistics))
     return (
         stays.select("stay_id")
         .join(measured, "stay_id", "left")

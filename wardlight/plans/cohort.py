@@ -120,7 +120,7 @@ def lab_features(spark: SparkSession, data_dir: str, *, design: StudyDesign = St
 
 
 def latest_labs_per_stay(spark: SparkSession, data_dir: str, *, design: StudyDesign = StudyDesign()) -> DataFrame:
-    """The last value of each test within each stay's own window, so that a later stay cannot leak into an earlier one."""
+    """The last value of each test in each stay's own window, so that a later stay cannot leak into an earlier one."""
     hospital = Hospital(spark, data_dir, design)
     return labs.latest_per_stay(freeze(hospital.cohort().select(*_WINDOW_COLUMNS)), hospital.table("labevents"), design)
 

@@ -111,7 +111,7 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploratory_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive candidate columns for exploration: filled labs with flags, logarithms, calendar flags, coma-scale totals."""
+    """Derive candidate columns: filled labs with flags, logarithms, calendar flags and coma-scale totals."""
     return exploratory_columns(read_table(spark, data_dir, "stay_features"))
 
 

@@ -82,7 +82,8 @@ def rebuild_model_stages(
         scored = read_output(exported / PREDICTIONS_TABLE).drop("model_version").withColumn("split", F.lit("test"))
         listed = in_split(unscored, "train").unionByName(scored)
         version = (exported / _ORIGIN_FILE).read_json()["version"]
-    return listed.select("stay_id", "label", "split", F.lit(version).cast("string").alias("model_version"), "pred_proba")
+    model_version = F.lit(version).cast("string").alias("model_version")
+    return listed.select("stay_id", "label", "split", model_version, "pred_proba")
 
 
 def retrain_on_drift(

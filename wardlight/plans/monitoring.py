@@ -8,7 +8,7 @@ from wardlight.operators.drift import LIVE_ROWS, Baseline
 from wardlight.operators.scoring import standardise
 from wardlight.operators.splits import in_split
 from wardlight.plans.inputs import LINEAR_MODEL, champion, stays_by_time
-from wardlight.sources.prediction_log import latest_entries, parse_log
+from wardlight.sources.prediction_log import parse_latest, parse_log
 from wardlight.sources.storage import job_folder
 from wardlight.sources.tables import read_table, record_table
 
@@ -34,7 +34,7 @@ def feature_drift(
 ) -> DataFrame:
     """Each feature's population stability index between the training rows and the latest logged traffic."""
     baseline = training_baseline(spark, data_dir, model_name)
-    live = latest_entries(baseline.usable(read_prediction_log(spark, data_dir)), live_rows)
+    live = parse_latest(read_table(spark, data_dir, "service_calls"), live_rows, baseline.usable)
     return baseline.stability(live).where(F.col("psi").isNotNull()).select("feature", "psi", "status")
 
 
@@ -53,7 +53,7 @@ def drift_report(
 ) -> DataFrame:
     """Write one JSON report on whether recent traffic has drifted from the training data, and return its summary."""
     baseline = training_baseline(spark, data_dir, model_name)
-    report = baseline.report(latest_entries(baseline.usable(read_prediction_log(spark, data_dir)), live_rows))
+    report = baseline.report(parse_latest(read_table(spark, data_dir, "service_calls"), live_rows, baseline.usable))
     (job_folder(spark, "drift_report", output_dir) / "drift_report.json").write_json(report)
     return record_table(spark, [report], _REPORT_SCHEMA)
 

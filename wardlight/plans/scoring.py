@@ -16,6 +16,7 @@ from wardlight.operators.reshape import null_count
 from wardlight.operators.splits import bootstrap, in_split
 from wardlight.plans.cohort import Hospital
 from wardlight.plans.inputs import LINEAR_MODEL, TREE_MODEL, champion, stays_by_time
+from wardlight.session import spread
 from wardlight.sources.outputs import write_csv_report, write_table
 from wardlight.sources.prediction_log import log_records, parse_log
 from wardlight.sources.storage import job_folder
@@ -32,7 +33,7 @@ def score_requests(
     The scored records are appended to the prediction log, and counted by risk level and model version.
     """
     folder = job_folder(spark, "score_requests", output_dir)
-    calls = read_table(spark, data_dir, "service_calls")
+    calls = spread(read_table(spark, data_dir, "service_calls"), "call_id")
     answers = requests.answer_requests(calls, champion(spark, data_dir, model_name))
     answers = write_table(answers, folder / "answers.parquet")
     log_records(answers).write.mode("append").json((folder / "prediction_log").path)
@@ -46,15 +47,15 @@ def score_requests(
 def score_prepared_vectors(spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL) -> DataFrame:
     """Score the standardised vectors of the prediction log again, and show where the risk level would change."""
     bundle = champion(spark, data_dir, model_name)
+    vector = F.col("feature_vector")
     entries = parse_log(read_table(spark, data_dir, "service_calls")).select(
         "call_id",
         F.col("risk_level").alias("logged_level"),
-        F.col("feature_vector").alias("standardised"),
-        (~scoring.is_usable_vector(F.col("feature_vector"), len(bundle.features))).alias("failed"),
+        F.when(scoring.is_usable_vector(vector, len(bundle.features)), vector).alias("standardised"),
     )
-    shown = F.round("score", SHOWN_DECIMALS).alias("risk_score")
+    failed, shown = F.col("standardised").isNull(), F.round("score", SHOWN_DECIMALS).alias("risk_score")
     return (
-        entries.withColumn("score", F.when(~F.col("failed"), sigmoid(scoring.margin(bundle))))
+        entries.withColumns({"failed": failed, "score": sigmoid(scoring.margin(bundle))})
         .select("call_id", "failed", shown, *level_and_alert(F.col("score")), "logged_level")
         .withColumn("level_changed", F.when(~F.col("failed"), ~F.col("risk_level").eqNullSafe(F.col("logged_level"))))
     )
@@ -134,7 +135,7 @@ def contribution_stability(
     """Show how much each feature's average contribution varies between bootstrap samples of the stays."""
     bundle = champion(spark, data_dir, model_name)
     stays = read_table(spark, data_dir, "stay_features")
-    contributions = explanation.contributions_against_all(scoring.standardise(stays, bundle, []), bundle)
+    contributions = explanation.contributions_against_all(stays, bundle)
     drawn = scoring.standardise(bootstrap(stays, replicates, draws, seed), bundle, ["replicate", "stay_id"])
     return explanation.contribution_stability(drawn.withColumn("contributions", contributions), bundle.features)
 
@@ -173,5 +174,6 @@ def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explained(spark: SparkSession, data_dir: str, bundle: Bundle) -> DataFrame:
-    stays = scoring.standardise(read_table(spark, data_dir, "stay_features"), bundle, ["stay_id"])
-    return stays.withColumn("contributions", explanation.contributions_against_all(stays, bundle))
+    stays = read_table(spark, data_dir, "stay_features")
+    contributions = explanation.contributions_against_all(stays, bundle)
+    return scoring.standardise(spread(stays, "stay_id"), bundle, ["stay_id"]).withColumn("contributions", contributions)

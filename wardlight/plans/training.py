@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.clinical import FEATURES
-from wardlight.functions.numbers import DEFAULT_SEED
+from wardlight.functions.numbers import DEFAULT_SEED, exact_mean, varies
 from wardlight.functions.sqltext import at_position
 from wardlight.operators import evaluation, explanation, tuning
 from wardlight.operators.bundles import Bundle
@@ -103,20 +103,20 @@ def fit_linear_bundle(
     """
     train = in_split(stays_by_time(spark, data_dir), "train")
     filled = fill_nulls(train, {feature: median or 0.0 for feature, median in exact_medians(train, FEATURES).items()})
-    varies = F.min("value") < F.max("value")
-    mean = F.when(varies, F.avg("value")).otherwise(F.min("value"))
-    moments = cells(filled, FEATURES).groupBy("position").agg(mean, F.when(varies, F.var_pop("value")).otherwise(1.0))
-    found = {position: (mean, math.sqrt(variance)) for position, mean, variance in moments.collect()}
-    means, scales = zip(*(found.get(position, (0.0, 1.0)) for position in range(len(FEATURES))))
+    spreads = cells(filled, FEATURES).groupBy("position").agg(exact_mean("value"), F.var_pop("value"), varies("value"))
+    found = {position: numbers for position, *numbers in spreads.collect()}
+    means, variances, varying = zip(*(found.get(position, (0.0, 0.0, False)) for position in range(len(FEATURES))))
+    scales = [math.sqrt(variance) if used else 1.0 for variance, used in zip(variances, varying)]
     bundle = Bundle(FEATURES, means, scales, bias=0.0)
 
     rows = standardise(filled, bundle, ["stay_id", "label"]).withColumnRenamed("standardised", "features")
     data = LearningSet.of(rows, FEATURES)
-    (model,) = Logistic(c=1 / (penalty * data.n_train), max_iterations=max_iterations, tolerance=1e-6).fit(data).parts
-    bundle = replace(bundle, bias=model.intercept, weights=model.coefficients.toArray().tolist())
+    model = Logistic(c=1 / (penalty * data.n_train), max_iterations=max_iterations).fit(data)
+    weights = [weight if used else 0.0 for weight, used in zip(model.weights, varying)]
+    bundle = replace(bundle, bias=model.bias, weights=weights)
     (job_folder(spark, "fit_linear_bundle", output_dir) / "model_bundle.json").write_json(bundle.to_artifact())
 
-    outcome = (bundle.bias, model.summary.objectiveHistory[-1], model.summary.totalIterations)
+    outcome = (model.bias, model.objective, model.iterations)
     terms = zip(FEATURES, range(len(FEATURES)), means, scales, bundle.weights)
     return small_table(
         spark,

@@ -1,24 +1,21 @@
 """Saving and loading fitted preprocessing and trained models."""
 
 from collections import defaultdict
+from dataclasses import asdict, fields
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 
 from wardlight.operators.bundles import LEAF, Bundle
 from wardlight.operators.predictor import Predictor
 from wardlight.operators.preprocessing import Preprocessor
-from wardlight.operators.training import TrainedModel
+from wardlight.operators.training import LinearModel, TreeModel
 from wardlight.session import run_together
 from wardlight.sources.storage import Location
 
 PREPROCESSOR_FILE = "preprocessor.json"
 MODEL_CARD = "model.json"
-_MODEL_CLASSES = {
-    "logistic": LogisticRegressionModel,
-    "forest": RandomForestClassificationModel,
-    "boosted": GBTClassificationModel,
-}
+_ENSEMBLE_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
 
 def save_preprocessor(preprocessor: Preprocessor, folder: Location) -> None:
@@ -37,10 +34,13 @@ def save_predictor(predictor: Predictor, folder: Location, **facts: object) -> N
 
     def write(path: str) -> None:
         staged = Location(folder.spark, path)
-        run_together(folder.spark, (partial(part.save, _part(staged, n)) for n, part in enumerate(model.parts)))
+        if isinstance(model, LinearModel):
+            card = asdict(model)
+        else:
+            run_together(folder.spark, (partial(part.save, _part(staged, n)) for n, part in enumerate(model.parts)))
+            card = {"settings": model.settings, "features": model.features, "n_trees": model.n_trees}
         save_preprocessor(predictor.preprocessor, staged)
-        card = {"kind": model.kind, "settings": model.settings, "n_trees": model.n_trees, "shares": model.shares}
-        (staged / MODEL_CARD).write_json({**card, "features": model.features, **facts})
+        (staged / MODEL_CARD).write_json({"kind": model.kind, **facts, **card})
 
     folder.publish(write)
 
@@ -48,9 +48,11 @@ def save_predictor(predictor: Predictor, folder: Location, **facts: object) -> N
 def load_predictor(folder: Location) -> Predictor:
     """Read what ``save_predictor`` wrote."""
     card = (folder / MODEL_CARD).read_json()
-    load_part = _MODEL_CLASSES[card["kind"]].load
-    parts = run_together(folder.spark, (partial(load_part, _part(folder, n)) for n in range(len(card["shares"]))))
-    model = TrainedModel(card["kind"], card["settings"], card["features"], parts, card["shares"])
+    if card["kind"] == LinearModel.kind:
+        model = LinearModel(**{field.name: card[field.name] for field in fields(LinearModel)})
+    else:
+        loads = (partial(_ENSEMBLE_CLASSES[card["kind"]].load, part.path) for part in (folder / "trees").children())
+        model = TreeModel(card["kind"], card["settings"], card["features"], run_together(folder.spark, loads))
     return Predictor(load_preprocessor(folder), model)
 
 
@@ -76,4 +78,4 @@ def load_boosted_bundle(folder: Location) -> Bundle:
 
 
 def _part(folder: Location, number: int) -> str:
-    return (folder / f"part-{number}").path
+    return (folder / "trees" / f"part-{number:03d}").path

@@ -1,12 +1,15 @@
 """The JSON-lines prediction log: its entries, reading it back, and keeping only its latest part."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.sqltext import constant
 from wardlight.functions.strict_json import is_absent, is_text, with_json_object
 from wardlight.functions.times import epoch_seconds
 from wardlight.sources.outputs import VersionedTable
-from wardlight.sources.storage import Location
+from wardlight.sources.storage import Location, freeze
 from wardlight.sources.tables import small_table
 
 LOG_ROWS = 10_000
@@ -50,6 +53,20 @@ def latest_entries(entries: DataFrame, rows: int) -> DataFrame:
     return entries.coalesce(tasks).orderBy(F.desc("ts"), F.desc("call_id")).limit(rows)
 
 
+def parse_latest(lines: DataFrame, rows: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The latest entries among those that ``keep`` lets through, parsing only the end of the log if that has enough.
+
+    The end is found from the time column alone, and its start becomes a filter that lets the scan skip older files.
+    """
+    times = latest_entries(lines.select("ts", "call_id"), 2 * rows)
+    count, start = times.agg(F.count("*"), F.min("ts")).first()
+    if count == 2 * rows:
+        recent = freeze(latest_entries(keep(parse_log(lines.where(F.col("ts") >= constant(start)))), rows))
+        if recent.count() == rows:
+            return recent
+    return latest_entries(keep(parse_log(lines)), rows)
+
+
 class RollingLog:
     """A stored log that holds only its latest entries, whatever the order in which they are appended."""
 

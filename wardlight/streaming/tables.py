@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.operators.joins import join_lookup
 from wardlight.sources.outputs import write_table
 from wardlight.sources.storage import Location
 from wardlight.streaming.feeds import catch_up
@@ -65,6 +66,11 @@ class UpsertTable(BatchTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self._latest(self._scan(self._parts(before))).select(*self.columns)
 
+    def rows_for(self, keyed: DataFrame, before: int) -> DataFrame:
+        """The rows that the keys of a frozen DataFrame had before a batch. The rest of the table is only scanned."""
+        history = join_lookup(self._scan(self._parts(before)), keyed.select(*self.key), self.key, "left_semi")
+        return self._latest(history).select(*self.columns)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows with different keys."""
         self.append(rows, batch_id, self._latest)

@@ -5,6 +5,8 @@ monitored stay in one task. Here a reading is folded into its stay's moments as
 readings that come before their stay are stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wardlight.operators import vitals
 from wardlight.operators.cohort import StudyDesign
 from wardlight.operators.joins import join_lookup
 from wardlight.session import run_together
-from wardlight.sources.storage import job_folder
+from wardlight.sources.storage import freeze, job_folder
 from wardlight.streaming.feeds import BATCHES, catch_up, stream_table
 from wardlight.streaming.tables import MOST_PARTS, BatchTable, UpsertTable
 
@@ -42,19 +44,19 @@ def stream_vital_summary(
         known_stays.append(new_stays, batch_id)
         all_stays = known_stays.read(before=batch_id + 1)
         placed = join_lookup(arrivals.where("NOT is_stay").select(*readings.columns), all_stays, ["stay_id"], "left")
-        # A stay arrives once, so each early reading is released in exactly one batch.
-        released = join_lookup(early_readings.read(before=batch_id), new_stays, ["stay_id"])
-        observed = placed.unionByName(released).where("charttime BETWEEN intime AND obs_end")
-        changed = vitals.merge_moments(vitals.reading_moments(observed), moments.read(before=batch_id))
-
-        def still_early(stored: DataFrame) -> DataFrame:
-            return join_lookup(stored, all_stays, ["stay_id"], "left_anti")
-
-        writes = [
-            lambda: early_readings.append(placed.where("intime IS NULL"), batch_id, still_early),
-            lambda: moments.upsert(changed, batch_id),
-        ]
-        run_together(spark, writes)
+
+        def keep_early_readings() -> None:
+            still_early = partial(join_lookup, lookup=all_stays, keys=["stay_id"], how="left_anti")
+            early_readings.append(placed.where("intime IS NULL"), batch_id, still_early)
+
+        def update_moments() -> None:
+            # A stay arrives once, so each early reading is released in exactly one batch.
+            released = join_lookup(early_readings.read(before=batch_id), new_stays, ["stay_id"])
+            observed = placed.unionByName(released).where("charttime BETWEEN intime AND obs_end")
+            new = freeze(vitals.reading_moments(observed))
+            moments.upsert(vitals.merge_moments(new, moments.rows_for(new, before=batch_id)), batch_id)
+
+        run_together(spark, [keep_early_readings, update_moments])
 
     both = stays.withColumn("is_stay", F.lit(True)).unionByName(
         readings.withColumn("is_stay", F.lit(False)), allowMissingColumns=True
