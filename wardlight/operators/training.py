@@ -187,7 +187,7 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees with log loss.
 
-    Growth stops at the first tree that lowers the loss on the held-out rows by less than the fraction ``min_gain``.
+    Growth stops at the first tree that fails to lower the loss on the held-out rows, by the fraction ``min_gain``.
     A leaf needs ``min_leaf_weight`` rows and ``min_leaf_share`` of all weight. Spark gives the first tree full weight
     whatever the learning rate, and the share keeps that tree from memorising the few positive stays.
     """
@@ -200,7 +200,7 @@ class Boosting:
     min_leaf_share: float = 0.03
     row_share: float = 1.0
     feature_share: float = 0.5
-    min_gain: float = 0.003
+    min_gain: float = 0.0
     seed: int = DEFAULT_SEED
 
     def fit(self, data: LearningSet) -> TreeModel:

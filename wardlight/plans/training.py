@@ -54,7 +54,8 @@ class Comparison:
     seed: int = DEFAULT_SEED
     logistic: Logistic = Logistic()
     forest: Forest = Forest()
-    boosted: Boosting = Boosting()
+    # On a rebalanced set the loss creeps down for hundreds of trees that only learn to recognise synthetic rows.
+    boosted: Boosting = Boosting(min_gain=0.003)
 
 
 def train_logistic(
