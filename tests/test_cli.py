@@ -26,3 +26,8 @@ def test_nested_settings_reach_the_job(spark, tiny_dir, tmp_path):
     written = pq.read_table(tmp_path / "cohort")["stay_id"].to_pylist()
     assert written
     assert set(written) <= {stay["stay_id"] for stay in table_rows(tiny_dir, "icustays") if (stay["los"] or 0) >= 3}
+
+
+def test_an_existing_result_path_is_left_alone(spark, tiny_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        cli.run(spark, cli.build_parser().parse_args(["stay_cohort", tiny_dir, "--result", str(tmp_path)]))

@@ -84,9 +84,21 @@ def test_attrition_follows_each_rule(spark, hospital):
     assert [(step.n_stays, step.n_patients) for step in steps] == [(14, 3), (12, 2), (10, 2), (8, 2), (3, 1)]
 
 
+def values_by_stay(matrix):
+    return {row["stay_id"]: {entry["feature"]: entry["value"] for entry in row["features"]} for row in records(matrix)}
+
+
+def test_the_stricter_rules_reach_the_matrix(spark, hospital):
+    strict = StudyDesign(every_start_counts=True, labs_per_stay=True, fio2_in_percent=True)
+    matrix = cohort.feature_matrix(spark, hospital, design=strict)
+    assert {row.stay_id for row in matrix.where("label = 1").collect()} == {2, 5, 6, 8}
+    values = values_by_stay(matrix)
+    assert (values[1]["lab_lactate"], values[10]["lab_lactate"], values[1]["fio2_max"]) == (3, 5, 0.4)
+    assert cohort.cohort_attrition(spark, hospital, design=strict).where("step = 5").first().n_stays == 4
+
+
 def test_the_matrix_holds_cleaned_first_day_values(spark, hospital):
-    matrix = by_key(cohort.feature_matrix(spark, hospital), "stay_id")
-    values = {stay: {entry["feature"]: entry["value"] for entry in row["features"]} for stay, row in matrix.items()}
+    values = values_by_stay(cohort.feature_matrix(spark, hospital))
     assert tuple(values[1]) == FEATURES
     expected = {
         1: {"hr_first": 70, "hr_last": 300, "hr_n_obs": 4, "temp_c_mean": 37, "temp_c_std": None, "fio2_max": 1},

@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--result", metavar="PATH", help="write the result here instead of showing its start")
+        command.add_argument("--result", metavar="PATH", help="a new path for the result, which is otherwise shown")
         command.add_argument("--result-format", choices=FILE_FORMATS, default="parquet")
         for setting, default in (job.__kwdefaults__ or {}).items():
             _add_setting(command, setting, default)
@@ -59,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed arguments name."""
+    if arguments.result and Location(spark, arguments.result).exists():
+        raise FileExistsError(f"{arguments.result} exists already; name a new path for the result")
     defaults = arguments.job.__kwdefaults__ or {}
     settings = {name: _chosen(name, default, vars(arguments)) for name, default in defaults.items()}
     result = arguments.job(spark, arguments.data_dir, **settings)

@@ -16,6 +16,8 @@ VITAL_ITEMS = {
     220339: "peep",
 }
 FAHRENHEIT_ITEM = 678
+FIO2_ITEM = 223835
+ROOM_AIR_PERCENT = 21
 
 # Vital sign -> lowest and highest physiologically possible value.
 VITAL_BOUNDS = {

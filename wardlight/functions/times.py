@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Calendar feature -> the SQL function that takes it from a time. Weekdays count from Monday as 0.
+CALENDAR_FEATURES = {"admit_hour": "hour", "admit_weekday": "weekday", "admit_month": "month"}
 WEEKEND_DAYS = (5, 6)
 NIGHT_HOURS = (23, 0, 1, 2, 3, 4, 5, 6)
 
@@ -48,8 +50,8 @@ def parse_time(text: Column) -> Column:
 
 
 def calendar_features(time: Column) -> dict[str, Column]:
-    """Hour, weekday (Monday is 0) and month of an admission time."""
-    return {"admit_hour": F.hour(time), "admit_weekday": F.weekday(time), "admit_month": F.month(time)}
+    """Hour, weekday and month of an admission time."""
+    return {name: F.call_function(part, time) for name, part in CALENDAR_FEATURES.items()}
 
 
 def off_hours_flags(time: Column) -> dict[str, Column]:

@@ -4,6 +4,7 @@ Every stay is observed for a while after it begins. After a short gap comes the
 positive if the patient dies or first needs vasopressors, ventilation or dialysis in it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -12,21 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.clinical import DIALYSIS_ITEMS, VASOPRESSOR_ITEMS, VENTILATION_ITEMS
+from wardlight.functions.numbers import flag
 from wardlight.functions.times import after_until, hours, whole_minutes
 from wardlight.operators.joins import join_lookup
+from wardlight.sources.storage import freeze
 
 TREATMENT_STARTS = ("vaso_start", "intub_start", "rrt_start")
 ATTRITION_STAGES = ("all_stays", "linked", "long_enough", "event_free", "positive")
+_FIRST_EVENTS = ("deathtime", *TREATMENT_STARTS)
 
 
 @dataclass(frozen=True)
 class StudyDesign:
-    """The lengths of the three windows, and of the shortest stay worth studying."""
+    """The lengths of the three windows and of the shortest stay worth studying, and three stricter rules.
+
+    With ``every_start_counts``, any start of a treatment is an outcome, not only the stay's first. With
+    ``labs_per_stay``, a stay sees only the results of its own window, not those of its admission's other stays. With
+    ``fio2_in_percent``, an oxygen fraction from 21 up is read as a percentage instead of being held at 1.
+    """
 
     observation_hours: float = 24.0
     gap_hours: float = 2.0
     prediction_hours: float = 24.0
     min_stay_days: float = 1.0
+    every_start_counts: bool = False
+    labs_per_stay: bool = False
+    fio2_in_percent: bool = False
 
     def __post_init__(self) -> None:
         if self.observation_hours <= 0 or self.prediction_hours <= 0 or self.gap_hours < 0:
@@ -82,42 +94,42 @@ def treatment_starts(inputs: DataFrame, procedures: DataFrame) -> DataFrame:
     return vasopressors.unionByName(organ_support.select("stay_id", support.alias("treatment"), "starttime"))
 
 
-def first_treatment_starts(starts: DataFrame) -> DataFrame:
-    """One row per treated stay, with the earliest start of each treatment."""
-    return starts.groupBy("stay_id").agg(*_earliest_starts())
+def with_status(stays: DataFrame, starts: DataFrame, every_start_counts: bool) -> DataFrame:
+    """Add the first start of each treatment, the stay's ``status`` and, for a positive stay, its ``outcome_time``.
 
+    A stay is 'excluded' by an outcome while observed, else 'positive' by one in the prediction window, else 'negative'.
+    Unless every start counts, a first start before the stay or in the gap hides later ones of its kind.
+    """
+    start = F.col("starttime")
+    times = [F.min(F.when(F.col("treatment") == name, start)).alias(name) for name in TREATMENT_STARTS]
+    events = _FIRST_EVENTS
+    if every_start_counts:
+        stays = freeze(stays)
+        windows = stays.select("stay_id", "intime", "obs_end", "pred_start", "pred_end")
+        starts = join_lookup(starts, windows, ["stay_id"])
+        times.append(F.min(F.when(_observed(start), start)).alias("observed_start"))
+        times.append(F.min(F.when(_predicted(start), start)).alias("predicted_start"))
+        events = ("deathtime", "observed_start", "predicted_start")
+    return (
+        stays.join(starts.groupBy("stay_id").agg(*times), "stay_id", "left")
+        .withColumn("status", _status(events))
+        .withColumn("outcome_time", F.when(F.col("status") == "positive", _first_predicted(events)))
+        .drop("observed_start", "predicted_start")
+    )
 
-def label_cohort(cohort: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add the first treatment starts and the ``label``, and drop the stays that had an outcome while observed.
 
-    Only the first start of each treatment counts: one before the stay or in the gap hides later ones of its kind.
-    """
-    stays = cohort.join(first_treatment_starts(starts), "stay_id", "left")
-    return stays.where(~_first_event_observed()).withColumn("label", _first_event_predicted().cast("int"))
+def label_cohort(cohort: DataFrame, starts: DataFrame, design: StudyDesign = StudyDesign()) -> DataFrame:
+    """Add the first treatment starts and the ``label``, and drop the stays that had an outcome while observed."""
+    stays = with_status(cohort, starts, design.every_start_counts).where(F.col("status") != "excluded")
+    return stays.withColumn("label", flag(F.col("status") == "positive")).drop("status", "outcome_time")
 
 
 def relabel_by_any_event(cohort: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each stay's status when only first starts count and when all do. Pass a stored cohort: it is read twice."""
-    start, death = F.col("starttime"), F.col("deathtime")
-    windows = cohort.select("stay_id", "intime", "obs_end", "pred_start", "pred_end")
-    starts_with_windows = join_lookup(starts, windows, ["stay_id"])
-    per_stay = starts_with_windows.groupBy("stay_id").agg(
-        *_earliest_starts(),
-        F.bool_or(_observed(start)).alias("treated_while_observed"),
-        F.min(F.when(_predicted(start), start)).alias("first_predicted_start"),
-    )
-    excluded = _observed(death) | F.coalesce("treated_while_observed", F.lit(False))
-    outcome_time = F.least(F.when(_predicted(death), death), F.col("first_predicted_start"))
-    return (
-        cohort.join(per_stay, "stay_id", "left")
-        .select(
-            "stay_id",
-            _status(_first_event_observed(), _first_event_predicted()).alias("status_first"),
-            _status(excluded, outcome_time.isNotNull()).alias("status_any"),
-            F.when(~excluded, outcome_time).alias("outcome_time"),
-        )
-        .withColumn("changed", F.col("status_first") != F.col("status_any"))
+    """Each stay's status when only first starts count and when all do."""
+    stays = with_status(cohort, starts, every_start_counts=True).select(
+        "stay_id", _status(_FIRST_EVENTS).alias("status_first"), F.col("status").alias("status_any"), "outcome_time"
     )
+    return stays.withColumn("changed", F.col("status_first") != F.col("status_any"))
 
 
 def attrition(
@@ -127,16 +139,18 @@ def attrition(
     last_step = (
         F.when(F.col("has_patient").isNull() | F.col("has_admission").isNull(), 1)
         .when(F.col("los").isNull() | (F.col("los") < design.min_stay_days), 2)
-        .when(_first_event_observed(), 3)
-        .when(~_first_event_predicted(), 4)
+        .when(F.col("status") == "excluded", 3)
+        .when(F.col("status") == "negative", 4)
         .otherwise(5)
     )
     steps = range(1, len(ATTRITION_STAGES) + 1)
-    totals = (
+    linked = (
         stays.withColumns(design.window_bounds())
         .join(patients.select("subject_id", F.lit(True).alias("has_patient")), "subject_id", "left")
         .join(admissions.select("hadm_id", "deathtime", F.lit(True).alias("has_admission")), "hadm_id", "left")
-        .join(first_treatment_starts(starts), "stay_id", "left")
+    )
+    totals = (
+        with_status(linked, starts, design.every_start_counts)
         .select("subject_id", last_step.alias("last_step"))
         .groupBy("subject_id")
         .agg(*(F.count_if(F.col("last_step") >= step).alias(f"stays_{step}") for step in steps))
@@ -157,10 +171,6 @@ def attrition(
     )
 
 
-def _earliest_starts() -> list[Column]:
-    return [F.min(F.when(F.col("treatment") == name, F.col("starttime"))).alias(name) for name in TREATMENT_STARTS]
-
-
 def _observed(time: Column) -> Column:
     return after_until(time, F.col("intime"), F.col("obs_end"))
 
@@ -169,13 +179,10 @@ def _predicted(time: Column) -> Column:
     return after_until(time, F.col("pred_start"), F.col("pred_end"))
 
 
-def _first_event_observed() -> Column:
-    return reduce(or_, (_observed(F.col(event)) for event in ("deathtime", *TREATMENT_STARTS)))
-
-
-def _first_event_predicted() -> Column:
-    return reduce(or_, (_predicted(F.col(event)) for event in ("deathtime", *TREATMENT_STARTS)))
+def _first_predicted(events: Sequence[str]) -> Column:
+    return F.least(*(F.when(_predicted(time), time) for time in map(F.col, events)))
 
 
-def _status(excluded: Column, positive: Column) -> Column:
-    return F.when(excluded, "excluded").when(positive, "positive").otherwise("negative")
+def _status(events: Sequence[str]) -> Column:
+    excluded = reduce(or_, (_observed(time) for time in map(F.col, events)))
+    return F.when(excluded, "excluded").when(_first_predicted(events).isNotNull(), "positive").otherwise("negative")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.clinical import MISSING_SUFFIX
 from wardlight.functions.sqltext import constant_sql, quoted
-from wardlight.functions.times import calendar_features, off_hours_flags
+from wardlight.functions.times import CALENDAR_FEATURES, off_hours_flags
 from wardlight.operators.quantiles import exact_medians, exact_quantiles
 from wardlight.operators.reshape import feature_columns
 
@@ -34,21 +34,22 @@ def dropped_features(df: DataFrame) -> list[str]:
 
 def engineer(df: DataFrame, rate_cap: float | None) -> DataFrame:
     """Turn raw features into those that models learn from. Nulls stay null."""
-    tamed = {}
+    dropped = dropped_features(df)
+    columns = {name: quoted(name) for name in df.columns if name not in dropped}
     for feature in SKEWED_FEATURES:
-        value = F.col(feature)
+        value = feature
         if feature == CAPPED_FEATURE and rate_cap is not None:
-            value = F.when(value > rate_cap, rate_cap).otherwise(value)
-        tamed[feature] = F.log1p(F.when(value < 0, 0.0).otherwise(value))
-    coma_total = F.col("gcs_motor_mean") + F.col("gcs_verb_mean") + F.col("gcs_eye_mean")
-    derived = {**tamed, **calendar_features(F.col("intime")), "gcs_total_mean": coma_total}
-    return df.withColumns(derived).drop(*dropped_features(df))
+            value = f"if({value} > {constant_sql(rate_cap)}, {constant_sql(rate_cap)}, {value})"
+        columns[feature] = f"log1p(if({value} < 0, 0, {value})) AS {feature}"
+    calendar = (f"{part}(intime) AS {name}" for name, part in CALENDAR_FEATURES.items())
+    coma_total = "gcs_motor_mean + gcs_verb_mean + gcs_eye_mean AS gcs_total_mean"
+    return df.selectExpr(*columns.values(), *calendar, coma_total)
 
 
 def source_features(engineered: Sequence[str]) -> list[str]:
     """The raw features that some engineered ones are computed from. Calendar features need only ``intime``."""
     coma_parts = [f"{part}_mean" for part in _COMA_SCALE_PARTS]
-    sources = dict.fromkeys(calendar_features(F.col("intime")), []) | {"gcs_total_mean": coma_parts}
+    sources = dict.fromkeys(CALENDAR_FEATURES, []) | {"gcs_total_mean": coma_parts}
     return [source for feature in engineered for source in sources.get(feature, [feature])]
 
 

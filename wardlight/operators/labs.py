@@ -33,21 +33,11 @@ def latest_per_stay(
         found = _latest_by_pairing(ordinary_stays, results, design).unionByName(
             _latest_by_counting(*(join_lookup(rows, crowded, ["hadm_id"], "left_semi") for rows in (stays, results)))
         )
-    return found.select(
-        "stay_id",
-        constant(LAB_ITEMS)[F.col("itemid").cast("int")].alias("lab"),
-        F.col("valuenum").alias("value"),
-        "charttime",
-        "n_results",
-    )
-
+    return found.select("stay_id", _test_name(), F.col("valuenum").alias("value"), "charttime", "n_results")
 
-def admission_lab_features(stays: DataFrame, labs: DataFrame, design: StudyDesign = StudyDesign()) -> DataFrame:
-    """One row per stay with the last value of each test, and a flag per test that was not taken.
 
-    A result counts if it lies in the observation window of any stay of the admission, so those stays share their
-    values. ``latest_per_stay`` keeps them apart.
-    """
+def latest_per_admission(stays: DataFrame, labs: DataFrame, design: StudyDesign = StudyDesign()) -> DataFrame:
+    """The last result of each test that lies in the observation window of any of an admission's stays."""
     # A window covers the rest of the slot in which it opens and the start of the next one. Two times therefore
     # describe all windows that touch a slot, and each result meets one row however many stays overlap.
     opens_here = F.col("slot") == time_slot(F.col("intime"), hours(design.observation_hours))
@@ -59,17 +49,22 @@ def admission_lab_features(stays: DataFrame, labs: DataFrame, design: StudyDesig
             F.max(F.when(~opens_here, F.col("obs_end"))).alias("covered_until"),
         )
     )
-    values = (
-        join_lookup(_results(labs, design), coverage, ["hadm_id", "slot"])
+    return (
+        join_lookup(_results(labs, design), freeze(coverage), ["hadm_id", "slot"])
         .where("charttime >= covered_from OR charttime <= covered_until")
         .groupBy("hadm_id", "itemid")
         .agg(_latest_result()["valuenum"].alias("value"))
-        .groupBy("hadm_id")
-        .agg(*(F.expr(f"max(if(itemid = {item}, value, NULL)) AS lab_{lab}") for item, lab in LAB_ITEMS.items()))
+        .select("hadm_id", _test_name(), "value")
     )
+
+
+def lab_features(stays: DataFrame, labs: DataFrame, design: StudyDesign = StudyDesign()) -> DataFrame:
+    """One row per stay with the last value of each test, and a flag per test that was not taken."""
+    key, latest = ("stay_id", latest_per_stay) if design.labs_per_stay else ("hadm_id", latest_per_admission)
+    columns = (F.expr(f"max(if(lab = '{lab}', value, NULL)) AS lab_{lab}") for lab in LABS)
     return (
         stays.select("stay_id", "hadm_id")
-        .join(values, "hadm_id", "left")
+        .join(latest(stays, labs, design).groupBy(key).agg(*columns), key, "left")
         .selectExpr(
             "stay_id",
             *(f"lab_{lab}" for lab in sorted(LABS)),
@@ -123,5 +118,9 @@ def _window_slots(stays: DataFrame, design: StudyDesign) -> DataFrame:
     return stays.select("stay_id", "hadm_id", "intime", "obs_end", F.explode(F.array(first, first + 1)).alias("slot"))
 
 
+def _test_name() -> Column:
+    return constant(LAB_ITEMS)[F.col("itemid").cast("int")].alias("lab")
+
+
 def _latest_result() -> Column:
     return F.max(F.struct("charttime", "labevent_id", "valuenum"))

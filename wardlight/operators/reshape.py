@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardlight.clinical import STAY_COLUMNS
-from wardlight.functions.sqltext import constant, doubles_sql
+from wardlight.functions.sqltext import constant, doubles_sql, quoted
 from wardlight.sources.tables import small_table
 
 # A scan this narrow stays in generated code, and its sketch aggregates stay under Spark's limit of 128 groups per
@@ -33,11 +33,14 @@ def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Da
     The columns are read in groups, each by a scan of its own. On columnar files that reads every column once, so pass
     a scan or a projection of one rather than the result of a costly join.
     """
-    scans = []
-    for first in range(0, len(columns) or 1, _COLUMNS_PER_SCAN):
-        values = F.posexplode(vector(columns[first : first + _COLUMNS_PER_SCAN])).alias("position", "value")
-        scans.append(df.select(*keep, values).withColumn("position", F.col("position") + first))
-    return union_all(scans)
+    kept = [quoted(name) for name in keep]
+
+    def scan(first: int) -> DataFrame:
+        values = doubles_sql(columns[first : first + _COLUMNS_PER_SCAN])
+        return df.selectExpr(*kept, f"{first} AS _first", f"posexplode({values}) AS (_offset, value)")
+
+    scans = union_all(map(scan, range(0, len(columns) or 1, _COLUMNS_PER_SCAN)))
+    return scans.selectExpr(*kept, "_first + _offset AS position", "double(value) AS value")
 
 
 def column_table(spark: SparkSession, columns: Sequence[str], name: str = "feature") -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.clinical import FAHRENHEIT_ITEM, MISSING_SUFFIX, VITAL_BOUNDS, VITAL_ITEMS, VITAL_STATISTICS, VITALS
+from wardlight.clinical import (
+    FAHRENHEIT_ITEM,
+    FIO2_ITEM,
+    MISSING_SUFFIX,
+    ROOM_AIR_PERCENT,
+    VITAL_BOUNDS,
+    VITAL_ITEMS,
+    VITAL_STATISTICS,
+    VITALS,
+)
 from wardlight.functions.sqltext import constant
 
 # Statistic in a feature's name -> column of the summary.
@@ -19,16 +28,18 @@ _SUMMARY_COLUMNS = {
 }
 
 
-def clean_readings(chart: DataFrame) -> DataFrame:
-    """Name each reading of a vital sign, convert Fahrenheit to Celsius and move impossible values to the bound."""
-    item, number = F.col("itemid"), F.col("valuenum")
-    converted = F.when(item == FAHRENHEIT_ITEM, (number - 32) * 5 / 9).otherwise(number)
+def clean_readings(chart: DataFrame, fio2_in_percent: bool = False) -> DataFrame:
+    """Name each reading of a vital sign, bring it to the common unit and move impossible values to the nearer bound."""
+    item, number = F.col("itemid").cast("int"), F.col("valuenum")
+    converted = F.when(item == FAHRENHEIT_ITEM, (number - 32) * 5 / 9)
+    if fio2_in_percent:
+        converted = converted.when((item == FIO2_ITEM) & (number >= ROOM_AIR_PERCENT), number / 100)
     bounds = constant({code: [float(bound) for bound in VITAL_BOUNDS[vital]] for code, vital in VITAL_ITEMS.items()})
-    return chart.where(item.isin(*VITAL_ITEMS) & number.isNotNull()).select(
+    return chart.where(F.col("itemid").isin(*VITAL_ITEMS) & number.isNotNull()).select(
         "stay_id",
         "charttime",
-        constant(VITAL_ITEMS)[item.cast("int")].alias("vital"),
-        F.greatest(bounds[item.cast("int")][0], F.least(bounds[item.cast("int")][1], converted)).alias("value"),
+        constant(VITAL_ITEMS)[item].alias("vital"),
+        F.greatest(bounds[item][0], F.least(bounds[item][1], converted.otherwise(number))).alias("value"),
     )
 
 

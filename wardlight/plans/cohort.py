@@ -39,14 +39,14 @@ class Hospital:
         return cohort.treatment_starts(self.table("inputevents"), self.table("procedureevents"))
 
     def labelled(self) -> DataFrame:
-        return cohort.label_cohort(self.cohort(), self.treatment_starts())
+        return cohort.label_cohort(self.cohort(), self.treatment_starts(), self.design)
 
     def windows(self) -> DataFrame:
         """The observation windows of the labelled stays, frozen because every feature reads them more than once."""
         return freeze(self.labelled().select(*_WINDOW_COLUMNS))
 
     def vital_summary(self, stays: DataFrame) -> DataFrame:
-        readings = vitals.clean_readings(self.table("chartevents"))
+        readings = vitals.clean_readings(self.table("chartevents"), self.design.fio2_in_percent)
         return vitals.summarise_readings(features.while_observed(readings, stays, "charttime"))
 
     def feature_tables(self, stays: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -55,7 +55,7 @@ class Hospital:
         return {
             "static_features": lambda: features.static_features(stays),
             "vital_features": lambda: vitals.widen_summary(stays, self.vital_summary(stays)),
-            "lab_features": lambda: labs.admission_lab_features(stays, self.table("labevents"), self.design),
+            "lab_features": lambda: labs.lab_features(stays, self.table("labevents"), self.design),
             "fluid_features": lambda: features.fluid_features(stays, inputs, self.table("outputevents"), self.design),
             "vasopressor_features": lambda: features.vasopressor_features(stays, inputs),
         }
@@ -80,7 +80,7 @@ def cohort_labels(spark: SparkSession, data_dir: str, *, design: StudyDesign = S
 def cohort_labels_any_event(spark: SparkSession, data_dir: str, *, design: StudyDesign = StudyDesign()) -> DataFrame:
     """Show which stays change status when every treatment start counts, not only the first of each kind."""
     hospital = Hospital(spark, data_dir, design)
-    stays = freeze(hospital.cohort().select("stay_id", "intime", "deathtime", *design.window_bounds()))
+    stays = hospital.cohort().select("stay_id", "intime", "deathtime", *design.window_bounds())
     return cohort.relabel_by_any_event(stays, hospital.treatment_starts())
 
 
@@ -91,9 +91,9 @@ def cohort_attrition(spark: SparkSession, data_dir: str, *, design: StudyDesign
     return cohort.attrition(*tables, hospital.treatment_starts(), design)
 
 
-def clean_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_vitals(spark: SparkSession, data_dir: str, *, fio2_in_percent: bool = False) -> DataFrame:
     """Turn raw bedside readings into named vital signs in common units and within possible bounds."""
-    return vitals.clean_readings(read_table(spark, data_dir, "chartevents"))
+    return vitals.clean_readings(read_table(spark, data_dir, "chartevents"), fio2_in_percent)
 
 
 def vital_summary(spark: SparkSession, data_dir: str, *, design: StudyDesign = StudyDesign()) -> DataFrame:
@@ -116,7 +116,7 @@ def vital_features(
 def lab_features(spark: SparkSession, data_dir: str, *, design: StudyDesign = StudyDesign()) -> DataFrame:
     """The last observed value of sixteen laboratory tests in each stay's admission, with flags for missing tests."""
     hospital = Hospital(spark, data_dir, design)
-    return labs.admission_lab_features(hospital.windows(), hospital.table("labevents"), design)
+    return labs.lab_features(hospital.windows(), hospital.table("labevents"), design)
 
 
 def latest_labs_per_stay(spark: SparkSession, data_dir: str, *, design: StudyDesign = StudyDesign()) -> DataFrame:
@@ -165,7 +165,7 @@ def build_training_dataset(
         return outputs.save(build(), name)
 
     stays = outputs.save(hospital.cohort(), "cohort")
-    stays = outputs.save(cohort.label_cohort(stays, hospital.treatment_starts()), "cohort_labelled")
+    stays = outputs.save(cohort.label_cohort(stays, hospital.treatment_starts(), design), "cohort_labelled")
     tables = run_together(spark, (partial(build_and_save, *entry) for entry in hospital.feature_tables(stays).items()))
     matrix = split_by_time(outputs.save(features.assemble_matrix(stays, tables), "feature_matrix_raw"))
 
@@ -174,6 +174,7 @@ def build_training_dataset(
     outputs.save(feature_list(spark, FEATURES), "feature_list", "csv")
     dataset = union_all(parts)
     outputs.save_document(split_report(dataset, FEATURES), "report")
+    outputs.make_current()
     return pack_features(dataset, [*STAY_COLUMNS, "split"], FEATURES)
 
 
@@ -199,10 +200,8 @@ def save_cohort_formats(
     check_formats(*file_formats)
     outputs = RunOutputs(job_folder(spark, "save_cohort_formats", output_dir))
     stays = freeze(Hospital(spark, data_dir, design).cohort())
-
-    def save_and_read(file_format: str) -> DataFrame:
-        outputs.save(stays, "cohort", file_format)
-        stored = outputs.read_current("cohort", stays.schema, file_format)
-        return stored.select(F.lit(file_format).alias("file_format"), "*")
-
-    return union_all(run_together(spark, (partial(save_and_read, name) for name in dict.fromkeys(file_formats))))
+    formats = list(dict.fromkeys(file_formats))
+    run_together(spark, (partial(outputs.save, stays, "cohort", name) for name in formats))
+    outputs.make_current()
+    copies = {name: outputs.read_current("cohort", stays.schema, name) for name in formats}
+    return union_all(copy.select(F.lit(name).alias("file_format"), "*") for name, copy in copies.items())

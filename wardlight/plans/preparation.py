@@ -102,7 +102,8 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the engineered features into continuous, skewed, binary and indicator groups."""
     train = in_split(stays_by_time(spark, data_dir), "train")
-    groups = preprocessing.group_features(engineering.engineer(train, engineering.fit_rate_cap(train)))
+    # The rate is skewed by name, so its cap would change no group.
+    groups = preprocessing.group_features(engineering.engineer(train, rate_cap=None))
     rows = [(group.feature, group.kind, group.position, group.sketch.n if group.sketch else 0) for group in groups]
     return small_table(spark, rows, "feature string, kind string, position int, n_values bigint")
 

@@ -1,11 +1,13 @@
 """Writing result tables as Parquet, CSV or JSON lines, and reading them back without loss."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlight.session import run_together
 from wardlight.sources.storage import Location, run_stamp
 from wardlight.sources.tables import small_table
 
@@ -61,22 +63,30 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
 
 
 class RunOutputs:
-    """The outputs of one run: each lies in ``runs/<stamp>/`` for good, and in ``current/`` until the next run."""
+    """The outputs of one run: each lies in ``runs/<stamp>/`` for good, and in ``current/`` until the next run.
+
+    The current copies are written only by ``make_current``, so a run that fails on the way leaves them untouched.
+    """
 
     def __init__(self, folder: Location):
         self.stamped = folder / "runs" / run_stamp()
         self.current = folder / "current"
+        self._current_writes: list[Callable[[], object]] = []
 
     def save(self, df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
-        """Write both copies and return the run-stamped one, which no later run will change."""
+        """Write the run-stamped copy of a table and return it; no later run will change it."""
         stored = write_table(df, self.stamped / f"{name}.{file_format}", file_format)
-        write_table(stored, self.current / f"{name}.{file_format}", file_format)
+        self._current_writes.append(partial(write_table, stored, self.current / f"{name}.{file_format}", file_format))
         return stored
 
     def save_document(self, document: object, name: str) -> None:
-        """Write both copies of a small JSON document."""
-        for folder in (self.stamped, self.current):
-            (folder / f"{name}.json").write_json(document)
+        """Write the run-stamped copy of a small JSON document."""
+        (self.stamped / f"{name}.json").write_json(document)
+        self._current_writes.append(partial((self.current / f"{name}.json").write_json, document))
+
+    def make_current(self) -> None:
+        """Replace the current copy of everything that this run saved."""
+        run_together(self.current.spark, self._current_writes)
 
     def read_current(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         """Read the current copy of a table."""
