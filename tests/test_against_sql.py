@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what that SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, records, run_sql
@@ -94,8 +96,17 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected jobs' rows as futures. A few run at a time, because on small tables each leaves most cores idle."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(lambda job: records(job(spark, data_dir)), job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
+def test_job_matches_its_sql(running, data_dir, job):
     expected = run_sql(STATED_IN_SQL[job], data_dir)
     assert expected
-    assert_same_rows(records(job(spark, data_dir)), expected)
+    assert_same_rows(running.pop(job).result(), expected)

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.session import shuffle_partitions
 from wardlight.sources.storage import freeze
 
 # A group that is known to have at most this many rows is sorted by one task.
@@ -30,17 +31,18 @@ def running_totals(
     if by and largest_group is not None and largest_group <= SMALL_GROUP_ROWS:
         return df.withColumns(_window_sums(by, order, amounts))
 
+    slices = shuffle_partitions(df.sparkSession)
+    ranges = df.repartitionByRange(slices, *by, *order)
     # Range bounds come from a sample, so the slices are frozen: both passes must see the same ones.
-    sliced = freeze(
-        df.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(True)})
-    )
+    sliced = freeze(ranges.withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(True)}))
+    # As a struct the group key joins even where it holds nulls, and "_whole" gives it a field when ``by`` is empty.
     group = F.struct("_whole", *by)
     carries = _carries(sliced.withColumn("_group", group), amounts)
     sums = _window_sums(["_slice", *by], order, amounts)
     for name in amounts:
         sums[name] = sums[name] + F.coalesce(f"_before_{name}", F.lit(0))
         sums[f"{name}_total"] = F.coalesce(f"_total_{name}", sums[f"{name}_total"])
-    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    one_task_each = sliced.repartitionById(slices, "_slice")
     carried = one_task_each.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")
     return carried.withColumns(sums).drop("_whole", *carries.columns)
 
