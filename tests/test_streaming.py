@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -105,6 +106,27 @@ def test_a_late_call_joins_two_sessions(spark, tmp_path):
     assert sessions_after(at(minutes=30)) == [(at(), 3), (apart, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (service.stream_window_quantiles, results_sql.WINDOW_QUANTILES),
+        (service.stream_session_kpis, results_sql.SESSION_KPIS),
+    ],
+    ids=["quantiles", "sessions"],
+)
+def test_a_watermark_shuts_out_only_calls_later_than_it(spark, tmp_path, job, sql):
+    def run_after(*times):
+        add_rows(tmp_path, "service_calls", ({"call_id": 1, "ts": time, "served_score": 0.2} for time in times))
+        feed = service.CallFeed(watermark="2 hours")
+        return records(job(spark, str(tmp_path), output_dir=str(tmp_path / "out"), feed=feed))
+
+    lost_hour = datetime(2024, 3, 10, 2, 30, 0, 1)
+    run_after(at(), lost_hour)
+    in_time = run_after(lost_hour - timedelta(hours=1))
+    assert_same_rows(in_time, run_sql(sql, tmp_path))
+    assert_same_rows(run_after(at(), at(5)), in_time)
+
+
 def test_an_upsert_table_keeps_the_latest_row_per_key_through_compaction(spark, tmp_path):
     schema = "key string, n int"
     table = UpsertTable(Location(spark, str(tmp_path)), StructType.fromDDL(schema), ["key"], most_parts=2)

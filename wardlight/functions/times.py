@@ -10,6 +10,8 @@ NIGHT_HOURS = (23, 0, 1, 2, 3, 4, 5, 6)
 
 # A date, optionally followed by a space or a T and the time of day.
 _TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -35,7 +37,17 @@ def time_slot(time: Column, length: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """A time without zone, read as UTC, in seconds since 1970."""
-    return whole_units(time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.expr("INTERVAL 1 MICROSECOND")) / 1e6
+    return _epoch_micros(time) / 1e6
+
+
+def as_instant(time: Column) -> Column:
+    """A time without zone as an instant, read as UTC whatever the session's zone."""
+    return F.timestamp_micros(_epoch_micros(time))
+
+
+def without_zone(instant: Column) -> Column:
+    """The inverse of ``as_instant``."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
 
 
 def after_until(time: Column, start: Column, end: Column) -> Column:
@@ -57,3 +69,7 @@ def calendar_features(time: Column) -> dict[str, Column]:
 def off_hours_flags(time: Column) -> dict[str, Column]:
     """Whether a time falls on a weekend or at night, when wards are more thinly staffed."""
     return {"is_weekend": F.weekday(time).isin(*WEEKEND_DAYS), "is_night": F.hour(time).isin(*NIGHT_HOURS)}
+
+
+def _epoch_micros(time: Column) -> Column:
+    return whole_units(time - F.expr(_EPOCH), F.expr(_MICROSECOND))

@@ -41,10 +41,6 @@ class Baseline:
         table = small_table(spark, rows, "position int, edges array<double>, expected_counts array<bigint>")
         return cls(features, max((row.n for row in counted), default=0), table)
 
-    def usable(self, entries: DataFrame) -> DataFrame:
-        """The log entries whose ``feature_vector`` can be compared."""
-        return entries.where(is_usable_vector(F.col("feature_vector"), len(self.features)))
-
     def stability(self, live: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group of usable entries and feature: ``live_rows``, ``psi`` and ``status``. Few rows give no index."""
         values = live.select(*by, F.posexplode_outer("feature_vector").alias("position", "value"))
@@ -74,7 +70,8 @@ class Baseline:
 
     def daily_stability(self, entries: DataFrame) -> DataFrame:
         """``stability`` of each calendar day's entries, with each feature's ``place`` in its day, worst first."""
-        daily = self.stability(self.usable(entries).withColumn("day", F.col("ts").cast("date")), ["day"])
+        usable = usable_entries(entries, len(self.features))
+        daily = self.stability(usable.withColumn("day", F.col("ts").cast("date")), ["day"])
         place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("psi"), "position"))
         return daily.withColumn("place", F.when(F.col("psi").isNotNull(), place)).drop("position")
 
@@ -100,6 +97,11 @@ class Baseline:
         }
 
 
+def usable_entries(entries: DataFrame, width: int) -> DataFrame:
+    """The log entries whose ``feature_vector`` can be compared with a baseline of that many features."""
+    return entries.where(is_usable_vector(F.col("feature_vector"), width))
+
+
 def needs_retraining(status: str) -> bool:
     """Retrain on drift, and as a precaution when no report could be had at all."""
     return status in ("drift", "unknown")

@@ -94,7 +94,7 @@ def session_pieces(calls: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     """Sum up each client's calls in clock slots as long as the session gap; a slot never holds two sessions."""
     return (
         served(calls)
-        .groupBy("client", F.window("ts", f"{gap_minutes} minutes")["start"].alias("slot"))
+        .groupBy("client", F.window("ts", f"{gap_minutes} minutes"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -102,6 +102,8 @@ def session_pieces(calls: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
             *(F.count_if(F.col("risk_level") == level).alias(name) for name, level in _LEVEL_COUNTS.items()),
             F.sum("served_score").alias("score_sum"),
         )
+        .withColumn("slot", F.col("window.start"))
+        .drop("window")
     )
 
 

@@ -17,8 +17,8 @@ from wardlight.functions.sqltext import at_position
 from wardlight.operators.ordering import running_totals
 from wardlight.operators.reshape import cells
 
-# The sketch reports every 1/_STEPS quantile. Its rank error has a standard deviation of about a quarter of a step, so
-# a margin of three steps never fails in practice; and should it, the second scan notices rather than misleads.
+# The sketch reports every 1/_STEPS quantile, with a random rank error well below one step. A margin of three steps
+# therefore never fails in practice; and should it, the second scan notices rather than misleads.
 _STEPS = 1000
 _MARGIN_STEPS = 3
 _SKETCH_SIZE = 4096

@@ -1,13 +1,17 @@
 """Batch jobs over the scoring service's calls and its prediction log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators import monitoring
-from wardlight.operators.drift import LIVE_ROWS, Baseline
+from wardlight.operators.bundles import Bundle
+from wardlight.operators.drift import LIVE_ROWS, Baseline, usable_entries
 from wardlight.operators.scoring import standardise
 from wardlight.operators.splits import in_split
 from wardlight.plans.inputs import LINEAR_MODEL, champion, stays_by_time
+from wardlight.session import run_together
 from wardlight.sources.prediction_log import parse_latest, parse_log
 from wardlight.sources.storage import job_folder
 from wardlight.sources.tables import read_table, record_table
@@ -18,9 +22,8 @@ _REPORT_SCHEMA = (
 )
 
 
-def training_baseline(spark: SparkSession, data_dir: str, model_name: str) -> Baseline:
-    """The training stays as the champion sees them, binned for comparison with logged vectors."""
-    bundle = champion(spark, data_dir, model_name)
+def training_baseline(spark: SparkSession, data_dir: str, bundle: Bundle) -> Baseline:
+    """The training stays as a model sees them, binned for comparison with logged vectors."""
     return Baseline.fit(standardise(in_split(stays_by_time(spark, data_dir), "train"), bundle, []), bundle.features)
 
 
@@ -33,14 +36,14 @@ def feature_drift(
     spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, live_rows: int = LIVE_ROWS
 ) -> DataFrame:
     """Each feature's population stability index between the training rows and the latest logged traffic."""
-    baseline = training_baseline(spark, data_dir, model_name)
-    live = parse_latest(read_table(spark, data_dir, "service_calls"), live_rows, baseline.usable)
+    baseline, live = _both_sides(spark, data_dir, model_name, live_rows)
     return baseline.stability(live).where(F.col("psi").isNotNull()).select("feature", "psi", "status")
 
 
 def daily_feature_drift(spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL) -> DataFrame:
     """Go through the whole log day by day, to see when each feature began to drift and which were worst."""
-    return training_baseline(spark, data_dir, model_name).daily_stability(read_prediction_log(spark, data_dir))
+    baseline = training_baseline(spark, data_dir, champion(spark, data_dir, model_name))
+    return baseline.daily_stability(read_prediction_log(spark, data_dir))
 
 
 def drift_report(
@@ -52,8 +55,8 @@ def drift_report(
     live_rows: int = LIVE_ROWS,
 ) -> DataFrame:
     """Write one JSON report on whether recent traffic has drifted from the training data, and return its summary."""
-    baseline = training_baseline(spark, data_dir, model_name)
-    report = baseline.report(parse_latest(read_table(spark, data_dir, "service_calls"), live_rows, baseline.usable))
+    baseline, live = _both_sides(spark, data_dir, model_name, live_rows)
+    report = baseline.report(live)
     (job_folder(spark, "drift_report", output_dir) / "drift_report.json").write_json(report)
     return record_table(spark, [report], _REPORT_SCHEMA)
 
@@ -76,3 +79,11 @@ def running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_predictions(spark: SparkSession, data_dir: str, *, text: str = "sim", level: str = "HIGH") -> DataFrame:
     """Find served predictions by part of the caller's stay id and by risk level. Empty text and ALL match any."""
     return monitoring.search_predictions(read_table(spark, data_dir, "service_calls"), text, level)
+
+
+def _both_sides(spark: SparkSession, data_dir: str, model_name: str, live_rows: int) -> tuple[Baseline, DataFrame]:
+    bundle = champion(spark, data_dir, model_name)
+    usable = partial(usable_entries, width=len(bundle.features))
+    read_live = partial(parse_latest, read_table(spark, data_dir, "service_calls"), live_rows, usable)
+    baseline, live = run_together(spark, [partial(training_baseline, spark, data_dir, bundle), read_live])
+    return baseline, live

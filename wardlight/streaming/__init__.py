@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job reads whatever its input holds that it has not seen, updates its stored result and returns that result. Run
-again with the same ``output_dir``, it resumes from its checkpoint, losing no row and counting none twice. No job drops
-late rows, so a result never depends on batches or arrival order.
+again with the same ``output_dir``, it resumes from its checkpoint, losing no row and counting none twice. By default no
+job drops late rows, so a result does not depend on batches or arrival order.
 """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.drift import LIVE_ROWS, needs_retraining
-from wardlight.plans.inputs import LINEAR_MODEL
+from wardlight.operators.drift import LIVE_ROWS, needs_retraining, usable_entries
+from wardlight.plans.inputs import LINEAR_MODEL, champion
 from wardlight.plans.monitoring import training_baseline
 from wardlight.sources.prediction_log import LOG_LINE_COLUMNS, LOG_ROWS, RollingLog, parse_log
 from wardlight.sources.storage import job_folder
@@ -40,18 +40,19 @@ def stream_drift_monitor(
 ) -> DataFrame:
     """Watch the prediction log, write a drift report over its latest vectors after every batch, and return the last."""
     folder = job_folder(spark, "stream_drift_monitor", output_dir)
-    baseline = training_baseline(spark, data_dir, model_name)
+    baseline = training_baseline(spark, data_dir, champion(spark, data_dir, model_name))
     window = RollingLog(folder / "live_window", live_rows)
 
-    def refresh(entries: DataFrame, batch_id: int) -> None:
-        live = window.append(entries)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        live = window.append(batch)
         report = baseline.report(live)
         report["latest_ts"] = live.agg(F.max("ts").cast("string")).first()[0]
         report["retrain"] = needs_retraining(report["status"])
         (folder / "reports" / f"{batch_id:010d}.json").write_json(report)
 
     lines = stream_table(folder, data_dir, "service_calls", LOG_LINE_COLUMNS, batches)
-    catch_up(baseline.usable(parse_log(lines)).writeStream.foreachBatch(refresh), folder / "checkpoint")
+    entries = usable_entries(parse_log(lines), len(baseline.features))
+    catch_up(entries.writeStream.foreachBatch(refresh), folder / "checkpoint")
     reports = (folder / "reports").children()
     last = reports[-1].read_json() if reports else {"features": []}
     figures = record_table(spark, ({**last, **feature} for feature in last["features"]), _FIGURES_SCHEMA)

@@ -1,20 +1,49 @@
 """Streaming jobs that answer requests and keep the scoring service's figures current."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.risk import ALERT_THRESHOLD
+from wardlight.functions.times import as_instant, without_zone
 from wardlight.operators import monitoring
 from wardlight.operators.monitoring import SESSION_GAP_MINUTES
 from wardlight.operators.requests import REQUEST_KEYS, answer_requests
 from wardlight.plans.inputs import LINEAR_MODEL, champion
 from wardlight.sources.outputs import read_output
 from wardlight.sources.prediction_log import log_records
-from wardlight.sources.storage import job_folder
+from wardlight.sources.storage import Location, job_folder
 from wardlight.streaming.feeds import BATCHES, catch_up, stream_table
 from wardlight.streaming.tables import keep_current
 
 
+@dataclass(frozen=True)
+class CallFeed:
+    """How calls reach an aggregate over time.
+
+    By default a call counts however late it comes, so the state of every window is kept. A ``watermark`` such as
+    "7 days" bounds the state instead: older windows are closed, and calls that still arrive for them are not counted.
+    """
+
+    batches: int = BATCHES
+    watermark: str | None = None
+
+    def aggregate(
+        self, folder: Location, data_dir: str, columns: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Summarise the stream of the calls' time, score and further columns."""
+        calls = stream_table(folder, data_dir, "service_calls", ["ts", "served_score", *columns], self.batches)
+        if not self.watermark:
+            return summarise(calls)
+        # Spark sets watermarks only on instants, so the times get a zone on the way in and lose it on the way out.
+        summary = summarise(calls.withColumn("ts", as_instant(F.col("ts"))).withWatermark("ts", self.watermark))
+        instants = (name for name, kind in summary.dtypes if kind == "timestamp")
+        return summary.withColumns({name: without_zone(F.col(name)) for name in instants})
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -40,22 +69,21 @@ def stream_score_requests(
 
 
 def stream_prediction_rate(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: CallFeed = CallFeed()
 ) -> DataFrame:
     """Count predictions per minute, risk level and model version as calls arrive."""
     folder = job_folder(spark, "stream_prediction_rate", output_dir)
-    calls = stream_table(folder, data_dir, "service_calls", ["ts", "model_version", "served_score"], batches)
-    key = ["window_start", "risk_level", "model_version"]
-    return keep_current(monitoring.prediction_rate(calls), key, folder, "prediction_rate")
+    counts = feed.aggregate(folder, data_dir, ["model_version"], monitoring.prediction_rate)
+    return keep_current(counts, ["window_start", "risk_level", "model_version"], folder, "prediction_rate")
 
 
 def stream_window_quantiles(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: CallFeed = CallFeed()
 ) -> DataFrame:
     """Track the median and 95th percentile of latency and risk score over sliding five-minute windows."""
     folder = job_folder(spark, "stream_window_quantiles", output_dir)
-    calls = stream_table(folder, data_dir, "service_calls", ["ts", "latency_s", "served_score"], batches)
-    return keep_current(monitoring.window_quantiles(calls), ["window_start", "measure"], folder, "window_quantiles")
+    quantiles = feed.aggregate(folder, data_dir, ["latency_s"], monitoring.window_quantiles)
+    return keep_current(quantiles, ["window_start", "measure"], folder, "window_quantiles")
 
 
 def stream_session_kpis(
@@ -63,7 +91,7 @@ def stream_session_kpis(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    batches: int = BATCHES,
+    feed: CallFeed = CallFeed(),
     gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> DataFrame:
     """Group each client's calls into sessions as they arrive, with alert counts and average risk per session.
@@ -72,9 +100,9 @@ def stream_session_kpis(
     joins two sessions thus updates a single row, and a busy client's state is spread over all tasks.
     """
     folder = job_folder(spark, "stream_session_kpis", output_dir)
-    calls = stream_table(folder, data_dir, "service_calls", ["ts", "client", "served_score"], batches)
-    pieces = keep_current(monitoring.session_pieces(calls, gap_minutes), ["client", "slot"], folder, "session_pieces")
-    return monitoring.join_session_pieces(pieces, gap_minutes)
+    pieces = feed.aggregate(folder, data_dir, ["client"], partial(monitoring.session_pieces, gap_minutes=gap_minutes))
+    stored = keep_current(pieces, ["client", "slot"], folder, "session_pieces")
+    return monitoring.join_session_pieces(stored, gap_minutes)
 
 
 def stream_alert_confusion(
