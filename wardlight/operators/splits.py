@@ -16,6 +16,7 @@ from wardlight.functions.sqltext import constant
 from wardlight.functions.times import time_slot
 from wardlight.operators.ordering import number_rows
 from wardlight.operators.quantiles import rows_at_ranks, sketch_columns
+from wardlight.operators.reshape import null_count
 
 SPLITS = ("train", "validation", "test")
 LABELS = (0, 1)
@@ -117,6 +118,13 @@ def class_balance(df: DataFrame) -> DataFrame:
     )
 
 
+def split_report(df: DataFrame, features: Sequence[str]) -> dict[str, dict[str, int]]:
+    """The rows and positives of each split, and its nulls among the given features."""
+    counts = (F.count("*"), F.count_if(F.col("label") == 1), F.sum(null_count(features)))
+    found = {split: numbers for split, *numbers in df.groupBy("split").agg(*counts).collect()}
+    return {split: dict(zip(("rows", "positives", "nulls"), found.get(split, (0, 0, 0)))) for split in SPLITS}
+
+
 def _boundaries(
     df: DataFrame, orders: Mapping[str, Column], tie_break: Sequence[str], positions: Callable[[int], list[int]]
 ) -> dict[str, list[Row | None]]:

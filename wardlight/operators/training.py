@@ -50,10 +50,14 @@ class LearningSet:
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str], validation: DataFrame | None = None) -> "LearningSet":
-        """Lay the rows out by a hash of their content: seeded learners then repeat, whatever the input's layout."""
+        """Lay the rows out by a hash of their ids, so that seeded learners repeat whatever the input's layout.
+
+        All columns other than ``features`` count as the id.
+        """
 
         def tagged(df: DataFrame, held_out: bool) -> DataFrame:
-            return df.select("label", "features", F.lit(held_out).alias("_held_out"), F.xxhash64("*").alias("_order"))
+            order = F.xxhash64(*df.drop("features").columns)
+            return df.select("label", "features", F.lit(held_out).alias("_held_out"), order.alias("_order"))
 
         rows = tagged(train, False)
         if validation is not None:

@@ -12,8 +12,8 @@ from wardlight.operators import cohort, features, labs, vitals
 from wardlight.operators.cohort import TREATMENT_STARTS, StudyDesign
 from wardlight.operators.engineering import fill_nulls
 from wardlight.operators.quantiles import exact_medians
-from wardlight.operators.reshape import null_count, pack_features, union_all
-from wardlight.operators.splits import SPLITS, in_split, split_by_time
+from wardlight.operators.reshape import pack_features, union_all
+from wardlight.operators.splits import SPLITS, in_split, split_by_time, split_report
 from wardlight.session import run_together
 from wardlight.sources.outputs import FILE_FORMATS, RunOutputs, check_formats, feature_list, write_table
 from wardlight.sources.storage import freeze, job_folder
@@ -173,21 +173,13 @@ def build_training_dataset(
     parts = run_together(spark, (partial(outputs.save, in_split(imputed, split), split) for split in SPLITS))
     outputs.save(feature_list(spark, FEATURES), "feature_list", "csv")
     dataset = union_all(parts)
-    outputs.save_document(split_report(dataset, FEATURES), "report")
+    report = split_report(dataset, FEATURES)
+    log.info("Rows, positives and remaining nulls: %s", report)
+    outputs.save_document(report, "report")
     outputs.make_current()
     return pack_features(dataset, [*STAY_COLUMNS, "split"], FEATURES)
 
 
-def split_report(dataset: DataFrame, feature_names: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Count and log the rows, positives and remaining nulls of each split."""
-    nulls = null_count(feature_names)
-    counted = dataset.groupBy("split").agg(F.count("*"), F.count_if(F.col("label") == 1), F.sum(nulls)).collect()
-    counts = {split: numbers for split, *numbers in counted}
-    report = {split: dict(zip(("rows", "positives", "nulls"), counts.get(split, (0, 0, 0)))) for split in SPLITS}
-    log.info("Rows, positives and remaining nulls: %s", report)
-    return report
-
-
 def save_cohort_formats(
     spark: SparkSession,
     data_dir: str,

@@ -19,12 +19,11 @@ from wardlight.operators.preprocessing import MAX_CORRELATION, MIN_VARIANCE, Pre
 from wardlight.operators.quantiles import exact_medians
 from wardlight.operators.reshape import feature_columns, name_features, pack_features, union_all
 from wardlight.operators.splits import in_split
-from wardlight.plans.cohort import split_report
 from wardlight.plans.inputs import stays_by_time
 from wardlight.session import run_together
 from wardlight.sources.models import load_preprocessor, save_preprocessor
 from wardlight.sources.outputs import feature_list, read_output, write_table
-from wardlight.sources.storage import Location, job_folder
+from wardlight.sources.storage import Location, freeze, job_folder
 from wardlight.sources.tables import read_extract, read_table, small_table
 
 log = logging.getLogger(__name__)
@@ -46,6 +45,10 @@ class PreparedStays:
         preprocessor = preprocessing.fit_preprocessor(in_split(stays, "train"))
         return cls(preprocessor.transform(stays, _IDENTITY), preprocessor)
 
+    def frozen(self) -> "PreparedStays":
+        """The same stays, computed once for steps that read them many times."""
+        return PreparedStays(freeze(self.rows), self.preprocessor)
+
     def save(self, folder: Location) -> "PreparedStays":
         """Write the train and test sets, the kept feature names and the state, and return them as stored."""
         spark = folder.spark
@@ -87,7 +90,8 @@ def impute_train_medians(spark: SparkSession, data_dir: str, *, output_dir: str
     stays = stays_by_time(spark, data_dir)
     medians = exact_medians(in_split(stays, "train"), FEATURES)
     unfilled = [feature for feature, median in medians.items() if median is None]
-    report = {"features_without_median": unfilled, "splits": split_report(stays, unfilled)}
+    report = {"features_without_median": unfilled, "splits": splits.split_report(stays, unfilled)}
+    log.info("After filling: %s", report)
     (job_folder(spark, "impute_train_medians", output_dir) / "report.json").write_json(report)
     return pack_features(engineering.fill_nulls(stays, medians), _IDENTITY, FEATURES)
 

@@ -1,7 +1,6 @@
 """Jobs that fit, cross-validate, tune and compare models."""
 
 import logging
-import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -9,18 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.clinical import FEATURES
-from wardlight.functions.numbers import DEFAULT_SEED, exact_mean, varies
+from wardlight.functions.numbers import DEFAULT_SEED
 from wardlight.functions.sqltext import at_position
 from wardlight.operators import evaluation, explanation, tuning
-from wardlight.operators.bundles import Bundle
-from wardlight.operators.engineering import fill_nulls
+from wardlight.operators.bundle_fitting import fit_bundle
 from wardlight.operators.evaluation import RECALL_TARGET
 from wardlight.operators.explanation import PERMUTATION_REPEATS, places
 from wardlight.operators.oversampling import oversample
 from wardlight.operators.predictor import Predictor
-from wardlight.operators.quantiles import exact_medians
-from wardlight.operators.reshape import cells, union_all
-from wardlight.operators.scoring import standardise
+from wardlight.operators.reshape import union_all
 from wardlight.operators.splits import in_split, split_by_label
 from wardlight.operators.training import Boosting, Forest, Learner, LearningSet, Logistic, TrainedModel
 from wardlight.operators.tuning import FOLDS, TRIAL_MIN_GAIN, TRIALS
@@ -98,27 +94,11 @@ def fit_linear_bundle(
     penalty: float = 0.001,
     max_iterations: int = 500,
 ) -> DataFrame:
-    """Fit a portable linear bundle on all raw features, and write it in the form that the registry stores.
-
-    It minimises the average of the two labels' mean log losses plus ``penalty / 2`` times the squared weights.
-    """
-    train = in_split(stays_by_time(spark, data_dir), "train")
-    filled = fill_nulls(train, {feature: median or 0.0 for feature, median in exact_medians(train, FEATURES).items()})
-    spreads = cells(filled, FEATURES).groupBy("position").agg(exact_mean("value"), F.var_pop("value"), varies("value"))
-    found = {position: numbers for position, *numbers in spreads.collect()}
-    means, variances, varying = zip(*(found.get(position, (0.0, 0.0, False)) for position in range(len(FEATURES))))
-    scales = [math.sqrt(variance) if used else 1.0 for variance, used in zip(variances, varying)]
-    bundle = Bundle(FEATURES, means, scales, bias=0.0)
-
-    rows = standardise(filled, bundle, ["stay_id", "label"]).withColumnRenamed("standardised", "features")
-    data = LearningSet.of(rows, FEATURES)
-    model = Logistic(c=1 / (penalty * data.n_train), max_iterations=max_iterations).fit(data)
-    weights = [weight if used else 0.0 for weight, used in zip(model.weights, varying)]
-    bundle = replace(bundle, bias=model.bias, weights=weights)
+    """Fit a portable linear bundle on all raw features, and write it in the form that the registry stores."""
+    bundle, model = fit_bundle(in_split(stays_by_time(spark, data_dir), "train"), FEATURES, penalty, max_iterations)
     (job_folder(spark, "fit_linear_bundle", output_dir) / "model_bundle.json").write_json(bundle.to_artifact())
-
     outcome = (model.bias, model.objective, model.iterations)
-    terms = zip(FEATURES, range(len(FEATURES)), means, scales, bundle.weights)
+    terms = zip(FEATURES, range(len(FEATURES)), bundle.mean, bundle.scale, bundle.weights)
     return small_table(
         spark,
         ((*term, *outcome) for term in terms),
@@ -236,9 +216,8 @@ def train_compare_models(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, comparison: Comparison = Comparison()
 ) -> DataFrame:
     """Train logistic, forest and boosted models on the rebalanced set, test each and name the best."""
-    prepared = prepare_at_random(spark, data_dir, comparison.test_share, comparison.seed)
-    frozen = replace(prepared, rows=freeze(prepared.rows))
-    return compare_models(frozen, job_folder(spark, "train_compare_models", output_dir), comparison)
+    prepared = prepare_at_random(spark, data_dir, comparison.test_share, comparison.seed).frozen()
+    return compare_models(prepared, job_folder(spark, "train_compare_models", output_dir), comparison)
 
 
 def compare_models(prepared: PreparedStays, folder: Location, comparison: Comparison) -> DataFrame:
@@ -296,8 +275,7 @@ def _write_comparison(predictors: list[Predictor], metrics: DataFrame, folder: L
 
 
 def _prepared_by_time(spark: SparkSession, data_dir: str) -> PreparedStays:
-    prepared = PreparedStays.fit(stays_by_time(spark, data_dir))
-    return replace(prepared, rows=freeze(prepared.rows))
+    return PreparedStays.fit(stays_by_time(spark, data_dir)).frozen()
 
 
 def _learning_set(prepared: PreparedStays) -> LearningSet:
