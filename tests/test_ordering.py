@@ -75,8 +75,11 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, events.join(lookup, "key", how).collect()))
 
 
-def test_salted_join_spreads_even_identical_rows_of_a_hot_key(spark, like_a_cluster):
-    joined = salted_join(skewed_events(spark).repartition(16), spark.range(500).toDF("key"), ["key"])
+@pytest.mark.parametrize("measured_share", [1.0, 0.05])
+def test_salted_join_spreads_even_identical_rows_of_a_hot_key(spark, like_a_cluster, measured_share):
+    events, lookup = skewed_events(spark).repartition(16), spark.range(500).toDF("key")
+    joined = salted_join(events, lookup, ["key"], measured_share=measured_share)
+    assert joined.count() == events.dropna().count()
     tasks = [row["task"] for row in records(joined.withColumn("task", F.spark_partition_id())) if row["key"] == 7]
     assert len(tasks) >= 3000
     assert max(np.bincount(tasks)) < len(tasks) / 2

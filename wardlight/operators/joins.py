@@ -12,6 +12,8 @@ from wardlight.sources.storage import freeze
 BROADCAST_ROWS = 1_000_000
 # A hot key is cut into pieces so small that this many fill an average task; chance then spreads them evenly.
 _PIECES_PER_TASK = 16
+# Hot keys are found among as many events as this many average keys have, so that finding them stays cheap.
+_MEASURED_KEYS = 1_000_000
 
 
 def join_lookup(
@@ -23,18 +25,22 @@ def join_lookup(
     at all; a large one, or any in a session that forbids broadcasts, goes through ``salted_join``.
     """
     may_broadcast = not events.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and lookup.count() <= broadcast_rows:
+    lookup_rows = lookup.count()
+    if may_broadcast and lookup_rows <= broadcast_rows:
         return events.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(events, lookup, keys, how)
+    return salted_join(events, lookup, keys, how, _MEASURED_KEYS / max(lookup_rows, _MEASURED_KEYS))
 
 
-def salted_join(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", measured_share: float = 1.0
+) -> DataFrame:
     """An inner or left-sided shuffle join that cuts each hot key into pieces and repeats only that key's lookup rows.
 
-    Spark's adaptive skew handling does not help here: it stands back when an aggregate on the same key follows.
+    Spark's adaptive skew handling does not help here: it stands back when an aggregate on the same key follows. Key
+    sizes are estimated from ``measured_share`` of the events. That decides only where rows go; every row is joined.
     """
     keys = list(keys)
-    hot_keys = F.broadcast(_hot_keys(events, keys))
+    hot_keys = F.broadcast(_hot_keys(events.select(*keys).sample(measured_share, seed=0), keys))
     pieces = F.coalesce("_pieces", F.lit(1))
     # The partition id spreads identical rows too; unlike a random number it is the same on a retried task.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *events.columns), pieces)
