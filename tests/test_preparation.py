@@ -4,9 +4,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_rows, by_key, frame, read_json, records, stay_row, table_rows, text_lines
 from wardlight.operators import preprocessing
+from wardlight.operators import neighbours
 from wardlight.operators.neighbours import SearchSettings, approximate_neighbours, exact_neighbours
 from wardlight.operators.oversampling import oversample
 from wardlight.operators.preprocessing import Preprocessor
@@ -15,7 +17,7 @@ from wardlight.sources.models import load_preprocessor
 from wardlight.sources.storage import Location, freeze
 from wardlight.sources.tables import read_table
 
-SMALL_CELLS = SearchSettings(cell_points=40, block_points=64)
+SMALL_CELLS = SearchSettings(cell_ratio=2, block_points=64)
 
 
 @pytest.fixture(scope="module")
@@ -142,14 +144,31 @@ def test_the_approximate_search_finds_most_true_neighbours(spark, shape):
     assert sum(row["distance"] for row in found.values()) <= 1.05 * nearest.sum()
 
 
-def test_approximate_neighbours_of_the_minority_stays(spark, data_dir):
+@pytest.mark.parametrize("search", [SearchSettings(), SearchSettings(cell_ratio=1, block_points=32)])
+def test_approximate_neighbours_of_the_minority_stays(spark, data_dir, search):
     exact = by_key(preparation.minority_neighbours(spark, data_dir), "stay_id", "neighbour_id")
-    search = SearchSettings(cell_points=10, block_points=32)
     close = by_key(preparation.minority_neighbours_approx(spark, data_dir, search=search), "stay_id", "neighbour_id")
     assert len(close) == len(exact)
     assert len(close.keys() & exact.keys()) >= 0.8 * len(exact)
 
 
+@pytest.mark.parametrize(("search", "recall"), [(exact_neighbours, 1), (approximate_neighbours, 0.85)])
+def test_with_default_settings_even_few_points_are_searched_by_several_tasks(spark, monkeypatch, search, recall):
+    tasks, compare = [], neighbours._compare_blocks
+
+    def watched(*arguments):
+        candidates = compare(*arguments)
+        tasks.append(candidates.select(F.spark_partition_id()).distinct().count())
+        return candidates
+
+    monkeypatch.setattr(neighbours, "_compare_blocks", watched)
+    points = made_up_points("noise")
+    found, distances = by_key(search(as_points(spark, points)), "stay_id", "neighbour_id"), all_distances(points)
+    fifth = np.sort(distances, axis=1)[:, 4]
+    assert min(tasks) > 1 and len(found) == 5 * len(points)
+    assert np.mean([distances[pair] <= fifth[pair[0]] for pair in found]) >= recall
+
+
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_few_points_have_all_others_as_neighbours(spark, n):
     assert exact_neighbours(as_points(spark, np.ones((n, 2)))).count() == n * max(n - 1, 0)
