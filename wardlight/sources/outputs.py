@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.session import run_together
-from wardlight.sources.storage import Location, run_stamp
+from wardlight.sources.storage import Location, OwnOutputs, run_stamp
 from wardlight.sources.tables import small_table
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -65,28 +65,33 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
 class RunOutputs:
     """The outputs of one run: each lies in ``runs/<stamp>/`` for good, and in ``current/`` until the next run.
 
-    The current copies are written only by ``make_current``, so a run that fails on the way leaves them untouched.
+    Only ``make_current`` replaces ``current/``, and as a whole, so it never holds tables of two runs.
     """
 
     def __init__(self, folder: Location):
         self.stamped = folder / "runs" / run_stamp()
         self.current = folder / "current"
-        self._current_writes: list[Callable[[], object]] = []
+        self._copies: dict[str, Callable[[Location], object]] = {}
 
     def save(self, df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
         """Write the run-stamped copy of a table and return it; no later run will change it."""
         stored = write_table(df, self.stamped / f"{name}.{file_format}", file_format)
-        self._current_writes.append(partial(write_table, stored, self.current / f"{name}.{file_format}", file_format))
+        self._copies[f"{name}.{file_format}"] = partial(write_table, stored, file_format=file_format)
         return stored
 
     def save_document(self, document: object, name: str) -> None:
         """Write the run-stamped copy of a small JSON document."""
         (self.stamped / f"{name}.json").write_json(document)
-        self._current_writes.append(partial((self.current / f"{name}.json").write_json, document))
+        self._copies[f"{name}.json"] = partial(Location.write_json, document=document)
 
     def make_current(self) -> None:
-        """Replace the current copy of everything that this run saved."""
-        run_together(self.current.spark, self._current_writes)
+        """Copy everything that this run saved into a new folder, and make that the current one."""
+        spark = self.current.spark
+
+        def fill(path: str) -> None:
+            run_together(spark, (partial(copy, Location(spark, path) / name) for name, copy in self._copies.items()))
+
+        self.current.publish(fill)
 
     def read_current(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         """Read the current copy of a table."""
@@ -96,12 +101,15 @@ class RunOutputs:
 class VersionedTable:
     """A small table that changes by publishing a whole new numbered version; the highest number is its content.
 
-    A stop at any moment therefore leaves either the old content or the new one.
+    A stop at any moment therefore leaves either the old content or the new one. With ``kept_versions``, older
+    versions that this object wrote are removed.
     """
 
-    def __init__(self, folder: Location, schema: StructType | str):
+    def __init__(self, folder: Location, schema: StructType | str, kept_versions: int | None = None):
         self.folder = folder
         self.schema = schema
+        self.kept_versions = kept_versions
+        self._own_versions = OwnOutputs()
 
     def read(self) -> DataFrame | None:
         """The current content, or ``None`` before the first write."""
@@ -112,4 +120,7 @@ class VersionedTable:
         """Make ``df`` the content, and return it as stored."""
         versions = self.folder.children()
         number = int(versions[-1].name) + 1 if versions else 1
-        return write_table(df, self.folder / f"{number:010d}")
+        self._own_versions.publish(self.folder / f"{number:010d}", df.write.parquet)
+        if self.kept_versions:
+            self._own_versions.keep_only([version.name for version in self.folder.children()[-self.kept_versions :]])
+        return self.read()

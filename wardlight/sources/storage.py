@@ -1,14 +1,15 @@
 """Paths on shared storage, and all-or-nothing publication of what is written there.
 
 Output is written under a hidden name and renamed into place once it is complete, so a reader never meets half of it.
-Like Spark's streaming checkpoints, this relies on the file system's atomic rename. Nothing is ever deleted.
+Like Spark's streaming checkpoints, this relies on the file system's atomic rename. Nothing is deleted, except
+that a stream drops the superseded states that the same run wrote.
 """
 
 import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from fnmatch import fnmatchcase
@@ -55,6 +56,12 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getFileCount()
 
+    def size_and_time(self) -> list[int]:
+        """A file's length in bytes and the time of its last change."""
+        system, path = self._resolve()
+        status = system.getFileStatus(path)
+        return [status.getLen(), status.getModificationTime()]
+
     def children(self) -> list["Location"]:
         """The visible entries of this folder by name; none if it does not exist."""
         if not self.is_folder():
@@ -118,6 +125,23 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class OwnOutputs:
+    """Outputs that were published through this object, and which it may therefore remove again."""
+
+    def __init__(self) -> None:
+        self._published: dict[str, Location] = {}
+
+    def publish(self, target: Location, write: Callable[[str], object]) -> None:
+        target.publish(write)
+        self._published[target.name] = target
+
+    def keep_only(self, names: Collection[str]) -> None:
+        """Remove those of the outputs that have none of the names."""
+        for name in self._published.keys() - names:
+            system, path = self._published.pop(name)._resolve()
+            system.delete(path, True)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder in ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -13,6 +13,7 @@ from wardlight.sources.tables import SCHEMAS, read_table, table_location
 BATCHES = 3
 # Bounds the work that a failed batch repeats when a large backlog is read.
 _MOST_FILES_PER_BATCH = 10_000
+_BYTES_PER_FILE = 128 << 20
 
 
 def stream_table(
@@ -21,14 +22,14 @@ def stream_table(
     """Some columns of an input table as a stream of about ``batches`` batches, with the declared schema.
 
     A folder of files is streamed where it lies, and files added later are picked up. A table that is one file is first
-    cut into several in the job's ``folder``, once.
+    cut into several in the job's ``folder``. Should that file be replaced, nothing says which of its rows are new, so
+    the stream refuses to resume.
     """
     spark = folder.spark
     source = table_location(spark, data_dir, name)
     if not source.is_folder():
-        source = folder / "input" / name
-        if not source.exists():
-            write_table(read_table(spark, data_dir, name).select(*columns).repartition(batches), source)
+        rows = read_table(spark, data_dir, name).select(*columns)
+        source = _cut_into_files(source, rows, folder / "input" / name, batches)
     # One of the files is usually the marker that a finished write leaves.
     files_per_batch = min(_MOST_FILES_PER_BATCH, max(1, math.ceil((source.file_count() - 1) / batches)))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -43,3 +44,16 @@ def catch_up(writer: DataStreamWriter, checkpoint: Location) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _cut_into_files(file: Location, rows: DataFrame, copy: Location, batches: int) -> Location:
+    origin, state = copy.parent / f"{copy.name}.json", file.size_and_time()
+    if not copy.exists():
+        origin.write_json(state)
+        write_table(rows.repartition(batches * math.ceil(state[0] / batches / _BYTES_PER_FILE)), copy)
+    elif origin.read_json() != state:
+        raise RuntimeError(
+            f"{file.path} has changed since this stream began. Start again with a new output folder, or deliver the "
+            "table as a folder to which files are only added."
+        )
+    return copy

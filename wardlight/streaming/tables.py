@@ -1,75 +1,131 @@
 """Parquet tables that a stream extends or updates batch by batch, exactly once.
 
-Each batch publishes one part named by its id, so a replayed batch replaces its own part. A batch writes only its own
-rows; now and then it writes the whole table instead, which spares readers the parts before it.
+Each batch publishes one part named by its id, so a replayed batch replaces its own part. Rows lie in buckets, and each
+part lists the parts that make up every bucket. A batch writes only its own rows, except that it rewrites a bucket
+which has come to have many parts. Readers open only the buckets that they ask for.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.operators.joins import join_lookup
-from wardlight.sources.outputs import write_table
-from wardlight.sources.storage import Location
+from wardlight.sources.storage import Location, OwnOutputs
 from wardlight.streaming.feeds import catch_up
 
 MOST_PARTS = 20
-_WHOLE = "whole"
+# The table stays readable as it was after this many of the latest batches, for replays and for readers under way.
+_KEPT_STATES = 3
+_LISTING = "_buckets.json"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How rows are divided: into ``count`` buckets by a hash of one column."""
+
+    column: str | None = None
+    count: int = 1
+
+    def of_row(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count)) if self.column else F.lit(0)
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        """The buckets that hold any of some rows."""
+        return set(rows.agg(F.collect_set(self.of_row())).first()[0])
 
 
 class BatchTable:
     """An append-only table."""
 
-    def __init__(self, folder: Location, schema: StructType, most_parts: int = MOST_PARTS):
+    def __init__(
+        self, folder: Location, schema: StructType, most_parts: int = MOST_PARTS, buckets: Buckets = Buckets()
+    ):
         self.folder = folder
         self.columns = schema.names
         self.stored_schema = StructType(list(schema.fields)).add("batch_id", "long")
         self.most_parts = most_parts
+        self.buckets = buckets
+        self._own_parts = OwnOutputs()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
-        return self._scan(self._parts(before)).select(*self.columns)
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table or some of its buckets, as they are or as they were before a batch."""
+        return self._scan(before, buckets).select(*self.columns)
+
+    def due_for_rewrite(self, batch_id: int) -> list[int]:
+        """The buckets that a batch will write whole."""
+        return [bucket for bucket, parts in self._listing(batch_id).items() if len(parts) >= self.most_parts]
 
     def append(
         self, rows: DataFrame, batch_id: int, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Add a batch's rows. When the whole table is written, ``condense`` may first drop rows no longer needed."""
+        """Add a batch's rows. In the buckets that are written whole, ``condense`` may drop rows no longer needed."""
         rows = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("batch_id"))
-        earlier = self._parts(batch_id)
-        if len(earlier) < self.most_parts:
-            write_table(rows, self.folder / f"{batch_id:010d}-rows")
-        else:
-            write_table(condense(self._scan(earlier).unionByName(rows)), self.folder / f"{batch_id:010d}-{_WHOLE}")
-
-    def _parts(self, before: int | None) -> list[Location]:
-        parts = []
-        for part in self.folder.children():
-            batch_id, kind = part.name.split("-")
-            if before is None or int(batch_id) < before:
-                parts = [part] if kind == _WHOLE else [*parts, part]
-        return parts
-
-    def _scan(self, parts: Sequence[Location]) -> DataFrame:
-        rows = self.folder.spark.read.schema(self.stored_schema).parquet(*(part.path for part in parts))
-        return rows if parts else rows.limit(0)
+        if due := self.due_for_rewrite(batch_id):
+            is_due = self.buckets.of_row().isin(due)
+            whole = condense(self._scan(batch_id, due).unionByName(rows.where(is_due)))
+            rows = rows.where(~is_due).unionByName(whole)
+        rows = rows.withColumn("bucket", self.buckets.of_row())
+        if self.buckets.count > 1:
+            rows = rows.hint("rebalance", "bucket")
+        part = self.folder / f"{batch_id:010d}"
+
+        def write(path: str) -> None:
+            staged = Location(self.folder.spark, path)
+            rows.write.partitionBy("bucket").parquet(path)
+            listing = {bucket: parts for bucket, parts in self._listing(batch_id).items() if bucket not in due}
+            for written in staged.children():
+                listing.setdefault(int(written.name.removeprefix("bucket=")), []).append(part.name)
+            (staged / _LISTING).write_json({"count": self.buckets.count, "parts": listing})
+
+        self._own_parts.publish(part, write)
+        recent = [state.name for state in self.folder.children()[-_KEPT_STATES:]]
+        listed = (parts for name in recent for parts in self._listing(int(name) + 1).values())
+        self._own_parts.keep_only(set(recent).union(*listed))
+
+    def _listing(self, before: int | None) -> dict[int, list[str]]:
+        parts = [part for part in self.folder.children() if before is None or int(part.name) < before]
+        if not parts:
+            return {}
+        listing = (parts[-1] / _LISTING).read_json()
+        if listing["count"] != self.buckets.count:
+            raise ValueError(f"{self.folder.path} has {listing['count']} buckets, not {self.buckets.count}")
+        return {int(bucket): names for bucket, names in listing["parts"].items()}
+
+    def _scan(self, before: int | None, buckets: Collection[int] | None) -> DataFrame:
+        paths = [
+            (self.folder / part / f"bucket={bucket}").path
+            for bucket, parts in self._listing(before).items()
+            if buckets is None or bucket in buckets
+            for part in parts
+        ]
+        rows = self.folder.spark.read.schema(self.stored_schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
 
 class UpsertTable(BatchTable):
-    """A table with one row per key, where a later batch's row replaces an earlier one."""
-
-    def __init__(self, folder: Location, schema: StructType, key: Sequence[str], most_parts: int = MOST_PARTS):
-        super().__init__(folder, schema, most_parts)
+    """A table with one row per key, where a later batch's row replaces an earlier one. Buckets go by a key column."""
+
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType,
+        key: Sequence[str],
+        most_parts: int = MOST_PARTS,
+        buckets: Buckets = Buckets(),
+    ):
+        super().__init__(folder, schema, most_parts, buckets)
         self.key = key
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._latest(self._scan(self._parts(before))).select(*self.columns)
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        return self._latest(self._scan(before, buckets)).select(*self.columns)
 
     def rows_for(self, keyed: DataFrame, before: int) -> DataFrame:
-        """The rows that the keys of a frozen DataFrame had before a batch. The rest of the table is only scanned."""
-        history = join_lookup(self._scan(self._parts(before)), keyed.select(*self.key), self.key, "left_semi")
-        return self._latest(history).select(*self.columns)
+        """The rows that the keys of a frozen DataFrame had before a batch. Only their buckets are scanned."""
+        history = self._scan(before, self.buckets.touched_by(keyed))
+        return self._latest(join_lookup(history, keyed.select(*self.key), self.key, "left_semi")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows with different keys."""

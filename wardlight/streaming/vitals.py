@@ -16,7 +16,7 @@ from wardlight.operators.joins import join_lookup
 from wardlight.session import run_together
 from wardlight.sources.storage import freeze, job_folder
 from wardlight.streaming.feeds import BATCHES, catch_up, stream_table
-from wardlight.streaming.tables import MOST_PARTS, BatchTable, UpsertTable
+from wardlight.streaming.tables import MOST_PARTS, BatchTable, Buckets, UpsertTable
 
 
 def stream_vital_summary(
@@ -27,31 +27,43 @@ def stream_vital_summary(
     batches: int = BATCHES,
     observation_hours: float = StudyDesign.observation_hours,
     most_parts: int = MOST_PARTS,
+    buckets: int = 8,
 ) -> DataFrame:
-    """Keep the eight statistics of every stay's vital signs over its observation window current."""
+    """Keep the eight statistics of every stay's vital signs over its observation window current.
+
+    The stored state lies in ``buckets`` by stay, and a batch reads only those of its own stays. Choose, before the
+    first run, several times as many as a batch usually has stays.
+    """
     folder = job_folder(spark, "stream_vital_summary", output_dir)
     obs_end = StudyDesign(observation_hours).window_bounds()["obs_end"]
     stays = stream_table(folder, data_dir, "icustays", ["stay_id", "intime"], batches).withColumn("obs_end", obs_end)
     chart = stream_table(folder, data_dir, "chartevents", ["stay_id", "itemid", "charttime", "valuenum"], batches)
     readings = vitals.clean_readings(chart)
 
-    known_stays = BatchTable(folder / "stays", stays.schema, most_parts)
-    early_readings = BatchTable(folder / "early_readings", readings.schema, most_parts)
-    moments = UpsertTable(folder / "moments", vitals.reading_moments(readings).schema, ["stay_id", "vital"], most_parts)
+    by_stay = Buckets("stay_id", buckets)
+    known_stays = BatchTable(folder / "stays", stays.schema, most_parts, by_stay)
+    early_readings = BatchTable(folder / "early_readings", readings.schema, most_parts, by_stay)
+    moment_schema = vitals.reading_moments(readings).schema
+    moments = UpsertTable(folder / "moments", moment_schema, ["stay_id", "vital"], most_parts, by_stay)
 
     def absorb(arrivals: DataFrame, batch_id: int) -> None:
+        arrivals = freeze(arrivals)
         new_stays = arrivals.where("is_stay").select(*stays.columns)
-        known_stays.append(new_stays, batch_id)
-        all_stays = known_stays.read(before=batch_id + 1)
-        placed = join_lookup(arrivals.where("NOT is_stay").select(*readings.columns), all_stays, ["stay_id"], "left")
+        new_readings = arrivals.where("NOT is_stay").select(*readings.columns)
+        lookups = (partial(by_stay.touched_by, rows) for rows in (new_stays, new_readings))
+        with_stays, with_readings, _ = run_together(spark, [*lookups, partial(known_stays.append, new_stays, batch_id)])
+        their_stays = known_stays.read(batch_id + 1, with_readings)
 
         def keep_early_readings() -> None:
-            still_early = partial(join_lookup, lookup=all_stays, keys=["stay_id"], how="left_anti")
-            early_readings.append(placed.where("intime IS NULL"), batch_id, still_early)
+            arrived = known_stays.read(batch_id + 1, early_readings.due_for_rewrite(batch_id))
+            still_early = partial(join_lookup, lookup=arrived, keys=["stay_id"], how="left_anti")
+            unplaced = join_lookup(new_readings, their_stays, ["stay_id"], "left_anti")
+            early_readings.append(unplaced, batch_id, still_early)
 
         def update_moments() -> None:
+            placed = join_lookup(new_readings, their_stays, ["stay_id"])
             # A stay arrives once, so each early reading is released in exactly one batch.
-            released = join_lookup(early_readings.read(before=batch_id), new_stays, ["stay_id"])
+            released = join_lookup(early_readings.read(batch_id, with_stays), new_stays, ["stay_id"])
             observed = placed.unionByName(released).where("charttime BETWEEN intime AND obs_end")
             new = freeze(vitals.reading_moments(observed))
             moments.upsert(vitals.merge_moments(new, moments.rows_for(new, before=batch_id)), batch_id)
