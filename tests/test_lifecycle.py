@@ -1,13 +1,19 @@
+import os
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
-from tests.support import add_rows, assert_same_rows, average_precision, read_json, records, table_rows
+from tests.support import add_rows, assert_same_rows, at, average_precision, read_json, records, roc_area, table_rows
 from wardlight.operators.training import Boosting, Forest, Logistic
-from wardlight.plans import lifecycle
-from wardlight.plans.registry import registry_copy
+from wardlight.plans import lifecycle, registry
+from wardlight.plans.inputs import registry_copy
+from wardlight.plans.monitoring import score_and_report_drift
 from wardlight.plans.training import Comparison
-from wardlight.sources.storage import Location
+from wardlight.sources.storage import Location, shared_folder
 
 # These tests are about the chain of steps, not about the models.
 SMALL_MODELS = Comparison(logistic=Logistic(max_iterations=10), forest=Forest(trees=2), boosted=Boosting(max_trees=2))
@@ -55,6 +61,47 @@ def test_the_chain_resumes_after_a_stop_and_skips_what_is_unchanged(spark, tiny_
     assert registered(spark, tmp_path, "risk_rebuilt") == {"1": "champion"}
 
 
+def test_promoted_champions_answer_requests_and_are_watched_for_drift(spark, data_dir, tmp_path):
+    settings = {"output_dir": str(tmp_path), "comparison": SMALL_MODELS}
+    answers = records(lifecycle.serve_promoted_champion(spark, data_dir, **settings))
+    decided = {row.model_name: row.champion for row in registry.promote_champion(spark, data_dir).collect()}
+    champions = {"risk_rebuilt": "1", "risk_linear": decided["risk_linear"], "risk_trees": decided["risk_trees"]}
+    assert {(row["model_name"], row["model_version"]) for row in answers} == set(champions.items())
+    scores = pd.DataFrame(answers).pivot(index="call_id", columns="model_name", values="risk_score")
+    assert scores.size == len(answers) == 3 * len(table_rows(data_dir, "service_calls"))
+    assert scores.dropna().rank().corr().loc["risk_rebuilt", "risk_linear"] >= 0.25
+
+    stays = records(lifecycle.rebuild_model_stages(spark, data_dir, **settings))
+    assert roc_area(*zip(*((row["label"], row["pred_proba"]) for row in stays if row["split"] == "test"))) >= 0.6
+    assert registered(spark, tmp_path, "risk_rebuilt") == {"1": "champion"}
+    alone = lifecycle.serve_promoted_champion(spark, data_dir, output_dir=str(tmp_path), registry_dir=str(tmp_path))
+    assert_same_rows(records(alone), answers)
+
+    log = tmp_path / "served" / "risk_rebuilt" / "1" / "prediction_log"
+    watched = {"log_dir": str(log), "registry_dir": str(tmp_path), "model_name": "risk_rebuilt"}
+    report = score_and_report_drift(spark, data_dir, **watched).first()
+    assert report.logged_rows == scores["risk_rebuilt"].count()
+    assert report.reference_rows == sum(row["split"] == "train" for row in stays)
+    with pytest.raises(ValueError, match="'risk_service' holds no usable model"):
+        lifecycle.serve_promoted_champion(spark, data_dir, registry_dir=str(tmp_path), model_names=["risk_service"])
+
+
+def test_a_second_application_finds_the_finished_stages(spark, tiny_dir):
+    lifecycle.rebuild_model_stages(spark, tiny_dir, stages=["preprocess"])
+    folder = Path(lifecycle._rebuild_folder(spark, tiny_dir, None).path.removeprefix("file:"))
+    finished = stage_outputs(folder)
+    options = f"--master local[1] --conf spark.checkpoint.dir={shared_folder(spark).path} pyspark-shell"
+    second = subprocess.run(
+        [sys.executable, "-m", "wardlight", "rebuild_model_stages", tiny_dir, "--stages", "preprocess"],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": options},
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        check=True,
+    )
+    assert "Stage preprocess is up to date" in second.stderr and stage_outputs(folder) == finished
+
+
 def test_unknown_stages_are_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="preprocess, train, promote, export"):
         lifecycle.rebuild_model_stages(spark, tiny_dir, stages=["deploy"])
@@ -79,6 +126,15 @@ def test_too_little_traffic_changes_nothing(spark, tiny_dir, without_calls):
     assert not (without_calls / "out" / "registry").exists()
 
 
+def test_drifted_traffic_leads_to_a_new_version(spark, without_calls):
+    line = f'{{"feature_vector": {[2.5] * 32}}}'
+    add_rows(without_calls, "service_calls", ({"call_id": n, "ts": at(n), "log_line": line} for n in range(50)))
+    outcome = daily_check(spark, without_calls)
+    assert (outcome.drift_status, outcome.action, outcome.candidate_version) == ("drift", "retrain", "11")
+    assert outcome.max_psi > 0.25 and "age" in outcome.drifted_features
+    assert "11" in registered(spark, without_calls / "out", "risk_service")
+
+
 def test_without_a_report_it_retrains_and_registers_once_despite_failures(spark, without_calls, monkeypatch):
     attempts = []
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

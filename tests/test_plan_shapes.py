@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from wardlight.operators.scoring import score_with_each
 from wardlight.plans import cohort, evaluation, monitoring, preparation, scoring
+from wardlight.plans.inputs import champion, stays_by_time
+from wardlight.sources.prediction_log import latest_entries
+from wardlight.sources.tables import read_table
 
 
 @pytest.fixture
@@ -48,3 +52,23 @@ def test_ordered_work_is_never_gathered_in_one_task(plan_of, job):
 def test_a_log_line_is_parsed_once_and_without_python(plan_of):
     plan = plan_of(scoring.score_prepared_vectors)
     assert plan.count("from_json(") == 1 and "Python" not in plan
+
+
+@pytest.mark.parametrize(("split", "bound"), [("train", "Less"), ("validation", "Less"), ("test", "Greater")])
+def test_the_period_of_a_split_reaches_the_scan(plan_of, split, bound):
+    plan = plan_of(lambda spark, folder: stays_by_time(spark, folder).only(split))
+    assert re.search(rf"PushedFilters: .*{bound}ThanOrEqual\(intime", plan)
+
+
+def test_linear_versions_are_scored_in_one_scan_without_python(plan_of):
+    def backtest_scores(spark, folder):
+        versions = [champion(spark, folder, "risk_linear")] * 3
+        return score_with_each(read_table(spark, folder, "stay_features"), versions, ["label"])
+
+    plan = plan_of(backtest_scores)
+    assert plan.count("ReadSchema") == 1 and "Python" not in plan
+
+
+def test_the_latest_log_entries_are_picked_by_a_filter_in_the_scan(plan_of):
+    plan = plan_of(lambda spark, folder: latest_entries(read_table(spark, folder, "service_calls"), 10))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan) and not re.search("Exchange|Ordered", plan)

@@ -78,9 +78,10 @@ def test_a_bad_request_fails_alone(spark, tmp_path):
         assert answer["failed"] == (call >= len(good)) == (answer["error"] is not None)
         shown = [answer[name] for name in ("model_version", "risk_score", "risk_level", "alert")]
         assert shown == ([None] * 4 if answer["failed"] else ["3", 0.1824, "MEDIUM", False])
-    logged = {"ts": at().replace(tzinfo=UTC).timestamp(), "risk_level": "MEDIUM", "risk_score": 0.1824}
+    logged = {"ts": at().replace(tzinfo=UTC).timestamp(), "risk_level": "MEDIUM", "risk_score": 0.18243}
     logged["feature_vector"] = [1, 0, 0, 0]
-    assert [json.loads(line) for line in text_lines(tmp_path / "prediction_log")] == [logged] * len(good)
+    entries = sorted(map(json.loads, text_lines(tmp_path / "prediction_log")), key=lambda entry: entry["call_id"])
+    assert entries == [{"call_id": call, **logged} for call in range(len(good))]
     assert read_json(tmp_path / "prediction_counts.json") == [{"risk_level": "MEDIUM", "model_version": "3", "n": 5}]
 
 

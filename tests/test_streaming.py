@@ -14,7 +14,7 @@ from wardlight.plans import cohort_sql, evaluation_sql
 from wardlight.sources.prediction_log import ENTRY_SCHEMA, RollingLog
 from wardlight.sources.storage import Location
 from wardlight.streaming import drift, results_sql, service, vitals
-from wardlight.streaming.tables import UpsertTable
+from wardlight.streaming.tables import BatchTable, UpsertTable
 
 
 def shuffled_thirds(data_dir, table):
@@ -95,6 +95,39 @@ def test_readings_count_whether_they_come_before_or_after_their_stay(spark, tiny
     assert_same_rows(records(run()), run_sql(cohort_sql.VITAL_SUMMARY_OF_ALL_STAYS, tmp_path))
 
 
+def test_a_batch_reads_only_the_buckets_of_its_stays(spark, tmp_path, monkeypatch):
+    def run_after_readings(stays, **settings):
+        reading = {"itemid": 220045, "charttime": at(1), "valuenum": 80.0}
+        add_rows(tmp_path, "chartevents", ({"stay_id": stay, **reading} for stay in stays))
+        return vitals.stream_vital_summary(spark, str(tmp_path), output_dir=str(tmp_path / "out"), **settings)
+
+    add_rows(tmp_path, "icustays", ({"stay_id": stay, "intime": at()} for stay in range(50)))
+    run_after_readings(range(100))
+    opened, scan = set(), BatchTable._scan
+
+    def watched(table, before, buckets):
+        rows = scan(table, before, buckets)
+        opened.update(Path(file).parent.name for file in rows.inputFiles() if before is not None)
+        return rows
+
+    monkeypatch.setattr(BatchTable, "_scan", watched)
+    counts = {row.stay_id: row.n_obs for row in run_after_readings([7]).collect()}
+    assert counts == dict.fromkeys(range(50), 1) | {7: 2} and len(opened) == 1
+    with pytest.raises(StreamingQueryException, match="has 8 buckets, not 9"):
+        run_after_readings([7], buckets=9)
+
+
+def test_a_replaced_input_file_is_not_ignored(spark, data_dir, tiny_dir, tmp_path):
+    def run():
+        return records(service.stream_alert_confusion(spark, str(tmp_path), output_dir=str(tmp_path / "out")))
+
+    copy_tables(tiny_dir, tmp_path, "model_scores")
+    assert_same_rows(run(), run())
+    copy_tables(data_dir, tmp_path, "model_scores")
+    with pytest.raises(RuntimeError, match="has changed since this stream began"):
+        run()
+
+
 def test_a_late_call_joins_two_sessions(spark, tmp_path):
     def sessions_after(*times):
         add_rows(tmp_path, "service_calls", ({"call_id": 1, "ts": time, "served_score": 0.2} for time in times))
@@ -137,6 +170,12 @@ def test_an_upsert_table_keeps_the_latest_row_per_key_through_compaction(spark,
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 2, None: 1}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
+    resumed = UpsertTable(table.folder, StructType.fromDDL(schema), ["key"], most_parts=2)
+    for batch_id in range(4, 11):
+        resumed.upsert(frame(spark, [("b", batch_id)], schema), batch_id)
+    assert dict(resumed.read().collect()) == {"a": 3, "b": 10, None: 4}
+    assert [int(part.name) for part in table.folder.children()] == [0, 1, 2, 3, 8, 9, 10]
+
 
 def test_the_rolling_log_keeps_the_latest_whatever_arrives(spark, tmp_path):
     log = RollingLog(Location(spark, str(tmp_path)), rows=3)
@@ -148,3 +187,4 @@ def test_the_rolling_log_keeps_the_latest_whatever_arrives(spark, tmp_path):
     assert append((1, 5), (2, 5)) == [1, 2]
     assert append((3, 5), (4, 9)) == append((3, 5), (4, 9)) == [2, 3, 4]
     assert append((9, 1)) == [2, 3, 4]
+    assert [int(version.name) for version in log.table.folder.children()] == [3, 4]

@@ -1,5 +1,5 @@
 from collections import Counter
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from statistics import fmean
 
 import numpy as np
@@ -22,12 +22,12 @@ from tests.support import (
 from wardlight.clinical import FEATURES
 from wardlight.functions.numbers import sigmoid, uniform
 from wardlight.operators.scoring import margin
-from wardlight.operators.training import Boosting, Forest, LearningSet
+from wardlight.operators.training import Boosting, Forest, LearningSet, trees_to_keep
 from wardlight.operators.tuning import boosting_trials
 from wardlight.plans import preparation, training
 from wardlight.plans.inputs import champion
 from wardlight.plans.training import Comparison
-from wardlight.sources.models import load_boosted_bundle, load_predictor
+from wardlight.sources.models import load_bundle, load_predictor
 from wardlight.sources.storage import Location
 from wardlight.sources.tables import read_table
 
@@ -90,6 +90,24 @@ def test_a_request_gets_the_score_that_its_stay_got_in_training(spark, data_dir,
         assert len(answer["top_features"]) == 3
 
 
+def test_a_request_may_send_the_coma_total_and_leave_indicators_out(spark, data_dir, logistic, tmp_path):
+    parts = {"gcs_eye_mean": "1", "gcs_verb_mean": "1", "gcs_motor_mean": "1"}
+    sent = [{"gcs_total_mean": total} for total in ("3", "15", "n/a")] + [parts, {**parts, "gcs_total_mean": "15"}]
+    sent += [{}, {"lab_lactate_was_missing": "1"}, {"lab_lactate_was_missing": "0"}]
+    sent += [{"lab_lactate": "2"}, {"lab_lactate": "2", "lab_lactate_was_missing": "0"}]
+    add_rows(tmp_path, "service_calls", ({"call_id": -n, "ts": at(), "features": one} for n, one in enumerate(sent, 1)))
+    add_rows(tmp_path, "service_calls", table_rows(data_dir, "service_calls"))
+    settings = {"output_dir": str(tmp_path), "model_dir": logistic[1]}
+    answers = by_key(training.score_requests_trained(spark, str(tmp_path), **settings), "call_id")
+
+    scores = [answers[-n]["risk_score"] for n in range(1, len(sent) + 1)]
+    comatose, awake, unreadable, by_parts, by_both, bare, flagged, unflagged, measured, measured_and_unflagged = scores
+    assert comatose == by_parts == by_both > awake and unreadable is None
+    assert bare == flagged != unflagged and measured == measured_and_unflagged
+    scored = sum(not answer["failed"] for answer in answers.values())
+    assert len(text_lines(tmp_path / "prediction_log")) == scored > 0.9 * len(answers)
+
+
 def test_the_linear_bundle_minimises_its_objective_and_loads_from_a_registry(spark, data_dir, tmp_path):
     terms = records(training.fit_linear_bundle(spark, data_dir, output_dir=str(tmp_path)).orderBy("position"))
     train = records(preparation.impute_train_medians(spark, data_dir).where("split = 'train'"))
@@ -123,12 +141,12 @@ def test_the_forest_ranks_unseen_stays_and_scores_the_same_when_loaded(spark, da
 def test_boosting_stops_early_and_converts_to_an_equal_bundle(spark, data_dir, tmp_path):
     scores = by_key(training.train_boosted_trees(spark, data_dir, output_dir=str(tmp_path)), "stay_id")
     (n_trees,) = {row["n_trees"] for row in scores.values()}
-    assert 1 <= n_trees == read_json(tmp_path / "model" / "model.json")["n_trees"] < 500
+    assert 1 < n_trees == read_json(tmp_path / "model" / "model.json")["n_trees"] < 500
     assert area_on_test_stays(scores.values()) >= 0.6
 
     saved = Location(spark, str(tmp_path / "model"))
     stays = load_predictor(saved).preprocessor.transform(read_table(spark, data_dir, "stay_features"), ["stay_id"])
-    by_bundle = stays.toDF("stay_id", "standardised").select("stay_id", sigmoid(margin(load_boosted_bundle(saved))))
+    by_bundle = stays.toDF("stay_id", "standardised").select("stay_id", sigmoid(margin(load_bundle(saved))))
     assert dict(by_bundle.collect()) == pytest.approx({stay: row["score"] for stay, row in scores.items()})
 
 
@@ -143,6 +161,38 @@ def test_training_needs_both_labels(spark):
         LearningSet.of(made_up_stays(spark).withColumn("label", F.lit(0)), ["noise", "signal"])
 
 
+def test_one_bad_tree_does_not_end_growth():
+    losses = [1.0, 1.1, 0.9, 0.9, 0.95, 0.91, 0.1]
+    assert [trees_to_keep(losses, patience) for patience in (1, 2, 3, 4)] == [1, 3, 3, 7]
+
+
+def test_boosting_keeps_the_best_beginning_of_a_full_run(spark):
+    stays, names = made_up_stays(spark), ["noise", "signal"]
+    data = LearningSet.of(stays.where("stay_id < 250"), names, stays.where("stay_id >= 250"))
+    assert dict(data.held_out.groupBy("label").sum("_weight").collect()) == pytest.approx({0: 75, 1: 75})
+    learner = Boosting(max_trees=40, max_depth=1, learning_rate=0.3, min_leaf_weight=5, patience=3)
+    losses = learner._grow(data, 40).evaluateEachIteration(data.held_out)
+    (kept,) = learner.fit(data).parts
+    # With more than three trees kept, the first six did not use up the patience and growth began again.
+    assert 3 < kept.getNumTrees == trees_to_keep(losses, 3) < 37
+    assert kept.evaluateEachIteration(data.held_out) == pytest.approx(losses[: kept.getNumTrees])
+
+
+def test_every_searched_setting_changes_the_scores(spark):
+    stays = made_up_stays(spark)
+    data, base = LearningSet.of(stays, ["noise", "signal"]), Boosting(max_trees=3, max_depth=4, min_leaf_weight=1)
+    changes = {"max_trees": 4, "learning_rate": 0.1, "max_depth": 3, "min_leaf_weight": 20, "row_share": 0.6}
+    learners = [base, replace(base, feature_share=1), *(replace(base, **{name: changes[name]}) for name in changes)]
+    scores = {frozenset(learner.fit(data).score(stays).select("stay_id", "score").collect()) for learner in learners}
+    assert len(scores) == len(learners)
+
+
+def test_a_saved_state_spares_fitting_it_again(spark, data_dir, logistic, monkeypatch):
+    scores, model_dir = logistic
+    monkeypatch.delattr(preparation.preprocessing, "fit_preprocessor")
+    assert by_key(training.train_logistic(spark, data_dir, state_dir=model_dir), "stay_id") == scores
+
+
 def test_a_seeded_forest_depends_on_neither_layout_nor_held_out_rows(spark):
     stays, names = made_up_stays(spark), ["noise", "signal"]
     flipped = stays.withColumn("label", 1 - F.col("label"))
@@ -163,7 +213,7 @@ def test_tree_importances_rank_every_kept_feature(spark, tiny_dir, tmp_path):
 
 def test_fresh_trees_rely_only_on_the_features_they_split_on(spark, tiny_dir, tmp_path):
     found = by_key(training.explain_boosted_trees(spark, tiny_dir, output_dir=str(tmp_path)), "feature")
-    bundle = load_boosted_bundle(Location(spark, str(tmp_path / "model")))
+    bundle = load_bundle(Location(spark, str(tmp_path / "model")))
     used = {bundle.features[position] for position in bundle.used_positions()}
     assert set(found) == set(bundle.features)
     assert {feature for feature, row in found.items() if row["mean_abs_contribution"]} == used
@@ -188,16 +238,18 @@ def test_trials_are_different_repeatable_and_within_their_ranges():
         assert all(low <= getattr(trial, name) <= high for trial in trials)
 
 
-def test_the_training_job_takes_over_the_best_trial(spark, tiny_dir, tmp_path):
-    trials = records(training.tune_boosted_trees(spark, tiny_dir, output_dir=str(tmp_path), trials=3, folds=2))
+def test_the_training_job_takes_over_the_best_trial(spark, data_dir, tiny_dir, tmp_path):
+    trials = records(training.tune_boosted_trees(spark, data_dir, output_dir=str(tmp_path), trials=3, folds=2))
     assert [trial["cv_pr_auc"] for trial in trials] == pytest.approx([fmean(trial["fold_pr_auc"]) for trial in trials])
     (best,) = (trial for trial in trials if trial["is_best"])
     assert best == max(trials, key=lambda trial: trial["cv_pr_auc"])
+    prevalence = preparation.chronological_split(spark, data_dir).where("split = 'train'").agg(F.avg("label")).first()
+    assert 2 * prevalence[0] <= best["cv_pr_auc"] < 0.7
 
     saved = str(tmp_path / "best_settings.json")
     training.train_boosted_trees(spark, tiny_dir, output_dir=str(tmp_path), settings_file=saved)
     used = read_json(tmp_path / "model" / "model.json")["settings"]
-    assert (used["learning_rate"], used["min_gain"]) == (best["learning_rate"], Boosting.min_gain)
+    assert used == asdict(boosting_trials(3)[best["trial"]])
 
 
 def test_one_failing_model_does_not_stop_the_comparison(spark, data_dir, tmp_path):

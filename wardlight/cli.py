@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.plans import (
     cohort,
+    diagnostics,
     evaluation,
     exploration,
     lifecycle,
@@ -26,7 +27,8 @@ from wardlight.streaming import drift, service, vitals
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (cohort, exploration, preparation, training, evaluation, scoring, monitoring, registry, lifecycle)
+_MODELLING_MODULES = (cohort, exploration, preparation, training, diagnostics, evaluation)
+_SERVING_MODULES = (scoring, monitoring, registry, lifecycle)
 _STREAMING_MODULES = (service, drift, vitals)
 
 
@@ -34,7 +36,7 @@ def jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the job modules that need only a session and a data folder."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAMING_MODULES)
+        for module in (*_MODELLING_MODULES, *_SERVING_MODULES, *_STREAMING_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if inspect.getfullargspec(function).args == ["spark", "data_dir"]

@@ -34,12 +34,16 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def dot_product(vector: str, weights: Sequence[float]) -> Column:
-    """The weighted sum of a vector column. Terms are added in pairs, so the expression stays shallow."""
-    terms = [f"{constant_sql(weight)} * {vector}[{position}]" for position, weight in enumerate(weights)]
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL for the sum of many terms. They are added in pairs, so the expression stays shallow."""
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[first : first + 2])})" for first in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+    return terms[0]
+
+
+def dot_product(vector: str, weights: Sequence[float]) -> Column:
+    """The weighted sum of a vector column."""
+    return F.expr(sum_sql([f"{constant_sql(weight)} * {vector}[{at}]" for at, weight in enumerate(weights)]))
 
 
 def varies(value: Column | str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import sigmoid
 from wardlight.functions.strict_json import is_text, with_json_object
+from wardlight.operators.engineering import source_features
+from wardlight.operators.preprocessing import Preprocessor
 
 LEAF = -1
 # Standardised values are held within this size, so that absurd input saturates a score instead of making it NaN.
@@ -21,13 +23,18 @@ _ARTIFACT_FIELDS = (
     "feature_names array<variant>, "
     "standardizer struct<mean array<double>, scale array<double>>, "
     f"model struct<bias double, weights array<double>, trees array<struct<{_TREE_FIELDS}>>>, "
-    "predictor string"
+    "predictor string, training_stays string"
 )
+_ARTIFACT_PARTS = ("feature_names", "standardizer.*", "model.*", "predictor", "training_stays")
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model over standardised features. Each tree is a mapping of lists indexed by node, with the root at 0."""
+    """A model over standardised features. Each tree is a mapping of lists indexed by node, with the root at 0.
+
+    A trained model is served as a bundle too. It brings its ``preprocessor``, which replaces the standardiser, and may
+    name the table of its prepared ``training_stays``. A forest's margin is the probability itself, not its log-odds.
+    """
 
     features: Sequence[str]
     mean: Sequence[float]
@@ -36,6 +43,9 @@ class Bundle:
     weights: Sequence[float] | None = None
     trees: Sequence[Mapping[str, Sequence]] | None = None
     version: str | None = None
+    preprocessor: Preprocessor | None = None
+    training_stays: str | None = None
+    in_log_odds: bool = True
 
     @classmethod
     def from_entry(cls, entry: Row) -> "Bundle":
@@ -45,6 +55,14 @@ class Bundle:
         model = {"weights": entry.weights} if entry.is_linear else {"trees": [tree.asDict() for tree in entry.trees]}
         return cls(entry.feature_names, entry.mean, entry.scale, entry.bias, version=entry.version, **model)
 
+    def inputs(self) -> Sequence[str]:
+        """The raw features that the model reads."""
+        return source_features(self.features) if self.preprocessor else self.features
+
+    def probability(self, margin: Column) -> Column:
+        """The score that belongs to a margin."""
+        return sigmoid(margin) if self.in_log_odds else F.when(margin > 1, 1.0).otherwise(margin)
+
     def used_positions(self) -> list[int]:
         """The positions of the features that can change a score."""
         if self.weights is not None:
@@ -53,6 +71,8 @@ class Bundle:
 
     def to_artifact(self) -> dict:
         """The JSON document that the registry stores."""
+        if self.preprocessor:
+            raise ValueError("A trained model is registered by the folder that it was saved to, not as a document")
         model = {"weights": list(self.weights)} if self.weights is not None else {"trees": list(self.trees)}
         return {
             "feature_names": list(self.features),
@@ -74,7 +94,7 @@ def unpack_artifacts(registry: DataFrame) -> DataFrame:
     sound = named & complete("mean") & complete("scale") & F.col("bias").isNotNull()
     return (
         with_json_object(registry, "artifact", _ARTIFACT_FIELDS, "doc")
-        .select("model_name", "version", "doc.feature_names", "doc.standardizer.*", "doc.model.*", "doc.predictor")
+        .select("model_name", "version", *(f"doc.{part}" for part in _ARTIFACT_PARTS))
         .withColumns(
             {
                 "is_linear": (sound & complete("weights")).eqNullSafe(True),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.clinical import MISSING_SUFFIX
+from wardlight.clinical import MISSING_SUFFIX, VITAL_STATISTICS, VITALS
 from wardlight.functions.sqltext import constant_sql, quoted
 from wardlight.functions.times import CALENDAR_FEATURES, off_hours_flags
 from wardlight.operators.quantiles import exact_medians, exact_quantiles
@@ -16,6 +16,7 @@ DROPPED_PREFIXES = ("temp_c_", "gcs_")
 SKEWED_FEATURES = ("pre_icu_hours", "los_days", "vaso_max_rate")
 CAPPED_FEATURE = "vaso_max_rate"
 CAP_QUANTILE = 0.99
+COMA_TOTAL = "gcs_total_mean"
 
 # Tests that are ordered mainly for sick patients, so that their absence is informative.
 SELECTIVE_LABS = ("lab_lactate", "lab_bilirubin", "lab_pao2")
@@ -33,7 +34,10 @@ def dropped_features(df: DataFrame) -> list[str]:
 
 
 def engineer(df: DataFrame, rate_cap: float | None) -> DataFrame:
-    """Turn raw features into those that models learn from. Nulls stay null."""
+    """Turn raw features into those that models learn from. Nulls stay null.
+
+    The coma-scale total is the sum of its parts. Where one is null, a total that the rows already have stands in.
+    """
     dropped = dropped_features(df)
     columns = {name: quoted(name) for name in df.columns if name not in dropped}
     for feature in SKEWED_FEATURES:
@@ -42,17 +46,24 @@ def engineer(df: DataFrame, rate_cap: float | None) -> DataFrame:
             value = f"if({value} > {constant_sql(rate_cap)}, {constant_sql(rate_cap)}, {value})"
         columns[feature] = f"log1p(if({value} < 0, 0, {value})) AS {feature}"
     calendar = (f"{part}(intime) AS {name}" for name, part in CALENDAR_FEATURES.items())
-    coma_total = "gcs_motor_mean + gcs_verb_mean + gcs_eye_mean AS gcs_total_mean"
+    given_total = COMA_TOTAL if COMA_TOTAL in df.columns else "NULL"
+    coma_total = f"coalesce(gcs_motor_mean + gcs_verb_mean + gcs_eye_mean, {given_total}) AS {COMA_TOTAL}"
     return df.selectExpr(*columns.values(), *calendar, coma_total)
 
 
 def source_features(engineered: Sequence[str]) -> list[str]:
     """The raw features that some engineered ones are computed from. Calendar features need only ``intime``."""
     coma_parts = [f"{part}_mean" for part in _COMA_SCALE_PARTS]
-    sources = dict.fromkeys(CALENDAR_FEATURES, []) | {"gcs_total_mean": coma_parts}
+    sources = dict.fromkeys(CALENDAR_FEATURES, []) | {COMA_TOTAL: [*coma_parts, COMA_TOTAL]}
     return [source for feature in engineered for source in sources.get(feature, [feature])]
 
 
+def flagged_features(indicator: str) -> list[str]:
+    """The raw features whose joint absence an indicator reports: a laboratory value, or a vital sign's statistics."""
+    name = indicator.removesuffix(MISSING_SUFFIX)
+    return [f"{name}_{statistic}" for statistic in VITAL_STATISTICS] if name in VITALS else [name]
+
+
 def fill_nulls(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace the nulls of the given columns, which become doubles: the median of a flag may be 0.5."""
     return df.selectExpr(

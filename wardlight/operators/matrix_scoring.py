@@ -1,11 +1,10 @@
 """Scoring Arrow batches with NumPy, where a model would be too large as a column expression.
 
-Hundreds of tree nodes, or a dozen linear models side by side, generate a method that the JVM refuses to optimise or
-even to compile. Matrices here have one row per feature and one column per stay. Every stay goes through the same
-additions in the same order, so equal stays get exactly equal scores.
+Hundreds of tree nodes, or a hundred variants of a linear model, generate a method that the JVM refuses to optimise or
+even to compile.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,71 +12,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlight.functions.matrices import lists_to_matrix, matrix_to_lists
-from wardlight.operators.bundles import LARGEST_VALUE, LEAF, Bundle
-from wardlight.operators.reshape import vector
+from wardlight.operators.bundles import Bundle
+from wardlight.operators.trees import Ensemble
 
 
-def batched_margin(bundle: Bundle, standardised: Column) -> Column:
-    """The margin of a standardised vector; null for a null vector."""
+def tree_margin(bundle: Bundle, standardised: Column) -> Column:
+    """A tree model's margin for a standardised vector; null for a null vector."""
+    ensemble, bias = Ensemble.of(bundle.trees), bundle.bias
 
     @F.arrow_udf("double")
     def margin(vectors: pa.Array) -> pa.Array:
         absent, margins = vectors.is_null().to_numpy(zero_copy_only=False), np.zeros(len(vectors))
         if not absent.all():
-            margins[~absent] = _margins(bundle, _by_feature(vectors.drop_null()))
+            margins[~absent] = bias + ensemble.sums(lists_to_matrix(vectors.drop_null()).T)
         return pa.array(margins, mask=absent)
 
     return margin(standardised)
 
 
-def margins_by_bundle(bundles: Sequence[Bundle]) -> Column:
-    """An array with each bundle's margin, for rows that have one column per raw feature."""
-    names = list(dict.fromkeys(feature for bundle in bundles for feature in bundle.features))
-
-    @F.arrow_udf("array<double>")
-    def margins(vectors: pa.Array) -> pa.Array:
-        raw = dict(zip(names, _by_feature(vectors)))
-        return matrix_to_lists(np.column_stack([_margins(bundle, _standardised(bundle, raw)) for bundle in bundles]))
-
-    return margins(vector(names))
-
-
 def margins_with_one_swapped(bundle: Bundle, positions: Sequence[int], own: Column, donated: Column) -> Column:
     """An array with the margin of a standardised vector as it is, then with each position taken from another vector."""
+    ensemble = None if bundle.trees is None else Ensemble.of(bundle.trees)
+    weights, bias = bundle.weights, bundle.bias
 
     @F.arrow_udf("array<double>")
     def margins(own_vectors: pa.Array, donated_vectors: pa.Array) -> pa.Array:
-        values, donations = _by_feature(own_vectors), _by_feature(donated_vectors)
-        results = [_margins(bundle, values)]
-        for position in positions:
-            original = values[position].copy()
-            values[position] = donations[position]
-            results.append(_margins(bundle, values))
-            values[position] = original
-        return matrix_to_lists(np.column_stack(results))
+        values, donations = lists_to_matrix(own_vectors).T.copy(), lists_to_matrix(donated_vectors).T.copy()
+        if ensemble:
+            sums = ensemble.sums_with_one_swapped(values, donations, positions)
+        else:
+            sums = _linear_sums(np.array(weights)[:, None], values, donations, list(positions))
+        return matrix_to_lists(bias + sums.T)
 
     return margins(own, donated)
 
 
-def _by_feature(vectors: pa.Array) -> np.ndarray:
-    return lists_to_matrix(vectors).T.copy()
-
-
-def _standardised(bundle: Bundle, raw: Mapping[str, np.ndarray]) -> np.ndarray:
-    terms = zip(bundle.features, bundle.mean, bundle.scale)
-    with np.errstate(over="ignore"):
-        values = np.array([(raw[feature] - mean) / (scale or 1.0) for feature, mean, scale in terms])
-    return np.where(np.isnan(values), 0.0, values.clip(-LARGEST_VALUE, LARGEST_VALUE))
-
-
-def _margins(bundle: Bundle, values: np.ndarray) -> np.ndarray:
-    if bundle.weights is not None:
-        return bundle.bias + sum(weight * row for weight, row in zip(bundle.weights, values))
-    return bundle.bias + sum((_leaf_values(tree, 0, values) for tree in bundle.trees), np.zeros(values.shape[1]))
-
-
-def _leaf_values(tree: Mapping[str, Sequence], node: int, values: np.ndarray) -> np.ndarray | float:
-    if tree["feature"][node] == LEAF:
-        return tree["value"][node]
-    left, right = (_leaf_values(tree, tree[side][node], values) for side in ("left", "right"))
-    return np.where(values[tree["feature"][node]] <= tree["threshold"][node], left, right)
+def _linear_sums(weights: np.ndarray, values: np.ndarray, donated: np.ndarray, positions: list[int]) -> np.ndarray:
+    """Adding the terms before and after a position leaves no trace of the swapped value, so ties stay ties."""
+    terms = np.pad(weights * values, ((1, 1), (0, 0)))
+    before, after = terms.cumsum(axis=0), terms[::-1].cumsum(axis=0)[::-1]
+    return np.vstack([before[-1], (before[:-2] + weights * donated + after[2:])[positions]])

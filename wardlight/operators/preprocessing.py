@@ -81,9 +81,13 @@ class Preprocessor:
         """This state, narrowed to the features that selection kept."""
         return replace(self, kept=[verdict.feature for verdict in verdicts if verdict.status == "kept"])
 
+    def prepared_sql(self) -> list[str]:
+        """SQL for the prepared values of the kept features in position order, over engineered columns."""
+        return [scaling.prepared_sql() for scaling in self.scalings if scaling.feature in self.kept]
+
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns and ``features``, the prepared values of the kept features in position order."""
-        values = array_sql(scaling.prepared_sql() for scaling in self.scalings if scaling.feature in self.kept)
+        values = array_sql(self.prepared_sql())
         return engineer(df, self.rate_cap).selectExpr(*keep, f"CAST({values} AS array<double>) AS features")
 
     def to_document(self) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import number_sql
 from wardlight.functions.sqltext import constant
-from wardlight.operators.bundles import Bundle, unpack_artifacts
+from wardlight.operators.bundles import unpack_artifacts
 
 CHAMPION = "champion"
 PROMOTION_METRIC = "pr_auc"
@@ -24,11 +24,6 @@ def champion_entry(registry: DataFrame, model_name: str) -> Row:
     return entry
 
 
-def load_champion(registry: DataFrame, model_name: str) -> Bundle:
-    """The bundle that serves a name."""
-    return Bundle.from_entry(champion_entry(registry, model_name))
-
-
 def promotion_decisions(registry: DataFrame, margin: float = 0.0) -> DataFrame:
     """For each name, whether its newest version beats the incumbent's metric by more than the margin.
 

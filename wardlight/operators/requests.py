@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.clinical import REQUEST_RANGES
-from wardlight.functions.numbers import number_sql, sigmoid
+from wardlight.clinical import FEATURES, MISSING_SUFFIX, REQUEST_RANGES
+from wardlight.functions.numbers import number_sql
 from wardlight.functions.risk import SHOWN_DECIMALS, direction, is_alert, risk_level
-from wardlight.functions.sqltext import constant, constant_sql
+from wardlight.functions.sqltext import constant, constant_sql, quoted
 from wardlight.functions.times import calendar_features, off_hours_flags, parse_time
 from wardlight.operators.bundles import Bundle
+from wardlight.operators.engineering import flagged_features
 from wardlight.operators.explanation import contributions, with_largest_contributions
 from wardlight.operators.scoring import margin, standardise
 
@@ -37,8 +38,13 @@ def parse_requests(calls: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def format_answers(scored: DataFrame, features: Sequence[str], version: str | None) -> DataFrame:
-    """The answers to parsed requests that have an unrounded ``score``, ``contributions`` and a ``feature_vector``."""
+def answer_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:
+    """Score and explain each request; a faulty one gets an error instead.
+
+    For the log, ``score`` is unrounded and ``feature_vector`` is what the model saw.
+    """
+    results = {"score": bundle.probability(margin(bundle)), "contributions": contributions(bundle)}
+    scored = _prepare_requests(calls, bundle).withColumns(results)
     top_features = F.transform(
         "top",
         lambda entry: F.struct(
@@ -49,27 +55,18 @@ def format_answers(scored: DataFrame, features: Sequence[str], version: str | No
     )
     score, failed = F.col("score"), F.col("error").isNotNull()
     answer = {
-        "model_version": F.lit(version).cast("string"),
+        "model_version": F.lit(bundle.version).cast("string"),
         "risk_score": F.round(score, SHOWN_DECIMALS),
         "risk_level": risk_level(score),
         "alert": is_alert(score),
         "top_features": top_features,
-        "feature_vector": F.col("feature_vector"),
+        "score": score,
+        "feature_vector": F.col("standardised"),
     }
     unless_failed = (F.when(~failed, column).alias(name) for name, column in answer.items())
-    explained = with_largest_contributions(scored, features, EXPLAINED_FEATURES)
-    return explained.select(*REQUEST_KEYS, failed.alias("failed"), "error", *unless_failed)
-
-
-def answer_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:
-    """Score and explain each request; a faulty one gets an error instead. ``feature_vector`` is what the model saw."""
-    numbers = [f"numbers[{position}]" for position in range(len(bundle.features))]
-    scored = (
-        standardise(parse_requests(calls, bundle.features), bundle, [*REQUEST_KEYS, "error"], numbers)
-        .withColumns({"score": sigmoid(margin(bundle)), "contributions": contributions(bundle)})
-        .withColumnRenamed("standardised", "feature_vector")
-    )
-    return format_answers(scored, bundle.features, bundle.version)
+    # A caller's filter stops at a generator. Pushed further down, it would copy each step once for every use of it.
+    outcome = F.inline(F.array(F.struct(failed.alias("failed"), "error", *unless_failed)))
+    return with_largest_contributions(scored, bundle.features, EXPLAINED_FEATURES).select(*REQUEST_KEYS, outcome)
 
 
 def range_violations(calls: DataFrame, ranges: Mapping[str, tuple[float, float]] = REQUEST_RANGES) -> DataFrame:
@@ -94,3 +91,19 @@ def time_features(calls: DataFrame) -> DataFrame:
     """Each request's admission time and its calendar features."""
     timed = calls.select("call_id", admission_time().alias("intime"))
     return timed.withColumns({**calendar_features(F.col("intime")), **off_hours_flags(F.col("intime"))})
+
+
+def _prepare_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:
+    """The vector ``standardised``. For a trained model a request first becomes a raw stay, as the extract has it."""
+    keep, names = [*REQUEST_KEYS, "error"], bundle.inputs()
+    parsed, numbers = parse_requests(calls, names), [f"numbers[{position}]" for position in range(len(names))]
+    if not bundle.preprocessor:
+        return standardise(parsed, bundle, keep, numbers)
+
+    values = dict.fromkeys(FEATURES, "double(NULL)") | dict(zip(names, numbers))
+    for indicator in (name for name in names if name.endswith(MISSING_SUFFIX)):
+        unsent = f"forall({constant_sql(flagged_features(indicator))}, name -> features[name] IS NULL)"
+        values[indicator] = f"coalesce({values[indicator]}, if({unsent}, 1D, 0D))"
+    columns = (f"{value} AS {quoted(name)}" for name, value in values.items())
+    stays = parsed.withColumn("intime", admission_time()).selectExpr(*keep, "intime", *columns)
+    return standardise(stays, bundle, keep)

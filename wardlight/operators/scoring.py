@@ -5,47 +5,90 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import dot_product, sigmoid
-from wardlight.functions.sqltext import array_sql, at_position, constant_sql, quoted
+from wardlight.functions.numbers import dot_product, sigmoid, sum_sql
+from wardlight.functions.sqltext import array_sql, constant_sql, quoted
 from wardlight.operators.bundles import LARGEST_VALUE, Bundle
-from wardlight.operators.matrix_scoring import batched_margin, margins_by_bundle
+from wardlight.operators.engineering import engineer
+from wardlight.operators.matrix_scoring import tree_margin
+from wardlight.operators.reshape import union_all, vector
 
 
 def standardise(df: DataFrame, bundle: Bundle, keep: Sequence[str], values: Sequence[str] | None = None) -> DataFrame:
     """The kept columns and the vector ``standardised``, from each feature's column or from the given SQL expressions.
 
-    A null counts as the model's mean, and a scale of 0 as 1.
+    A null counts as the model's mean, and a scale of 0 as 1. A trained model prepares raw stays as in its training.
     """
-    values = values or [quoted(feature) for feature in bundle.features]
-    centred = (
-        f"coalesce(({value} - {constant_sql(mean)}) / {constant_sql(scale or 1.0)}, 0D)"
-        for value, mean, scale in zip(values, bundle.mean, bundle.scale, strict=True)
-    )
-    bounded = (f"greatest(least({value}, {LARGEST_VALUE}D), -{LARGEST_VALUE}D)" for value in centred)
-    return df.selectExpr(*keep, f"{array_sql(bounded)} AS standardised")
+    if bundle.preprocessor:
+        df, prepared = engineer(df, bundle.preprocessor.rate_cap), bundle.preprocessor.prepared_sql()
+    else:
+        values = values or [quoted(feature) for feature in bundle.features]
+        prepared = (
+            _centred_sql(value, constant_sql(mean), constant_sql(scale or 1.0))
+            for value, mean, scale in zip(values, bundle.mean, bundle.scale, strict=True)
+        )
+    return df.selectExpr(*keep, f"{array_sql(map(_bounded_sql, prepared))} AS standardised")
 
 
 def margin(bundle: Bundle) -> Column:
-    """The log-odds of the outcome, from the vector ``standardised``."""
+    """The model's raw output for the vector ``standardised``."""
     if bundle.weights is None:
-        return batched_margin(bundle, F.col("standardised"))
+        return tree_margin(bundle, F.col("standardised"))
     return bundle.bias + dot_product("standardised", bundle.weights)
 
 
 def score_stays(df: DataFrame, bundle: Bundle, keep: Sequence[str]) -> DataFrame:
     """The kept columns, ``margin`` and ``score`` of rows that have one column per feature."""
     scored = standardise(df, bundle, keep).select(*keep, margin(bundle).alias("margin"))
-    return scored.withColumn("score", sigmoid(F.col("margin")))
+    return scored.withColumn("score", bundle.probability(F.col("margin")))
 
 
 def score_with_each(df: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
-    """The kept columns, ``version`` and ``score`` for every row and bundle, from a single scan."""
-    margins = df.select(*keep, F.posexplode_outer(margins_by_bundle(bundles)).alias("position", "margin"))
-    version = at_position(bundle.version for bundle in bundles)
-    return margins.select(*keep, version.alias("version"), sigmoid(F.col("margin")).alias("score"))
+    """The kept columns, ``version`` and ``score`` for every row and bundle.
+
+    Stored linear bundles share one scan and one formula, which runs over a constant list of their coefficients.
+    """
+    linear = [bundle for bundle in bundles if bundle.weights is not None and not bundle.preprocessor]
+    scored = [
+        score_stays(df, bundle, keep).withColumn("version", F.lit(bundle.version))
+        for bundle in bundles
+        if bundle.weights is None or bundle.preprocessor
+    ]
+    scored += [_score_with_linear(df, linear, keep)] if linear else []
+    return union_all(scores.select(*keep, "version", "score") for scores in scored)
 
 
-def is_usable_vector(vector: Column, width: int) -> Column:
+def is_usable_vector(values: Column, width: int) -> Column:
     """Whether a vector holds exactly one finite number per feature."""
-    finite = F.forall(vector, lambda number: F.abs(number) < float("inf"))
-    return ((F.size(vector) == width) & finite).eqNullSafe(True)
+    finite = F.forall(values, lambda number: F.abs(number) < float("inf"))
+    return ((F.size(values) == width) & finite).eqNullSafe(True)
+
+
+def _score_with_linear(df: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
+    names = list(dict.fromkeys(feature for bundle in bundles for feature in bundle.features))
+    width = max(len(bundle.features) for bundle in bundles)
+
+    def coefficients(bundle: Bundle) -> str:
+        spare = width - len(bundle.features)
+        fields = {
+            "version": bundle.version,
+            "bias": bundle.bias,
+            "source": [names.index(feature) for feature in bundle.features] + [0] * spare,
+            "mean": [*bundle.mean] + [0.0] * spare,
+            "scale": [scale or 1.0 for scale in bundle.scale] + [1.0] * spare,
+            "weight": [*bundle.weights] + [0.0] * spare,
+        }
+        return f"struct({', '.join(f'{constant_sql(value)} AS {name}' for name, value in fields.items())})"
+
+    values = (_centred_sql(f"raw[source[{at}]]", f"mean[{at}]", f"scale[{at}]") for at in range(width))
+    total = sum_sql([f"weight[{at}] * {_bounded_sql(value)}" for at, value in enumerate(values)])
+    paired = df.select(*keep, vector(names).alias("raw"))
+    paired = paired.select("*", F.inline(F.expr(array_sql(map(coefficients, bundles)))))
+    return paired.withColumn("score", sigmoid(F.col("bias") + F.expr(total)))
+
+
+def _centred_sql(value: str, mean: str, scale: str) -> str:
+    return f"coalesce(({value} - {mean}) / {scale}, 0D)"
+
+
+def _bounded_sql(value: str) -> str:
+    return f"greatest(least({value}, {LARGEST_VALUE}D), -{LARGEST_VALUE}D)"

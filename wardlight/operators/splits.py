@@ -7,6 +7,9 @@ id, which makes them independent of row order and file layout.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,18 +30,38 @@ def in_split(df: DataFrame, split: str) -> DataFrame:
     return df.where(F.col("split") == split)
 
 
+@dataclass(frozen=True)
+class TimeSplit:
+    """Stays with their ``split``, and the first and last admission time that each split can have, where it has one."""
+
+    rows: DataFrame
+    periods: Mapping[str, tuple[datetime | None, datetime | None]]
+
+    @classmethod
+    def of(cls, df: DataFrame, train_end: float = 0.70, validation_end: float = 0.85) -> "TimeSplit":
+        """In order of ``intime`` and ``stay_id``: first train, then validation, then test."""
+        if not 0 <= train_end <= validation_end <= 1:
+            raise ValueError("The train and validation splits must end in that order, at shares from 0 to 1")
+        second = time_slot(F.col("intime"), F.expr("INTERVAL 1 SECOND"))
+        ends = _boundaries(
+            df, {"second": second}, ["intime", "stay_id"], lambda n: [int(train_end * n), int(validation_end * n)]
+        )
+        key = {"intime": F.col("intime"), "stay_id": F.col("stay_id")}
+        lasts = ends.get("second", [None, None])
+        split = F.when(_up_to(key, lasts[0]), "train").when(_up_to(key, lasts[1]), "validation").otherwise("test")
+        times = [None, *(last and last.intime for last in lasts), None]
+        return cls(df.withColumn("split", split), dict(zip(SPLITS, pairwise(times))))
+
+    def only(self, split: str) -> DataFrame:
+        """The rows of one split. Its period is repeated as plain bounds, by which a scan can skip files."""
+        rows, (first, last) = in_split(self.rows, split), self.periods[split]
+        rows = rows.where(F.col("intime") >= constant(first)) if first else rows
+        return rows.where(F.col("intime") <= constant(last)) if last else rows
+
+
 def split_by_time(df: DataFrame, train_end: float = 0.70, validation_end: float = 0.85) -> DataFrame:
-    """Add ``split``: in order of ``intime`` and ``stay_id``, first train, then validation, then test."""
-    if not 0 <= train_end <= validation_end <= 1:
-        raise ValueError("The train and validation splits must end in that order, at shares from 0 to 1")
-    second = time_slot(F.col("intime"), F.expr("INTERVAL 1 SECOND"))
-    ends = _boundaries(
-        df, {"second": second}, ["intime", "stay_id"], lambda n: [int(train_end * n), int(validation_end * n)]
-    )
-    key = {"intime": F.col("intime"), "stay_id": F.col("stay_id")}
-    last_train, last_validation = ends.get("second", [None, None])
-    split = F.when(_up_to(key, last_train), "train").when(_up_to(key, last_validation), "validation").otherwise("test")
-    return df.withColumn("split", split)
+    """Add the ``split`` of a ``TimeSplit``."""
+    return TimeSplit.of(df, train_end, validation_end).rows
 
 
 def split_by_label(

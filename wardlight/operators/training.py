@@ -5,21 +5,22 @@ the settings of a learner; each fits a ``LearningSet`` and returns a ``TrainedMo
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import DEFAULT_SEED, dot_product, sigmoid
-from wardlight.functions.sqltext import constant
 from wardlight.session import run_together
 from wardlight.sources.storage import freeze
 
@@ -29,6 +30,8 @@ ROWS_PER_TASK = 50_000
 _GROVES = 8
 # An axis with less than this share of the variance is rounding noise from features that determine one another.
 _FLAT_AXIS = 1e-12
+# Spark ML takes the least weight of a leaf as a share of all weight, which must stay below a half.
+_LARGEST_LEAF_SHARE = 0.499
 
 _COLUMNS = {
     "featuresCol": "_vector",
@@ -41,7 +44,7 @@ _COLUMNS = {
 
 @dataclass(frozen=True)
 class LearningSet:
-    """Frozen training rows, weighted so that both labels count equally, and rows held out to stop boosting."""
+    """Frozen training rows, and rows held out to stop boosting. In each, both labels have the same total weight."""
 
     rows: DataFrame
     features: Sequence[str]
@@ -62,13 +65,15 @@ class LearningSet:
         rows = tagged(train, False)
         if validation is not None:
             rows = rows.unionByName(tagged(validation, True))
-        negatives, positives, n_held_out = rows.selectExpr(
-            "count_if(NOT _held_out AND label = 0)", "count_if(NOT _held_out AND label = 1)", "count_if(_held_out)"
-        ).first()
+        counted = rows.groupBy("_held_out", "label").count().collect()
+        sizes = Counter({(held_out, label): size for held_out, label, size in counted})
+        negatives, positives = sizes[False, 0], sizes[False, 1]
         if not (negatives and positives):
             raise ValueError(f"Training needs both labels, but has {positives} positive and {negatives} negative rows")
-        n = negatives + positives
-        weight = F.when(F.col("label") == 1, n / (2 * positives)).otherwise(n / (2 * negatives))
+        n, weight = negatives + positives, F.lit(None)
+        for (held_out, label), size in sizes.items():
+            in_class = (F.col("_held_out") == held_out) & (F.col("label") == label)
+            weight = F.when(in_class, (sizes[held_out, 0] + sizes[held_out, 1]) / (2 * size)).otherwise(weight)
         laid_out = (
             rows.repartition(math.ceil(n / ROWS_PER_TASK), "_order")
             .sortWithinPartitions("_order")
@@ -77,12 +82,16 @@ class LearningSet:
         # With this metadata Spark ML need not scan the rows to count classes and features before every fit.
         described = freeze(laid_out).withMetadata("_vector", {"ml_attr": {"num_attrs": len(features)}})
         described = described.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return cls(described, list(features), n, n_held_out)
+        return cls(described, list(features), n, sizes.total() - n)
 
     @property
     def train(self) -> DataFrame:
         return self.rows.where(~F.col("_held_out"))
 
+    @property
+    def held_out(self) -> DataFrame:
+        return self.rows.where("_held_out")
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -100,10 +109,6 @@ class LinearModel:
         """Add ``score``, the probability of label 1."""
         return df.withColumn("score", sigmoid(self.bias + dot_product("features", self.weights)))
 
-    def contributions(self) -> Column:
-        """Each feature's part in the margin of the vector ``features``."""
-        return F.zip_with("features", constant(self.weights), lambda value, weight: weight * value)
-
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -131,11 +136,6 @@ class TreeModel:
         gains = sum(part.getNumTrees * part.featureImportances.toArray() for part in self.parts)
         return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
-    def contributions(self) -> Column:
-        """A rough account of the vector ``features``: each feature's importance times its distance from the centre."""
-        importances = constant(list(self.importances().values()))
-        return F.zip_with("features", importances, lambda value, importance: importance * F.abs(value))
-
 
 TrainedModel = LinearModel | TreeModel
 
@@ -191,42 +191,68 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees with log loss.
 
-    Growth stops at the first tree that fails to lower the loss on the held-out rows, by the fraction ``min_gain``.
-    A leaf needs ``min_leaf_weight`` rows and ``min_leaf_share`` of all weight. Spark gives the first tree full weight
-    whatever the learning rate, and the share keeps that tree from memorising the few positive stays.
+    Growth stops after ``patience`` trees that bring no new lowest loss on the held-out rows, and the trees up to the
+    lowest loss are kept. A leaf needs ``min_leaf_weight`` rows, and as much weight, where the average row weighs 1.
     """
 
     kind: ClassVar[str] = "boosted"
     max_trees: int = 500
     learning_rate: float = 0.05
     max_depth: int = 6
-    min_leaf_weight: int = 1
-    min_leaf_share: float = 0.03
-    row_share: float = 1.0
+    min_leaf_weight: int = 50
+    row_share: float = 0.8
     feature_share: float = 0.5
-    min_gain: float = 0.0
+    patience: int = 50
     seed: int = DEFAULT_SEED
 
     def fit(self, data: LearningSet) -> TreeModel:
+        # Spark ML knows neither patience nor resuming. Under one seed, though, a longer run repeats a shorter one.
+        trees = min(2 * self.patience, self.max_trees) if data.n_held_out else self.max_trees
+        while True:
+            model = self._grow(data, trees)
+            kept = trees
+            if data.n_held_out:
+                kept = trees_to_keep(model.evaluateEachIteration(data.held_out), self.patience)
+            if trees == self.max_trees or trees - kept >= self.patience:
+                return TreeModel(self.kind, asdict(self), data.features, [_first_trees(model, kept)])
+            still_gaining = trees - kept < self.patience / 4
+            trees = min(3 * trees if still_gaining else kept + 2 * self.patience, self.max_trees)
+
+    def _grow(self, data: LearningSet, trees: int) -> GBTClassificationModel:
         estimator = GBTClassifier(
-            maxIter=self.max_trees,
+            maxIter=trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_weight,
-            minWeightFractionPerNode=self.min_leaf_share,
+            minWeightFractionPerNode=min(self.min_leaf_weight / data.n_train, _LARGEST_LEAF_SHARE),
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            validationTol=self.min_gain,
             seed=self.seed,
         )
-        if data.n_held_out:
-            estimator.setValidationIndicatorCol("_held_out")
-        return TreeModel(self.kind, asdict(self), data.features, [_fit(estimator, data.rows)])
+        return _fit(estimator, data.train)
 
 
 Learner = Logistic | Forest | Boosting
 
 
+def trees_to_keep(losses: Sequence[float], patience: int) -> int:
+    """How many trees give the lowest loss that is seen before ``patience`` trees in a row fail to lower it."""
+    kept, lowest = 0, math.inf
+    for trees, loss in enumerate(losses, 1):
+        if loss < lowest:
+            kept, lowest = trees, loss
+        elif trees - kept >= patience:
+            break
+    return kept
+
+
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """Python has no way to shorten an ensemble, so the shorter one is made by its JVM constructor."""
+    constructor = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
+    return model._copyValues(GBTClassificationModel(constructor(model.uid, trees, weights, model.numFeatures, 2)))
+
+
 def _fit(estimator: Estimator, rows: DataFrame) -> Model:
     for name, column in _COLUMNS.items():
         estimator.set(estimator.getParam(name), column)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators import curves, evaluation
+from wardlight.operators import calibration, curves, evaluation
 from wardlight.operators.evaluation import LEADERBOARD_MEASURES, RECALL_TARGET
 from wardlight.operators.splits import in_split
-from wardlight.sources.outputs import write_csv_report, write_table
-from wardlight.sources.storage import freeze, job_folder
+from wardlight.sources.outputs import read_output, write_csv_report, write_table
+from wardlight.sources.storage import Location, freeze, job_folder
 from wardlight.sources.tables import read_table
 
 _GROUP = ("model", "split")
+_MAPPINGS_TABLE = "calibration.parquet"
 _DOCUMENT_FIELDS = (
     "threshold",
     "auroc",
@@ -104,6 +105,26 @@ def model_leaderboard(
     return board
 
 
+def calibrate_model_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, calibration_dir: str | None = None
+) -> DataFrame:
+    """Turn each model's test scores into calibrated risks, by isotonic and sigmoid mappings from its validation scores.
+
+    The mappings are saved; name an earlier run's folder as ``calibration_dir`` to apply them to later scores. Models
+    without both labels among their validation rows have none, and are listed in ``uncalibrated.csv``.
+    """
+    folder = job_folder(spark, "calibrate_model_scores", output_dir)
+    scores = read_table(spark, data_dir, "model_scores").withColumnRenamed("risk_score", "score")
+    if calibration_dir:
+        mappings = read_output(Location(spark, str(calibration_dir)) / _MAPPINGS_TABLE)
+    else:
+        mappings = write_table(calibration.fit_calibration(in_split(scores, "validation")), folder / _MAPPINGS_TABLE)
+    uncalibrated = scores.select("model").distinct().join(mappings, "model", "left_anti")
+    write_csv_report(uncalibrated, folder / "uncalibrated.csv", "model")
+    test = in_split(scores, "test").drop("split")
+    return calibration.calibrate(test, mappings).withColumnRenamed("score", "risk_score")
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "model_scores").select(*_GROUP, "label", F.col("risk_score").alias("score"))
     return evaluation.labelled(scores)

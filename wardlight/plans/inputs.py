@@ -3,20 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.bundles import Bundle
-from wardlight.operators.registry import load_champion
-from wardlight.operators.splits import split_by_time
-from wardlight.sources.tables import read_table
+from wardlight.operators.splits import TimeSplit
+from wardlight.sources.models import load_champion
+from wardlight.sources.outputs import VersionedTable
+from wardlight.sources.storage import Location
+from wardlight.sources.tables import SCHEMAS, read_table
 
 # The registered names that jobs use unless told otherwise.
 LINEAR_MODEL = "risk_linear"
 TREE_MODEL = "risk_trees"
+REBUILT_MODEL = "risk_rebuilt"
 
 
-def stays_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature extract with its chronological ``split``."""
-    return split_by_time(read_table(spark, data_dir, "stay_features"))
+def stays_by_time(spark: SparkSession, data_dir: str) -> TimeSplit:
+    """The feature extract, split chronologically."""
+    return TimeSplit.of(read_table(spark, data_dir, "stay_features"))
 
 
-def champion(spark: SparkSession, data_dir: str, model_name: str) -> Bundle:
-    """Load the bundle that serves a name from the folder's registry."""
-    return load_champion(read_table(spark, data_dir, "model_versions"), model_name)
+def registry_copy(folder: Location) -> VersionedTable:
+    """The copy of the registry that a job keeps in its folder. The input registry is never changed."""
+    return VersionedTable(folder / "registry", SCHEMAS["model_versions"])
+
+
+def read_registry(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """The input registry, or the one in ``registry_dir``: the output folder of a job that promotes."""
+    if not registry_dir:
+        return read_table(spark, data_dir, "model_versions")
+    versions = registry_copy(Location(spark, str(registry_dir))).read()
+    if versions is None:
+        raise FileNotFoundError(f"No job has written a registry into {registry_dir}")
+    return versions
+
+
+def champion(spark: SparkSession, data_dir: str, model_name: str, registry_dir: str | None = None) -> Bundle:
+    """Load the model that serves a name, whether the registry stores it or names where it was saved."""
+    return load_champion(read_registry(spark, data_dir, registry_dir), model_name)

@@ -1,4 +1,4 @@
-"""Restartable chains that retrain, register, promote and export a model."""
+"""Restartable chains that retrain, register, promote, export and serve a model."""
 
 import logging
 import uuid
@@ -11,18 +11,20 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators import registry, scoring
-from wardlight.operators.bundles import Bundle
+from wardlight.operators import registry
 from wardlight.operators.drift import needs_retraining
+from wardlight.operators.reshape import union_all
 from wardlight.operators.splits import in_split
+from wardlight.plans.inputs import LINEAR_MODEL, REBUILT_MODEL, TREE_MODEL, champion, registry_copy
 from wardlight.plans.monitoring import drift_report
 from wardlight.plans.preparation import PreparedStays, prepare_at_random, preprocess_features
-from wardlight.plans.registry import PREDICTIONS_TABLE, registry_copy, write_predictions
+from wardlight.plans.registry import ORIGIN_FILE, PREDICTIONS_TABLE, export_scores
+from wardlight.plans.scoring import answer_and_log
 from wardlight.plans.training import COMPARISON_FILE, Comparison, compare_models
-from wardlight.sources.models import MODEL_CARD, load_predictor, save_predictor
+from wardlight.session import run_together
 from wardlight.sources.outputs import read_output, write_table
 from wardlight.sources.stages import run_stage
-from wardlight.sources.storage import Location, job_folder, shared_folder
+from wardlight.sources.storage import Location, freeze, job_folder, shared_folder
 from wardlight.sources.tables import SCHEMAS, find_extract, read_extract, read_table, record_table, table_location
 
 log = logging.getLogger(__name__)
@@ -31,7 +33,6 @@ T = TypeVar("T")
 
 STAGES = ("preprocess", "train", "promote", "export")
 _DECISION_FILE = "decision.json"
-_ORIGIN_FILE = "origin.json"
 _REGISTRY_SNAPSHOT = "model_versions.parquet"
 _NO_REPORT = {"drift_status": "unknown", "max_psi": 0.0, "drifted_features": []}
 _SUMMARY_SCHEMA = (
@@ -46,18 +47,18 @@ def rebuild_model_stages(
     *,
     output_dir: str | None = None,
     stages: Sequence[str] = STAGES,
-    model_name: str = "risk_rebuilt",
+    model_name: str = REBUILT_MODEL,
     comparison: Comparison = Comparison(),
 ) -> DataFrame:
     """Run preprocessing, training, promotion and export as one chain, and list every stay with its exported score.
 
     The named stages run together with those before them. A stage whose inputs and settings are unchanged is skipped,
-    so a rerun resumes at the first unfinished one. Without ``output_dir`` that memory lasts for this application only.
+    so a rerun resumes at the first unfinished one. Without ``output_dir``, each input has one in the shared folder.
     """
     if not stages or not set(stages) <= set(STAGES):
         raise ValueError(f"Name at least one of the stages {', '.join(STAGES)}, and no others")
     wanted = STAGES[: max(map(STAGES.index, stages)) + 1]
-    folder = Location(spark, str(output_dir)) if output_dir else _application_folder(spark, data_dir)
+    folder = _rebuild_folder(spark, data_dir, output_dir)
     stage = partial(run_stage, folder)
 
     split = {"test_share": comparison.test_share, "seed": comparison.seed}
@@ -71,7 +72,8 @@ def rebuild_model_stages(
     if "train" in wanted:
         trained = stage("train", [prepared], asdict(comparison), partial(compare_models, stays, comparison=comparison))
     if "promote" in wanted:
-        promote = partial(_register_and_promote, data_dir, folder, model_name, trained.name, trained)
+        candidate = (_working_registry(data_dir, folder, model_name), folder, model_name, trained.name)
+        promote = partial(_register_and_promote, *candidate, prepared, trained, every_name=True)
         sources = [trained, table_location(spark, data_dir, "model_versions")]
         promoted = stage("promote", sources, {"model_name": model_name}, promote)
 
@@ -81,11 +83,40 @@ def rebuild_model_stages(
         exported = stage("export", [prepared, promoted], {}, partial(_export, data_dir, model_name, stays, promoted))
         scored = read_output(exported / PREDICTIONS_TABLE).drop("model_version").withColumn("split", F.lit("test"))
         listed = in_split(unscored, "train").unionByName(scored)
-        version = (exported / _ORIGIN_FILE).read_json()["version"]
+        version = (exported / ORIGIN_FILE).read_json()["version"]
     model_version = F.lit(version).cast("string").alias("model_version")
     return listed.select("stay_id", "label", "split", model_version, "pred_proba")
 
 
+def serve_promoted_champion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    model_names: Sequence[str] = (REBUILT_MODEL, LINEAR_MODEL, TREE_MODEL),
+    comparison: Comparison = Comparison(),
+) -> DataFrame:
+    """Rebuild and promote, then answer every request with each name's champion, freshly trained or stored.
+
+    Given the ``registry_dir`` of an earlier run, nothing is rebuilt. Each champion's answers and prediction log lie in
+    ``served/<name>/<version>``, since only one version's vectors can be compared with each other.
+    """
+    if not registry_dir:
+        registry_dir = _rebuild_folder(spark, data_dir, output_dir).path
+        rebuild_model_stages(spark, data_dir, output_dir=registry_dir, comparison=comparison)
+    champions = {name: champion(spark, data_dir, name, registry_dir) for name in model_names}
+    served = job_folder(spark, "serve_promoted_champion", output_dir) / "served"
+
+    def serve(name: str) -> DataFrame:
+        version = champions[name].version
+        answers = answer_and_log(data_dir, champions[name], served / name / version)
+        model = F.lit(name).alias("model_name"), F.lit(version).alias("model_version")
+        return answers.select("call_id", *model, *answers.drop("call_id", "model_version").columns)
+
+    return union_all(run_together(spark, (partial(serve, name) for name in champions)))
+
+
 def retrain_on_drift(
     spark: SparkSession,
     data_dir: str,
@@ -142,8 +173,12 @@ def _retrain(data_dir: str, folder: Location, day: str, model_name: str, compari
         lambda output: prepare_at_random(spark, data_dir, comparison.test_share, comparison.seed).save(output),
     )
     trained = step("train", prepared, lambda output: compare_models(PreparedStays.load(prepared), output, comparison))
-    promoted = step("promote", trained, partial(_register_and_promote, data_dir, folder, model_name, day, trained))
-    decision = (promoted / _DECISION_FILE).read_json()
+
+    def promote(output: Location) -> None:
+        versions = _working_registry(data_dir, folder, model_name)
+        _register_and_promote(versions, folder, model_name, day, prepared, trained, output)
+
+    decision = (step("promote", trained, promote) / _DECISION_FILE).read_json()
     return {
         "candidate_version": decision["candidate"],
         "candidate_metric": decision["candidate_metric"],
@@ -153,39 +188,37 @@ def _retrain(data_dir: str, folder: Location, day: str, model_name: str, compari
 
 
 def _register_and_promote(
-    data_dir: str, folder: Location, model_name: str, run: str, trained: Location, output: Location
+    versions: DataFrame,
+    folder: Location,
+    model_name: str,
+    run: str,
+    prepared: Location,
+    trained: Location,
+    output: Location,
+    every_name: bool = False,
 ) -> None:
-    """Add the best trained model to the folder's registry and decide on it, in one atomic write."""
+    """Add the best trained model to the folder's registry and decide on it, or on every name, in one atomic write."""
     best = next(measures for measures in (trained / COMPARISON_FILE).read_json().values() if measures["is_best"])
-    artifact = {"predictor": (trained / "models" / best["model"]).path}
-    versions = _working_registry(data_dir, folder, model_name)
-    versions = registry.with_new_version(versions, model_name, run, best["pr_auc"], artifact)
+    artifact = {
+        "predictor": (trained / "models" / best["model"]).path,
+        "training_stays": (prepared / "train.parquet").path,
+    }
+    versions = freeze(registry.with_new_version(versions, model_name, run, best["pr_auc"], artifact))
     decision = _decision(versions, model_name)
     # A retry finds its candidate already promoted, so the decision is put on record before it takes effect.
     record, outcome = folder / "decisions" / model_name / f"{run}.json", decision.first()
     if outcome.decision != "already_champion" or not record.exists():
         record.write_json(outcome.asDict())
     (output / _DECISION_FILE).write_json(record.read_json())
-    updated = registry_copy(folder).write(registry.apply_decisions(versions, decision))
-    write_table(updated, output / _REGISTRY_SNAPSHOT)
+    decisions = registry.promotion_decisions(versions) if every_name else decision
+    write_table(registry_copy(folder).write(registry.apply_decisions(versions, decisions)), output / _REGISTRY_SNAPSHOT)
 
 
 def _export(data_dir: str, model_name: str, stays: PreparedStays, promoted: Location, output: Location) -> None:
     """The champion may date from an earlier run, so it scores the raw test stays through its own preprocessing."""
-    spark, keep = output.spark, ["stay_id", "label"]
     entry = registry.champion_entry(read_output(promoted / _REGISTRY_SNAPSHOT, SCHEMAS["model_versions"]), model_name)
-    test = read_extract(spark, data_dir).join(in_split(stays.rows, "test"), "stay_id", "left_semi")
-    if entry.predictor:
-        saved = Location(spark, entry.predictor)
-        predictor = load_predictor(saved)
-        save_predictor(predictor, output / "model", measures=(saved / MODEL_CARD).read_json().get("measures"))
-        scored = predictor.score_stays(test, keep)
-    else:
-        bundle = Bundle.from_entry(entry)
-        (output / "model_bundle.json").write_json(bundle.to_artifact())
-        scored = scoring.score_stays(test, bundle, keep)
-    write_predictions(scored, entry.version, output)
-    (output / _ORIGIN_FILE).write_json({"model_name": model_name, "version": entry.version})
+    test = read_extract(output.spark, data_dir).join(in_split(stays.rows, "test"), "stay_id", "left_semi")
+    export_scores(entry, test, output)
 
 
 def _working_registry(data_dir: str, folder: Location, model_name: str) -> DataFrame:
@@ -202,8 +235,10 @@ def _decision(versions: DataFrame, model_name: str) -> DataFrame:
     return registry.promotion_decisions(versions.where(F.col("model_name") == model_name))
 
 
-def _application_folder(spark: SparkSession, data_dir: str) -> Location:
-    name = f"{spark.sparkContext.applicationId}-{uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex}"
+def _rebuild_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> Location:
+    if output_dir:
+        return Location(spark, str(output_dir))
+    name = uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex
     return shared_folder(spark) / "wardlight" / "rebuild_model_stages" / name
 
 

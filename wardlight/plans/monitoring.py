@@ -9,22 +9,34 @@ from wardlight.operators import monitoring
 from wardlight.operators.bundles import Bundle
 from wardlight.operators.drift import LIVE_ROWS, Baseline, usable_entries
 from wardlight.operators.scoring import standardise
-from wardlight.operators.splits import in_split
 from wardlight.plans.inputs import LINEAR_MODEL, champion, stays_by_time
+from wardlight.plans.scoring import answer_and_log
 from wardlight.session import run_together
-from wardlight.sources.prediction_log import parse_latest, parse_log
-from wardlight.sources.storage import job_folder
+from wardlight.sources.outputs import read_output
+from wardlight.sources.prediction_log import PREDICTION_LOG, latest_entries, parse_latest, parse_log, read_log_files
+from wardlight.sources.storage import Location, freeze, job_folder
 from wardlight.sources.tables import read_table, record_table
 
 _REPORT_SCHEMA = (
     "status string, live_rows bigint, reference_rows bigint, max_psi double, drifted_features array<string>, "
     "warning_features array<string>"
 )
+_LOGGED_DRIFT_SCHEMA = (
+    "feature string, psi double, status string, place int, logged_rows bigint, logged_alerts bigint, "
+    "live_rows bigint, reference_rows bigint, report_status string"
+)
 
 
 def training_baseline(spark: SparkSession, data_dir: str, bundle: Bundle) -> Baseline:
-    """The training stays as a model sees them, binned for comparison with logged vectors."""
-    return Baseline.fit(standardise(in_split(stays_by_time(spark, data_dir), "train"), bundle, []), bundle.features)
+    """The training stays as a model sees them, binned for comparison with logged vectors.
+
+    A trained champion knows its own. For a stored one they are the earliest stays of the extract.
+    """
+    if bundle.training_stays:
+        train = read_output(Location(spark, bundle.training_stays)).withColumnRenamed("features", "standardised")
+    else:
+        train = standardise(stays_by_time(spark, data_dir).only("train"), bundle, [])
+    return Baseline.fit(train, bundle.features)
 
 
 def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +45,23 @@ def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(
-    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, live_rows: int = LIVE_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
+    live_rows: int = LIVE_ROWS,
 ) -> DataFrame:
     """Each feature's population stability index between the training rows and the latest logged traffic."""
-    baseline, live = _both_sides(spark, data_dir, model_name, live_rows)
+    baseline, live = _both_sides(spark, data_dir, champion(spark, data_dir, model_name, registry_dir), live_rows)
     return baseline.stability(live).where(F.col("psi").isNotNull()).select("feature", "psi", "status")
 
 
-def daily_feature_drift(spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL) -> DataFrame:
+def daily_feature_drift(
+    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, registry_dir: str | None = None
+) -> DataFrame:
     """Go through the whole log day by day, to see when each feature began to drift and which were worst."""
-    baseline = training_baseline(spark, data_dir, champion(spark, data_dir, model_name))
+    baseline = training_baseline(spark, data_dir, champion(spark, data_dir, model_name, registry_dir))
     return baseline.daily_stability(read_prediction_log(spark, data_dir))
 
 
@@ -52,15 +71,49 @@ def drift_report(
     *,
     output_dir: str | None = None,
     model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
     live_rows: int = LIVE_ROWS,
 ) -> DataFrame:
     """Write one JSON report on whether recent traffic has drifted from the training data, and return its summary."""
-    baseline, live = _both_sides(spark, data_dir, model_name, live_rows)
+    baseline, live = _both_sides(spark, data_dir, champion(spark, data_dir, model_name, registry_dir), live_rows)
     report = baseline.report(live)
     (job_folder(spark, "drift_report", output_dir) / "drift_report.json").write_json(report)
     return record_table(spark, [report], _REPORT_SCHEMA)
 
 
+def score_and_report_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
+    live_rows: int = LIVE_ROWS,
+) -> DataFrame:
+    """Score all requests into a log of JSON-lines files, and report each feature's drift from those same files.
+
+    Given a ``log_dir``, nothing is scored and the report covers the log in that folder. An absent or short log gives
+    no rows and a written report that says so.
+    """
+    folder = job_folder(spark, "score_and_report_drift", output_dir)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
+
+    def read_entries() -> DataFrame:
+        if not log_dir:
+            answer_and_log(data_dir, bundle, folder)
+        files = Location(spark, str(log_dir)) if log_dir else folder / PREDICTION_LOG
+        return freeze(usable_entries(read_log_files(files), len(bundle.features)))
+
+    baseline, entries = run_together(spark, [partial(training_baseline, spark, data_dir, bundle), read_entries])
+    logged = entries.selectExpr("count(*) AS logged_rows", "count_if(risk_level = 'HIGH') AS logged_alerts").first()
+    report = logged.asDict() | baseline.report(latest_entries(entries, live_rows))
+    (folder / "drift_report.json").write_json(report)
+    shared = {**report, "report_status": report["status"]}
+    rows = ({**shared, **feature, "place": place} for place, feature in enumerate(report["features"], 1))
+    return record_table(spark, rows, _LOGGED_DRIFT_SCHEMA)
+
+
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the served predictions by model version and risk level, with shares and mean scores."""
     return monitoring.risk_distribution(read_table(spark, data_dir, "service_calls"))
@@ -81,9 +134,10 @@ def search_predictions(spark: SparkSession, data_dir: str, *, text: str = "sim",
     return monitoring.search_predictions(read_table(spark, data_dir, "service_calls"), text, level)
 
 
-def _both_sides(spark: SparkSession, data_dir: str, model_name: str, live_rows: int) -> tuple[Baseline, DataFrame]:
-    bundle = champion(spark, data_dir, model_name)
-    usable = partial(usable_entries, width=len(bundle.features))
-    read_live = partial(parse_latest, read_table(spark, data_dir, "service_calls"), live_rows, usable)
+def _both_sides(spark: SparkSession, data_dir: str, bundle: Bundle, live_rows: int) -> tuple[Baseline, DataFrame]:
+    def read_live() -> DataFrame:
+        usable = partial(usable_entries, width=len(bundle.features))
+        return latest_entries(parse_latest(read_table(spark, data_dir, "service_calls"), live_rows, usable), live_rows)
+
     baseline, live = run_together(spark, [partial(training_baseline, spark, data_dir, bundle), read_live])
     return baseline, live

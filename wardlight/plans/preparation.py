@@ -40,9 +40,8 @@ class PreparedStays:
     preprocessor: Preprocessor
 
     @classmethod
-    def fit(cls, stays: DataFrame) -> "PreparedStays":
-        """Prepare raw stays that carry a ``split``, learning from the training rows alone."""
-        preprocessor = preprocessing.fit_preprocessor(in_split(stays, "train"))
+    def of(cls, stays: DataFrame, preprocessor: Preprocessor) -> "PreparedStays":
+        """Prepare raw stays that carry a ``split``."""
         return cls(preprocessor.transform(stays, _IDENTITY), preprocessor)
 
     def frozen(self) -> "PreparedStays":
@@ -67,12 +66,25 @@ class PreparedStays:
 
 def prepare_at_random(spark: SparkSession, data_dir: str, test_share: float, seed: int) -> PreparedStays:
     """Find the extract, hold out a share of each label for testing and prepare all stays."""
-    return PreparedStays.fit(splits.split_by_label(read_extract(spark, data_dir), test_share, 0.0, seed))
+    stays = splits.split_by_label(read_extract(spark, data_dir), test_share, 0.0, seed)
+    return PreparedStays.of(stays, preprocessing.fit_preprocessor(in_split(stays, "train")))
+
+
+def prepare_by_time(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, split: str | None = None
+) -> PreparedStays:
+    """Prepare all stays, or those of one split, with the state saved in ``state_dir`` or else a freshly fitted one."""
+    stays = stays_by_time(spark, data_dir)
+    if state_dir:
+        preprocessor = load_preprocessor(Location(spark, str(state_dir)))
+    else:
+        preprocessor = preprocessing.fit_preprocessor(stays.only("train"))
+    return PreparedStays.of(stays.only(split) if split else stays.rows, preprocessor)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stays 70/15/15 by time, so that models are tested on later stays than they learn from."""
-    return stays_by_time(spark, data_dir).select(*STAY_COLUMNS, "split")
+    return stays_by_time(spark, data_dir).rows.select(*STAY_COLUMNS, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -88,24 +100,24 @@ def stratified_folds(spark: SparkSession, data_dir: str, *, folds: int = 5, seed
 def impute_train_medians(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fill every missing feature value with the median of the training rows, and report the nulls that remain."""
     stays = stays_by_time(spark, data_dir)
-    medians = exact_medians(in_split(stays, "train"), FEATURES)
+    medians = exact_medians(stays.only("train"), FEATURES)
     unfilled = [feature for feature, median in medians.items() if median is None]
-    report = {"features_without_median": unfilled, "splits": splits.split_report(stays, unfilled)}
+    report = {"features_without_median": unfilled, "splits": splits.split_report(stays.rows, unfilled)}
     log.info("After filling: %s", report)
     (job_folder(spark, "impute_train_medians", output_dir) / "report.json").write_json(report)
-    return pack_features(engineering.fill_nulls(stays, medians), _IDENTITY, FEATURES)
+    return pack_features(engineering.fill_nulls(stays.rows, medians), _IDENTITY, FEATURES)
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add calendar features and the coma-scale total, drop temperatures, and cap and log-transform skewed features."""
     stays = stays_by_time(spark, data_dir)
-    engineered = engineering.engineer(stays, engineering.fit_rate_cap(in_split(stays, "train")))
+    engineered = engineering.engineer(stays.rows, engineering.fit_rate_cap(stays.only("train")))
     return pack_features(engineered, _IDENTITY, feature_columns(engineered))
 
 
 def column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the engineered features into continuous, skewed, binary and indicator groups."""
-    train = in_split(stays_by_time(spark, data_dir), "train")
+    train = stays_by_time(spark, data_dir).only("train")
     # The rate is skewed by name, so its cap would change no group.
     groups = preprocessing.group_features(engineering.engineer(train, rate_cap=None))
     rows = [(group.feature, group.kind, group.position, group.sketch.n if group.sketch else 0) for group in groups]
@@ -114,7 +126,7 @@ def column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Learn each feature's fill value, centre and scale from the training rows, and save them for scoring."""
-    fitted = preprocessing.fit_scaling(in_split(stays_by_time(spark, data_dir), "train"))
+    fitted = preprocessing.fit_scaling(stays_by_time(spark, data_dir).only("train"))
     save_preprocessor(fitted, job_folder(spark, "fit_preprocessor", output_dir))
     rows = [(s.feature, s.kind, s.position, s.fill, s.mean, s.scale) for s in fitted.scalings]
     return small_table(spark, rows, "feature string, kind string, position int, fill double, mean double, scale double")
@@ -124,7 +136,7 @@ def select_features(
     spark: SparkSession, data_dir: str, *, min_variance: float = MIN_VARIANCE, max_correlation: float = MAX_CORRELATION
 ) -> DataFrame:
     """Say for each feature whether it is kept, barely varies, or nearly repeats an earlier feature."""
-    train = in_split(stays_by_time(spark, data_dir), "train")
+    train = stays_by_time(spark, data_dir).only("train")
     verdicts = preprocessing.judge_features(train, preprocessing.fit_scaling(train), min_variance, max_correlation)
     schema = "feature string, position int, variance double, status string, partner string, r double"
     return small_table(spark, map(astuple, verdicts), schema)
@@ -134,10 +146,10 @@ def apply_preprocessor(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Save the fitted state, load it back as a scoring job would, and list every stay's prepared values."""
     stays = stays_by_time(spark, data_dir)
     folder = job_folder(spark, "apply_preprocessor", output_dir)
-    save_preprocessor(preprocessing.fit_preprocessor(in_split(stays, "train")), folder)
+    save_preprocessor(preprocessing.fit_preprocessor(stays.only("train")), folder)
     loaded = load_preprocessor(folder)
     return (
-        loaded.transform(stays, _IDENTITY)
+        loaded.transform(stays.rows, _IDENTITY)
         .select(*_IDENTITY, F.posexplode("features").alias("position", "value"))
         .select("stay_id", at_position(loaded.kept).cast("string").alias("feature"), "split", "label", "value")
     )
@@ -145,7 +157,7 @@ def apply_preprocessor(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def preprocessing_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the prepared splits before training: no missing values, a sensible centre and spread, and class counts."""
-    return preprocessing.sanity_report(PreparedStays.fit(stays_by_time(spark, data_dir)).rows)
+    return preprocessing.sanity_report(prepare_by_time(spark, data_dir).rows)
 
 
 def minority_neighbours(
@@ -206,4 +218,4 @@ def preprocess_features(
 
 
 def _prepared_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_split(PreparedStays.fit(stays_by_time(spark, data_dir)).rows, "train")
+    return prepare_by_time(spark, data_dir, split="train").rows

@@ -3,22 +3,23 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.risk import is_alert
 from wardlight.operators import bundles, evaluation, registry, scoring
-from wardlight.operators.bundles import Bundle
 from wardlight.operators.evaluation import RECALL_TARGET
 from wardlight.operators.reshape import with_canonical_name
 from wardlight.operators.splits import in_split
-from wardlight.plans.inputs import LINEAR_MODEL, champion, stays_by_time
-from wardlight.sources.outputs import VersionedTable, write_table
+from wardlight.plans.inputs import LINEAR_MODEL, read_registry, registry_copy, stays_by_time
+from wardlight.sources.models import MODEL_CARD, load_predictor, load_version, save_predictor
+from wardlight.sources.outputs import write_table
 from wardlight.sources.storage import Location, job_folder
-from wardlight.sources.tables import SCHEMAS, read_table, record_table, table_location
+from wardlight.sources.tables import read_table, record_table, table_location
 
 log = logging.getLogger(__name__)
 
+ORIGIN_FILE = "origin.json"
 PREDICTIONS_TABLE = "test_predictions.parquet"
 # Names under which other tools deliver a score, in order of preference.
 SCORE_NAMES = ("test_risk_score", "score", "risk_score", "y_pred_proba")
@@ -28,11 +29,6 @@ _BACKTEST_SCHEMA = (
 )
 
 
-def registry_copy(folder: Location) -> VersionedTable:
-    """The copy of the registry that a job keeps in its folder. The input registry is never changed."""
-    return VersionedTable(folder / "registry", SCHEMAS["model_versions"])
-
-
 def promote_champion(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, margin: float = 0.0
 ) -> DataFrame:
@@ -47,11 +43,13 @@ def promote_champion(
     return decisions
 
 
-def backtest_model_versions(spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL) -> DataFrame:
-    """Score all stays with every version of a model in one scan, and compare each version with the champion."""
-    versions = read_table(spark, data_dir, "model_versions").where(F.col("model_name") == model_name)
+def backtest_model_versions(
+    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, registry_dir: str | None = None
+) -> DataFrame:
+    """Score all stays with every version of a model, and compare each version with the champion."""
+    versions = read_registry(spark, data_dir, registry_dir).where(F.col("model_name") == model_name)
     serving = registry.champion_entry(versions, model_name).version
-    candidates = [Bundle.from_entry(entry) for entry in bundles.unpack_artifacts(versions).collect()]
+    candidates = [load_version(spark, entry) for entry in bundles.unpack_artifacts(versions).collect()]
     scores = scoring.score_with_each(read_table(spark, data_dir, "stay_features"), candidates, ["label"])
     alerts = F.sum(F.when(is_alert(F.col("threshold")), F.col("positives") + F.col("negatives"))).alias("n_alerts")
     curve = evaluation.ranking_curve(scores, ["version"])
@@ -68,20 +66,31 @@ def backtest_model_versions(spark: SparkSession, data_dir: str, *, model_name: s
 
 
 def export_champion_scores(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_name: str = LINEAR_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score the test stays with the champion, and write the predictions next to the model that made them."""
-    folder = job_folder(spark, "export_champion_scores", output_dir)
-    bundle = champion(spark, data_dir, model_name)
-    scored = scoring.score_stays(in_split(stays_by_time(spark, data_dir), "test"), bundle, ["stay_id", "label"])
-    origin = {"model_name": model_name, "version": bundle.version}
-    (folder / "model_bundle.json").write_json({**origin, **bundle.to_artifact()})
-    return write_predictions(scored, bundle.version, folder)
-
-
-def write_predictions(scored: DataFrame, version: str, folder: Location) -> DataFrame:
-    """Write scored test stays under the column names that dashboards expect."""
-    named = (F.lit(version).alias("model_version"), F.col("score").alias("pred_proba"))
+    entry = registry.champion_entry(read_registry(spark, data_dir, registry_dir), model_name)
+    test = stays_by_time(spark, data_dir).only("test")
+    return export_scores(entry, test, job_folder(spark, "export_champion_scores", output_dir))
+
+
+def export_scores(entry: Row, stays: DataFrame, folder: Location) -> DataFrame:
+    """Write a registered model and its scores of raw stays, under the column names that dashboards expect."""
+    bundle, origin = load_version(folder.spark, entry), {"model_name": entry.model_name, "version": entry.version}
+    if entry.predictor:
+        saved = Location(folder.spark, entry.predictor)
+        measures = (saved / MODEL_CARD).read_json().get("measures")
+        save_predictor(load_predictor(saved), folder / "model", measures=measures)
+    else:
+        (folder / "model_bundle.json").write_json({**origin, **bundle.to_artifact()})
+    (folder / ORIGIN_FILE).write_json(origin)
+    named = (F.lit(entry.version).alias("model_version"), F.col("score").alias("pred_proba"))
+    scored = scoring.score_stays(stays, bundle, ["stay_id", "label"])
     return write_table(scored.select("stay_id", "label", *named), folder / PREDICTIONS_TABLE)
 
 

@@ -1,11 +1,14 @@
-"""Jobs that score and explain stays and requests with the registry's champions."""
+"""Jobs that score and explain stays and requests with the registry's champions.
+
+With ``registry_dir``, a job takes its champion from the registry that a promoting job wrote into that folder.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import DEFAULT_SEED, sigmoid
+from wardlight.functions.numbers import DEFAULT_SEED
 from wardlight.functions.risk import SHOWN_DECIMALS, level_and_alert
 from wardlight.functions.sqltext import at_position
 from wardlight.operators import explanation, requests, scoring, shapley
@@ -13,40 +16,51 @@ from wardlight.operators.bundles import Bundle
 from wardlight.operators.cohort import StudyDesign
 from wardlight.operators.explanation import PERMUTATION_REPEATS
 from wardlight.operators.reshape import null_count
-from wardlight.operators.splits import bootstrap, in_split
+from wardlight.operators.splits import bootstrap
 from wardlight.plans.cohort import Hospital
 from wardlight.plans.inputs import LINEAR_MODEL, TREE_MODEL, champion, stays_by_time
 from wardlight.session import spread
 from wardlight.sources.outputs import write_csv_report, write_table
-from wardlight.sources.prediction_log import log_records, parse_log
-from wardlight.sources.storage import job_folder
+from wardlight.sources.prediction_log import PREDICTION_LOG, append_to_log, parse_log
+from wardlight.sources.storage import Location, job_folder
 from wardlight.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_name: str = LINEAR_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score and explain a batch of raw requests. A bad record gets an error row, and the batch goes on.
 
     The scored records are appended to the prediction log, and counted by risk level and model version.
     """
-    folder = job_folder(spark, "score_requests", output_dir)
-    calls = spread(read_table(spark, data_dir, "service_calls"), "call_id")
-    answers = requests.answer_requests(calls, champion(spark, data_dir, model_name))
-    answers = write_table(answers, folder / "answers.parquet")
-    log_records(answers).write.mode("append").json((folder / "prediction_log").path)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
+    return answer_and_log(data_dir, bundle, job_folder(spark, "score_requests", output_dir))
+
+
+def answer_and_log(data_dir: str, bundle: Bundle, folder: Location) -> DataFrame:
+    """Answer all service calls with one model. The answers, the prediction log and its counts go into a folder."""
+    calls = spread(read_table(folder.spark, data_dir, "service_calls"), "call_id")
+    answers = write_table(requests.answer_requests(calls, bundle), folder / "answers.parquet")
+    append_to_log(answers, folder / PREDICTION_LOG)
     counts = answers.where(~F.col("failed")).groupBy("risk_level", "model_version").agg(F.count("*").alias("n"))
     report = [row.asDict() for row in sorted(counts.collect())]
     log.info("Scored records: %s", report)
     (folder / "prediction_counts.json").write_json(report)
-    return answers.drop("ts", "feature_vector")
+    return answers.drop("ts", "score", "feature_vector")
 
 
-def score_prepared_vectors(spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL) -> DataFrame:
+def score_prepared_vectors(
+    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, registry_dir: str | None = None
+) -> DataFrame:
     """Score the standardised vectors of the prediction log again, and show where the risk level would change."""
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     vector = F.col("feature_vector")
     entries = parse_log(read_table(spark, data_dir, "service_calls")).select(
         "call_id",
@@ -55,15 +69,17 @@ def score_prepared_vectors(spark: SparkSession, data_dir: str, *, model_name: st
     )
     failed, shown = F.col("standardised").isNull(), F.round("score", SHOWN_DECIMALS).alias("risk_score")
     return (
-        entries.withColumns({"failed": failed, "score": sigmoid(scoring.margin(bundle))})
+        entries.withColumns({"failed": failed, "score": bundle.probability(scoring.margin(bundle))})
         .select("call_id", "failed", shown, *level_and_alert(F.col("score")), "logged_level")
         .withColumn("level_changed", F.when(~F.col("failed"), ~F.col("risk_level").eqNullSafe(F.col("logged_level"))))
     )
 
 
-def score_tree_ensemble(spark: SparkSession, data_dir: str, *, model_name: str = TREE_MODEL) -> DataFrame:
+def score_tree_ensemble(
+    spark: SparkSession, data_dir: str, *, model_name: str = TREE_MODEL, registry_dir: str | None = None
+) -> DataFrame:
     """Score every stay of the extract with the stored boosted-tree champion."""
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     scored = scoring.score_stays(read_table(spark, data_dir, "stay_features"), bundle, ["stay_id"])
     score = F.col("score")
     version = F.lit(bundle.version).alias("model_version")
@@ -71,11 +87,17 @@ def score_tree_ensemble(spark: SparkSession, data_dir: str, *, model_name: str =
 
 
 def score_cohort_from_events(
-    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, design: StudyDesign = StudyDesign()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
+    design: StudyDesign = StudyDesign(),
 ) -> DataFrame:
     """Go from raw hospital events to a risk score for every cohort stay, counting the features that it lacked."""
-    bundle = champion(spark, data_dir, model_name)
-    matrix = Hospital(spark, data_dir, design).matrix().withColumn("n_defaulted", null_count(bundle.features))
+    bundle = champion(spark, data_dir, model_name, registry_dir)
+    matrix = Hospital(spark, data_dir, design).matrix()
+    matrix = matrix.withColumn("n_defaulted", null_count([name for name in bundle.inputs() if name in matrix.columns]))
     score = F.col("score")
     return scoring.score_stays(matrix, bundle, ["stay_id", "label", "n_defaulted"]).select(
         "stay_id",
@@ -88,16 +110,23 @@ def score_cohort_from_events(
 
 
 def linear_contributions(
-    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
+    count: int = 10,
 ) -> DataFrame:
     """List the features that move each stay's score furthest from that of the average stay."""
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     return explanation.top_contributions(_explained(spark, data_dir, bundle), bundle.features, count)
 
 
-def tree_contributions(spark: SparkSession, data_dir: str, *, model_name: str = TREE_MODEL) -> DataFrame:
+def tree_contributions(
+    spark: SparkSession, data_dir: str, *, model_name: str = TREE_MODEL, registry_dir: str | None = None
+) -> DataFrame:
     """Explain every score of the tree champion by each feature's exact Shapley contribution."""
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     entries = F.posexplode(F.arrays_zip("standardised", "contributions")).alias("position", "entry")
     return (
         _explained(spark, data_dir, bundle)
@@ -112,15 +141,19 @@ def tree_contributions(spark: SparkSession, data_dir: str, *, model_name: str =
     )
 
 
-def global_importance(spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL) -> DataFrame:
+def global_importance(
+    spark: SparkSession, data_dir: str, *, model_name: str = LINEAR_MODEL, registry_dir: str | None = None
+) -> DataFrame:
     """Rank the linear champion's features by coefficient size and by their average contribution over all stays."""
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     return explanation.overall_importance(_explained(spark, data_dir, bundle), bundle)
 
 
-def tree_global_importance(spark: SparkSession, data_dir: str, *, model_name: str = TREE_MODEL) -> DataFrame:
+def tree_global_importance(
+    spark: SparkSession, data_dir: str, *, model_name: str = TREE_MODEL, registry_dir: str | None = None
+) -> DataFrame:
     """Rank the tree champion's features by their mean absolute Shapley contribution over all stays."""
-    return global_importance(spark, data_dir, model_name=model_name)
+    return global_importance(spark, data_dir, model_name=model_name, registry_dir=registry_dir)
 
 
 def contribution_stability(
@@ -128,14 +161,15 @@ def contribution_stability(
     data_dir: str,
     *,
     model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
     replicates: int = 3,
     draws: int = 200,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Show how much each feature's average contribution varies between bootstrap samples of the stays."""
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     stays = read_table(spark, data_dir, "stay_features")
-    contributions = explanation.contributions_against_all(stays, bundle)
+    contributions = explanation.contributions_against_all(scoring.standardise(stays, bundle, []), bundle)
     drawn = scoring.standardise(bootstrap(stays, replicates, draws, seed), bundle, ["replicate", "stay_id"])
     return explanation.contribution_stability(drawn.withColumn("contributions", contributions), bundle.features)
 
@@ -146,6 +180,7 @@ def permutation_importance(
     *,
     output_dir: str | None = None,
     model_name: str = TREE_MODEL,
+    registry_dir: str | None = None,
     repeats: int = PERMUTATION_REPEATS,
     top: int = 20,
     seed: int = DEFAULT_SEED,
@@ -154,8 +189,8 @@ def permutation_importance(
 
     All features are returned, and the ``top`` ones are written as CSV.
     """
-    bundle = champion(spark, data_dir, model_name)
-    validation = in_split(stays_by_time(spark, data_dir), "validation")
+    bundle = champion(spark, data_dir, model_name, registry_dir)
+    validation = stays_by_time(spark, data_dir).only("validation")
     stays = scoring.standardise(validation, bundle, ["stay_id", "label"])
     ranking = explanation.permutation_importance(stays, bundle, repeats, seed)
     target = job_folder(spark, "permutation_importance", output_dir) / "permutation_importance.csv"
@@ -175,5 +210,5 @@ def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _explained(spark: SparkSession, data_dir: str, bundle: Bundle) -> DataFrame:
     stays = read_table(spark, data_dir, "stay_features")
-    contributions = explanation.contributions_against_all(stays, bundle)
+    contributions = explanation.contributions_against_all(scoring.standardise(stays, bundle, []), bundle)
     return scoring.standardise(spread(stays, "stay_id"), bundle, ["stay_id"]).withColumn("contributions", contributions)

@@ -1,4 +1,8 @@
-"""Jobs that fit, cross-validate, tune and compare models."""
+"""Jobs that fit, cross-validate, tune and compare models.
+
+Where a job takes a ``state_dir``, it reuses the preprocessing saved there, by ``apply_preprocessor`` or with any model,
+and so spares the passes that fit it.
+"""
 
 import logging
 from dataclasses import asdict, dataclass, replace
@@ -19,11 +23,12 @@ from wardlight.operators.predictor import Predictor
 from wardlight.operators.reshape import union_all
 from wardlight.operators.splits import in_split, split_by_label
 from wardlight.operators.training import Boosting, Forest, Learner, LearningSet, Logistic, TrainedModel
-from wardlight.operators.tuning import FOLDS, TRIAL_MIN_GAIN, TRIALS
+from wardlight.operators.tuning import FOLDS, TRIAL_PATIENCE, TRIALS
 from wardlight.plans.inputs import stays_by_time
-from wardlight.plans.preparation import PreparedStays, prepare_at_random
+from wardlight.plans.preparation import PreparedStays, prepare_at_random, prepare_by_time
+from wardlight.plans.scoring import answer_and_log
 from wardlight.session import run_together, spread
-from wardlight.sources.models import load_boosted_bundle, load_predictor, save_predictor
+from wardlight.sources.models import load_bundle, save_predictor
 from wardlight.sources.outputs import write_csv_report, write_table
 from wardlight.sources.storage import Location, freeze, job_folder
 from wardlight.sources.tables import read_table, record_table, small_table
@@ -31,6 +36,8 @@ from wardlight.sources.tables import read_table, record_table, small_table
 log = logging.getLogger(__name__)
 
 COMPARISON_FILE = "model_comparison.json"
+HELD_OUT_TABLE = "held_out.parquet"
+SCORES_TABLE = "model_scores.parquet"
 _TRIAL_SCHEMA = (
     "trial int, max_trees int, learning_rate double, max_depth int, min_leaf_weight int, row_share double, "
     "feature_share double, fold_pr_auc array<double>, cv_pr_auc double, is_best boolean"
@@ -50,22 +57,31 @@ class Comparison:
     seed: int = DEFAULT_SEED
     logistic: Logistic = Logistic()
     forest: Forest = Forest()
-    # On a rebalanced set the loss creeps down for hundreds of trees that only learn to recognise synthetic rows.
-    boosted: Boosting = Boosting(min_gain=0.003)
+    boosted: Boosting = Boosting()
 
 
 def train_logistic(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, learner: Logistic = Logistic()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    learner: Logistic = Logistic(),
 ) -> DataFrame:
     """Fit a class-balanced logistic regression on the prepared training rows, save it and score every stay."""
-    return _train_and_score(spark, data_dir, learner, job_folder(spark, "train_logistic", output_dir))[1]
+    return _train_and_score(data_dir, state_dir, learner, job_folder(spark, "train_logistic", output_dir))[1]
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, learner: Forest = Forest()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    learner: Forest = Forest(),
 ) -> DataFrame:
     """Fit a class-balanced random forest on the prepared training rows, save it and score every stay."""
-    return _train_and_score(spark, data_dir, learner, job_folder(spark, "train_random_forest", output_dir))[1]
+    return _train_and_score(data_dir, state_dir, learner, job_folder(spark, "train_random_forest", output_dir))[1]
 
 
 def train_boosted_trees(
@@ -73,6 +89,7 @@ def train_boosted_trees(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    state_dir: str | None = None,
     learner: Boosting = Boosting(),
     settings_file: str | None = None,
 ) -> DataFrame:
@@ -82,7 +99,7 @@ def train_boosted_trees(
     """
     if settings_file:
         learner = replace(learner, **Location(spark, str(settings_file)).read_json()["settings"])
-    model, scores = _train_and_score(spark, data_dir, learner, job_folder(spark, "train_boosted_trees", output_dir))
+    model, scores = _train_and_score(data_dir, state_dir, learner, job_folder(spark, "train_boosted_trees", output_dir))
     return scores.withColumn("n_trees", F.lit(model.n_trees))
 
 
@@ -95,7 +112,7 @@ def fit_linear_bundle(
     max_iterations: int = 500,
 ) -> DataFrame:
     """Fit a portable linear bundle on all raw features, and write it in the form that the registry stores."""
-    bundle, model = fit_bundle(in_split(stays_by_time(spark, data_dir), "train"), FEATURES, penalty, max_iterations)
+    bundle, model = fit_bundle(stays_by_time(spark, data_dir).only("train"), FEATURES, penalty, max_iterations)
     (job_folder(spark, "fit_linear_bundle", output_dir) / "model_bundle.json").write_json(bundle.to_artifact())
     outcome = (model.bias, model.objective, model.iterations)
     terms = zip(FEATURES, range(len(FEATURES)), bundle.mean, bundle.scale, bundle.weights)
@@ -123,15 +140,15 @@ def tune_boosted_trees(
     output_dir: str | None = None,
     trials: int = TRIALS,
     folds: int = FOLDS,
-    min_gain: float = TRIAL_MIN_GAIN,
+    patience: int = TRIAL_PATIENCE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Try random boosting settings on the same oversampled folds, and save those with the best average precision."""
-    candidates = tuning.boosting_trials(trials, seed, min_gain)
+    candidates = tuning.boosting_trials(trials, seed, patience)
     results = tuning.cross_validate(candidates, _training_folds(spark, data_dir, folds, seed))
     best = tuning.best_of(results)
     (job_folder(spark, "tune_boosted_trees", output_dir) / "best_settings.json").write_json(
-        {"settings": _chosen_settings(best.learner), "cv_pr_auc": best.cv_pr_auc}
+        {"settings": asdict(best.learner), "cv_pr_auc": best.cv_pr_auc}
     )
     records = (
         {
@@ -156,7 +173,7 @@ def trained_tree_importance(
 ) -> DataFrame:
     """Rank the features by their share of the impurity gain in a fresh forest and boosted model; write each as CSV."""
     folder = job_folder(spark, "trained_tree_importance", output_dir)
-    data = _learning_set(_prepared_by_time(spark, data_dir))
+    data = _learning_set(prepare_by_time(spark, data_dir).frozen())
 
     def rank(learner: Learner) -> DataFrame:
         importances = learner.fit(data).importances()
@@ -183,9 +200,9 @@ def explain_boosted_trees(
     stays. Unlike impurity gain, neither measure rewards what a tree merely memorised.
     """
     folder = job_folder(spark, "explain_boosted_trees", output_dir)
-    prepared = _prepared_by_time(spark, data_dir)
+    prepared = prepare_by_time(spark, data_dir).frozen()
     _train(prepared, learner, folder)
-    bundle = load_boosted_bundle(folder / "model")
+    bundle = load_bundle(folder / "model")
     stays = prepared.rows.withColumnRenamed("features", "standardised")
     explained = in_split(stays, "test").withColumn("contributions", explanation.contributions(bundle))
     shuffled = explanation.permutation_importance(in_split(stays, "validation"), bundle, repeats, learner.seed)
@@ -199,17 +216,16 @@ def explain_boosted_trees(
 def score_requests_trained(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Answer raw requests with a trained model, through the very preprocessing that it was trained behind.
+    """Answer and log raw requests with a trained model, through the very preprocessing that it was trained behind.
 
-    ``model_dir`` is a model folder that any training job saved. Without one, a logistic model is trained first.
+    ``model_dir`` is a model folder that any training job saved. Without one, a logistic model is trained first. A
+    coma-scale total may be sent in place of its parts, and an indicator that is not sent follows from its values.
     """
     folder = job_folder(spark, "score_requests_trained", output_dir)
-    if model_dir:
-        predictor = load_predictor(Location(spark, str(model_dir)))
-    else:
-        predictor = _train(_prepared_by_time(spark, data_dir), Logistic(), folder)
-    answers = predictor.answer_requests(read_table(spark, data_dir, "service_calls"), version=predictor.model.kind)
-    return write_table(answers, folder / "answers.parquet").drop("ts", "feature_vector")
+    if not model_dir:
+        _train(prepare_by_time(spark, data_dir).frozen(), Logistic(), folder)
+    bundle = load_bundle(Location(spark, str(model_dir)) if model_dir else folder / "model")
+    return answer_and_log(data_dir, bundle, folder)
 
 
 def train_compare_models(
@@ -224,24 +240,28 @@ def compare_models(prepared: PreparedStays, folder: Location, comparison: Compar
     """Train and measure the three models on stored or frozen stays, and write models, test scores and the comparison.
 
     Validation stays are set aside before rebalancing, so no synthetic row is made from them. A model that fails is
-    recorded in ``failures.json`` and does not stop the others.
+    recorded in ``failures.json`` and does not stop the others. The folder also gets the held-out stays and their scores
+    as ``model_scores``, so the evaluation jobs can take it as their input.
     """
     spark, features, seed = folder.spark, prepared.preprocessor.kept, comparison.seed
-    train, test = in_split(prepared.rows, "train"), spread(in_split(prepared.rows, "test"), "stay_id")
+    train, test = in_split(prepared.rows, "train"), in_split(prepared.rows, "test")
     parts = split_by_label(train, 0.0, comparison.validation_share, seed)
     balanced = freeze(oversample(in_split(parts, "train"), seed=seed))
-    data = LearningSet.of(balanced, features, in_split(parts, "validation"))
+    held_out = write_table(in_split(parts, "validation").unionByName(test), folder / HELD_OUT_TABLE)
+    data = LearningSet.of(balanced, features, in_split(held_out, "validation"))
     failures = {}
 
     def train_and_test(learner: Learner) -> tuple[TrainedModel, DataFrame] | None:
         try:
             if comparison.search and isinstance(learner, Boosting):
                 folds = tuning.oversampled_folds(train, features, comparison.folds, seed)
-                best = tuning.best_of(tuning.cross_validate(tuning.boosting_trials(comparison.trials, seed), folds))
-                learner = replace(learner, **_chosen_settings(best.learner))
+                trials = tuning.boosting_trials(comparison.trials, seed)
+                learner = tuning.best_of(tuning.cross_validate(trials, folds)).learner
             model = learner.fit(data)
-            scores = model.score(test).select(F.lit(model.kind).alias("model"), "stay_id", "label", "score")
-            return model, write_table(scores, folder / "test_scores" / f"{model.kind}.parquet")
+            scored = model.score(spread(held_out, "stay_id"))
+            scores = freeze(scored.select("stay_id", F.lit(model.kind).alias("model"), "split", "label", "score"))
+            write_table(in_split(scores, "test").drop("split"), folder / "test_scores" / f"{model.kind}.parquet")
+            return model, scores
         except Exception as error:
             log.exception("The %s model failed", learner.kind)
             failures[learner.kind] = str(error)
@@ -252,8 +272,9 @@ def compare_models(prepared: PreparedStays, folder: Location, comparison: Compar
     (folder / "failures.json").write_json(failures)
     if not trained:
         raise RuntimeError(f"Every model failed: {failures}")
-    models, scores = zip(*trained)
-    metrics = freeze(evaluation.ranking_metrics(union_all(scores), ["model"], comparison.recall_target))
+    models, scores = [model for model, _ in trained], union_all(scores for _, scores in trained)
+    write_table(scores.withColumnRenamed("score", "risk_score"), folder / SCORES_TABLE)
+    metrics = freeze(evaluation.ranking_metrics(in_split(scores, "test"), ["model"], comparison.recall_target))
     best = _write_comparison([Predictor(prepared.preprocessor, model) for model in models], metrics, folder)
     return metrics.withColumn("is_best", F.col("model") == best)
 
@@ -274,18 +295,14 @@ def _write_comparison(predictors: list[Predictor], metrics: DataFrame, folder: L
     return best
 
 
-def _prepared_by_time(spark: SparkSession, data_dir: str) -> PreparedStays:
-    return PreparedStays.fit(stays_by_time(spark, data_dir)).frozen()
-
-
 def _learning_set(prepared: PreparedStays) -> LearningSet:
     rows = prepared.rows
     return LearningSet.of(in_split(rows, "train"), prepared.preprocessor.kept, in_split(rows, "validation"))
 
 
 def _training_folds(spark: SparkSession, data_dir: str, folds: int, seed: int) -> list[tuning.Fold]:
-    prepared = _prepared_by_time(spark, data_dir)
-    return tuning.oversampled_folds(in_split(prepared.rows, "train"), prepared.preprocessor.kept, folds, seed)
+    prepared = prepare_by_time(spark, data_dir, split="train").frozen()
+    return tuning.oversampled_folds(prepared.rows, prepared.preprocessor.kept, folds, seed)
 
 
 def _train(prepared: PreparedStays, learner: Learner, folder: Location) -> Predictor:
@@ -295,13 +312,8 @@ def _train(prepared: PreparedStays, learner: Learner, folder: Location) -> Predi
 
 
 def _train_and_score(
-    spark: SparkSession, data_dir: str, learner: Learner, folder: Location
+    data_dir: str, state_dir: str | None, learner: Learner, folder: Location
 ) -> tuple[TrainedModel, DataFrame]:
-    prepared = _prepared_by_time(spark, data_dir)
+    prepared = prepare_by_time(folder.spark, data_dir, state_dir).frozen()
     model = _train(prepared, learner, folder).model
     return model, model.score(spread(prepared.rows, "stay_id")).select("stay_id", "split", "label", "score")
-
-
-def _chosen_settings(trial: Boosting) -> dict[str, object]:
-    """What a final model takes over from a trial: everything but the trial's impatient stopping rule."""
-    return {name: value for name, value in asdict(trial).items() if name != "min_gain"}

@@ -1,15 +1,21 @@
 """Saving and loading fitted preprocessing and trained models."""
 
-from collections import defaultdict
-from dataclasses import asdict, fields
+from collections.abc import Mapping
+from dataclasses import asdict, fields, replace
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import ratio
 from wardlight.operators.bundles import LEAF, Bundle
 from wardlight.operators.predictor import Predictor
 from wardlight.operators.preprocessing import Preprocessor
-from wardlight.operators.training import LinearModel, TreeModel
+from wardlight.operators.registry import champion_entry
+from wardlight.operators.reshape import union_all
+from wardlight.operators.training import Forest, LinearModel, TreeModel
 from wardlight.session import run_together
 from wardlight.sources.storage import Location
 
@@ -56,25 +62,60 @@ def load_predictor(folder: Location) -> Predictor:
     return Predictor(load_preprocessor(folder), model)
 
 
-def load_boosted_bundle(folder: Location) -> Bundle:
-    """A saved boosted model as a bundle over its prepared features, for which exact Shapley values can be had."""
-    model = load_predictor(folder).model
-    if model.kind != "boosted":
-        raise ValueError(f"{folder.path} holds a {model.kind} model, not a boosted one")
-    saved_nodes = folder.spark.read.parquet(f"{_part(folder, 0)}/data").select("treeID", "nodeData.*").collect()
-    tree_weights = model.parts[0].treeWeights
-    trees = [defaultdict(list) for _ in tree_weights]
-    for node in sorted(saved_nodes, key=lambda node: node.id):
-        is_leaf, tree = node.leftChild == LEAF, trees[node.treeID]
-        tree["feature"].append(LEAF if is_leaf else node.split.featureIndex)
-        tree["threshold"].append(0.0 if is_leaf else node.split.leftCategoriesOrThreshold[0])
-        tree["left"].append(node.leftChild)
-        tree["right"].append(node.rightChild)
-        # Spark ML's trees add up to half the log-odds.
-        tree["value"].append(2 * tree_weights[node.treeID] * node.prediction)
-        tree["cover"].append(node.rawCount)
-    width = len(model.features)
-    return Bundle(model.features, [0.0] * width, [1.0] * width, bias=0.0, trees=[dict(tree) for tree in trees])
+def load_bundle(folder: Location) -> Bundle:
+    """A saved model of any kind in the form that serves and explains. Its kind stands in for a version."""
+    card = (folder / MODEL_CARD).read_json()
+    if card["kind"] == LinearModel.kind:
+        model = {"bias": card["bias"], "weights": card["weights"]}
+    else:
+        model = {"bias": 0.0, "trees": _saved_trees(folder, card), "in_log_odds": card["kind"] != Forest.kind}
+    model |= {"version": card["kind"], "preprocessor": load_preprocessor(folder)}
+    width = len(card["features"])
+    return Bundle(card["features"], [0.0] * width, [1.0] * width, **model)
+
+
+def load_version(spark: SparkSession, entry: Row) -> Bundle:
+    """The model of a row of ``unpack_artifacts``: the bundle that it holds, or the trained model that it names."""
+    if not entry.predictor:
+        return Bundle.from_entry(entry)
+    folder = Location(spark, entry.predictor)
+    if not (folder / MODEL_CARD).exists():
+        raise FileNotFoundError(f"Version {entry.version} of {entry.model_name!r} is missing from {folder.path}")
+    return replace(load_bundle(folder), version=entry.version, training_stays=entry.training_stays)
+
+
+def load_champion(registry: DataFrame, model_name: str) -> Bundle:
+    """The model that serves a name."""
+    return load_version(registry.sparkSession, champion_entry(registry, model_name))
+
+
+def _saved_trees(folder: Location, card: Mapping) -> list[dict[str, list]]:
+    """Spark ML's saved nodes as the trees of a bundle. Their number is bounded by the model's settings."""
+    if card["kind"] == Forest.kind:
+        negatives, positives = (F.get("impurityStats", label) for label in (0, 1))
+        value = ratio(positives, negatives + positives) / card["n_trees"]
+    else:
+        # Spark ML's trees add up to half the log-odds, and the learning rate applies from the second tree on.
+        value = 2 * F.when(F.col("treeID") == 0, 1.0).otherwise(card["settings"]["learning_rate"]) * F.col("prediction")
+    is_split = F.col("leftChild") != LEAF
+    parts = (
+        folder.spark.read.parquet((part / "data").path).select(F.lit(part.name).alias("part"), "treeID", "nodeData.*")
+        for part in (folder / "trees").children()
+    )
+    lists = {
+        "feature": F.when(is_split, F.col("split.featureIndex")).otherwise(LEAF),
+        "threshold": F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).otherwise(0.0),
+        "left": F.col("leftChild"),
+        "right": F.col("rightChild"),
+        "value": value,
+        "cover": F.col("rawCount"),
+    }
+    order = ["part", "treeID", "id"]
+    nodes = union_all(parts).withColumns(lists).select(*order, *lists).toArrow()
+    nodes = nodes.sort_by([(name, "ascending") for name in order])
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)[1:]
+    by_tree = zip(*(np.split(nodes[name].to_numpy(), roots) for name in lists))
+    return [{name: values.tolist() for name, values in zip(lists, tree)} for tree in by_tree]
 
 
 def _part(folder: Location, number: int) -> str:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.sqltext import constant
 from wardlight.functions.strict_json import is_absent, is_text, with_json_object
-from wardlight.functions.times import epoch_seconds
+from wardlight.functions.times import epoch_seconds, without_zone
 from wardlight.sources.outputs import VersionedTable
 from wardlight.sources.storage import Location, freeze
 from wardlight.sources.tables import small_table
 
+PREDICTION_LOG = "prediction_log"
 LOG_ROWS = 10_000
 LOG_LINE_COLUMNS = ("call_id", "ts", "log_line")
 ENTRY_SCHEMA = (
@@ -19,12 +20,42 @@ ENTRY_SCHEMA = (
     "feature_vector array<double>"
 )
 _LINE_FIELDS = "ts double, risk_level variant, risk_score double, feature_vector array<double>"
+_LOGGED_DECIMALS = 5
+# The end of the year 9999, in seconds since 1970.
+_LAST_SECOND = 253_402_300_799
+_KEPT_VERSIONS = 2
+# Other programs append to log files too, which outdates the checksums that Spark keeps beside local files.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def log_records(answers: DataFrame) -> DataFrame:
     """What the log keeps of each answered request. Written as JSON, each row is one line."""
-    scored = answers.where(~F.col("failed"))
-    return scored.select(epoch_seconds(F.col("ts")).alias("ts"), "risk_level", "risk_score", "feature_vector")
+    time, score = epoch_seconds(F.col("ts")).alias("ts"), F.round("score", _LOGGED_DECIMALS).alias("risk_score")
+    return answers.where(~F.col("failed")).select("call_id", time, "risk_level", score, "feature_vector")
+
+
+def read_log_files(folder: Location) -> DataFrame:
+    """The records in a folder of JSON-lines files; none if it is absent. A blank, damaged or partial line is none."""
+    if folder.exists():
+        lines = folder.spark.read.options(**_WITHOUT_LOCAL_CHECKSUMS).text(folder.path)
+    else:
+        lines = small_table(folder.spark, [], "value string")
+    records = with_json_object(lines, "value", f"call_id bigint, {_LINE_FIELDS}", "entry").select("entry.*")
+    whole = records.where(is_text(F.col("risk_level")) & F.col("ts").between(0, _LAST_SECOND))
+    time = without_zone(F.timestamp_micros(F.round(F.col("ts") * 1e6).try_cast("bigint")))
+    level = F.col("risk_level").cast("string")
+    return whole.select("call_id", time.alias("ts"), level, "risk_score", "feature_vector").dropna()
+
+
+def append_to_log(answers: DataFrame, folder: Location) -> None:
+    """Add the answered calls that a folder's log does not hold yet, so that a rerun logs no call twice."""
+    records = log_records(answers)
+    if folder.exists():
+        records = records.join(read_log_files(folder), "call_id", "left_anti")
+    records.write.mode("append").json(folder.path)
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -47,31 +78,37 @@ def parse_log(lines: DataFrame) -> DataFrame:
 def latest_entries(entries: DataFrame, rows: int) -> DataFrame:
     """The given number of entries with the latest ``ts``, ties to the higher ``call_id``.
 
-    Each task keeps its own latest and one merges them. With a task per core, that merge does not grow with the log.
+    The cut-off is found from those two columns alone, of which each core keeps its latest and one task merges these.
+    The entries themselves are only filtered, which lets a scan skip older files.
     """
-    tasks = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.coalesce(tasks).orderBy(F.desc("ts"), F.desc("call_id")).limit(rows)
+    time, call = F.col("ts"), F.col("call_id")
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    keys = entries.select(time, call).repartition(cores, call).orderBy(time.desc(), call.desc())
+    oldest = keys.limit(rows).agg(F.min(F.struct(time, call))).first()[0]
+    if oldest is None:
+        return entries.limit(0)
+    return entries.where((time >= constant(oldest.ts)) & ((time > constant(oldest.ts)) | (call >= oldest.call_id)))
 
 
-def parse_latest(lines: DataFrame, rows: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The latest entries among those that ``keep`` lets through, parsing only the end of the log if that has enough.
+def parse_latest(
+    lines: DataFrame, rows: int, keep: Callable[[DataFrame], DataFrame] = lambda entries: entries
+) -> DataFrame:
+    """Frozen entries that include the latest ``rows`` of those that ``keep`` lets through.
 
-    The end is found from the time column alone, and its start becomes a filter that lets the scan skip older files.
+    Only the end of the log is parsed, if that has enough of them.
     """
-    times = latest_entries(lines.select("ts", "call_id"), 2 * rows)
-    count, start = times.agg(F.count("*"), F.min("ts")).first()
-    if count == 2 * rows:
-        recent = freeze(latest_entries(keep(parse_log(lines.where(F.col("ts") >= constant(start)))), rows))
-        if recent.count() == rows:
-            return recent
-    return latest_entries(keep(parse_log(lines)), rows)
+    end = latest_entries(lines, 2 * rows)
+    recent = freeze(keep(parse_log(end)))
+    if recent.count() >= rows or end.count() < 2 * rows:
+        return recent
+    return freeze(latest_entries(keep(parse_log(lines)), rows))
 
 
 class RollingLog:
     """A stored log that holds only its latest entries, whatever the order in which they are appended."""
 
     def __init__(self, folder: Location, rows: int = LOG_ROWS):
-        self.table = VersionedTable(folder, ENTRY_SCHEMA)
+        self.table = VersionedTable(folder, ENTRY_SCHEMA, _KEPT_VERSIONS)
         self.rows = rows
 
     def read(self) -> DataFrame:
@@ -80,6 +117,8 @@ class RollingLog:
         return small_table(self.table.folder.spark, [], ENTRY_SCHEMA) if stored is None else stored
 
     def append(self, entries: DataFrame) -> DataFrame:
-        """Add entries with different ``call_id``s, trim, and return what is retained. Known entries add nothing."""
-        merged = self.read().unionByName(latest_entries(entries, self.rows)).dropDuplicates(["call_id"])
-        return self.table.write(latest_entries(merged, self.rows))
+        """Add frozen entries with different ``call_id``s, trim, and return what is retained. Known ones add nothing."""
+        retained = self.read()
+        # The retained ids are at most ``rows`` numbers.
+        new = entries.join(F.broadcast(retained.select("call_id")), "call_id", "left_anti")
+        return self.table.write(latest_entries(retained.unionByName(new), self.rows).hint("rebalance"))

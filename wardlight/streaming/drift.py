@@ -1,12 +1,14 @@
 """Streaming jobs over the prediction log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.drift import LIVE_ROWS, needs_retraining, usable_entries
 from wardlight.plans.inputs import LINEAR_MODEL, champion
 from wardlight.plans.monitoring import training_baseline
-from wardlight.sources.prediction_log import LOG_LINE_COLUMNS, LOG_ROWS, RollingLog, parse_log
+from wardlight.sources.prediction_log import LOG_LINE_COLUMNS, LOG_ROWS, RollingLog, parse_latest
 from wardlight.sources.storage import job_folder
 from wardlight.sources.tables import record_table
 from wardlight.streaming.feeds import BATCHES, catch_up, stream_table
@@ -21,11 +23,11 @@ def retain_prediction_log(
     folder = job_folder(spark, "retain_prediction_log", output_dir)
     log = RollingLog(folder / "log", rows)
 
-    def append(entries: DataFrame, batch_id: int) -> None:
-        log.append(entries)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.append(parse_latest(batch, rows))
 
     lines = stream_table(folder, data_dir, "service_calls", LOG_LINE_COLUMNS, batches)
-    catch_up(parse_log(lines).writeStream.foreachBatch(append), folder / "checkpoint")
+    catch_up(lines.writeStream.foreachBatch(append), folder / "checkpoint")
     return log.read()
 
 
@@ -36,23 +38,23 @@ def stream_drift_monitor(
     output_dir: str | None = None,
     batches: int = BATCHES,
     model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
     live_rows: int = LIVE_ROWS,
 ) -> DataFrame:
     """Watch the prediction log, write a drift report over its latest vectors after every batch, and return the last."""
     folder = job_folder(spark, "stream_drift_monitor", output_dir)
-    baseline = training_baseline(spark, data_dir, champion(spark, data_dir, model_name))
+    baseline = training_baseline(spark, data_dir, champion(spark, data_dir, model_name, registry_dir))
     window = RollingLog(folder / "live_window", live_rows)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        live = window.append(batch)
+        live = window.append(parse_latest(batch, live_rows, partial(usable_entries, width=len(baseline.features))))
         report = baseline.report(live)
         report["latest_ts"] = live.agg(F.max("ts").cast("string")).first()[0]
         report["retrain"] = needs_retraining(report["status"])
         (folder / "reports" / f"{batch_id:010d}.json").write_json(report)
 
     lines = stream_table(folder, data_dir, "service_calls", LOG_LINE_COLUMNS, batches)
-    entries = usable_entries(parse_log(lines), len(baseline.features))
-    catch_up(entries.writeStream.foreachBatch(refresh), folder / "checkpoint")
+    catch_up(lines.writeStream.foreachBatch(refresh), folder / "checkpoint")
     reports = (folder / "reports").children()
     last = reports[-1].read_json() if reports else {"features": []}
     figures = record_table(spark, ({**last, **feature} for feature in last["features"]), _FIGURES_SCHEMA)

@@ -14,7 +14,7 @@ from wardlight.operators.monitoring import SESSION_GAP_MINUTES
 from wardlight.operators.requests import REQUEST_KEYS, answer_requests
 from wardlight.plans.inputs import LINEAR_MODEL, champion
 from wardlight.sources.outputs import read_output
-from wardlight.sources.prediction_log import log_records
+from wardlight.sources.prediction_log import PREDICTION_LOG, log_records
 from wardlight.sources.storage import Location, job_folder
 from wardlight.streaming.feeds import BATCHES, catch_up, stream_table
 from wardlight.streaming.tables import keep_current
@@ -51,21 +51,22 @@ def stream_score_requests(
     output_dir: str | None = None,
     batches: int = BATCHES,
     model_name: str = LINEAR_MODEL,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score requests as they arrive, with the champion found at the start, appending each answer exactly once.
 
     The prediction log is fed from the stored answers, so no request is scored twice and the two never disagree.
     """
     folder = job_folder(spark, "stream_score_requests", output_dir)
-    bundle = champion(spark, data_dir, model_name)
+    bundle = champion(spark, data_dir, model_name, registry_dir)
     calls = stream_table(folder, data_dir, "service_calls", [*REQUEST_KEYS, "features"], batches)
     answers = answer_requests(calls, bundle)
-    table, log = folder / "answers", folder / "prediction_log"
+    table, log = folder / "answers", folder / PREDICTION_LOG
     catch_up(answers.writeStream.format("parquet").option("path", table.path), folder / "checkpoint")
     records = log_records(spark.readStream.schema(answers.schema).parquet(table.path))
     catch_up(records.writeStream.format("json").option("path", log.path), folder / "log_checkpoint")
     stored = read_output(table, answers.schema).withColumn("top_feature", F.get("top_features", 0)["feature"])
-    return stored.drop("error", "top_features", "feature_vector")
+    return stored.drop("error", "top_features", "score", "feature_vector")
 
 
 def stream_prediction_rate(
