@@ -1,13 +1,16 @@
 """Cohort rules and features on a made-up hospital whose events sit on every window edge."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_rows, assert_same_rows, at, by_key, read_json, records, run_sql, text_lines
+from tests.support import add_rows, assert_same_rows, at, by_key, read_json, records, run_sql, text_lines, version_row
 from wardlight.clinical import FEATURES
+from wardlight.operators.bundles import Bundle
 from wardlight.operators.cohort import StudyDesign
 from wardlight.operators.labs import latest_per_stay
-from wardlight.plans import cohort, cohort_sql
+from wardlight.plans import cohort, cohort_sql, scoring
 from wardlight.sources.storage import freeze
 from wardlight.sources.tables import read_extract, read_table
 
@@ -153,3 +156,11 @@ def test_the_training_dataset_saves_every_stage_twice(spark, tiny_dir, tmp_path)
         assert pq.read_table(current / f"{split}.parquet", columns=list(FEATURES)).num_rows == len(own)
     assert read_extract(spark, str(tmp_path)).dtypes == read_table(spark, tiny_dir, "stay_features").dtypes
     assert_same_rows(records(cohort.build_training_dataset(spark, tiny_dir, output_dir=str(tmp_path))), rows)
+
+
+def test_scores_straight_from_events(spark, hospital):
+    bundle = Bundle(["age", "hr_min"], [60.0, 90.0], [10.0, 10.0], bias=-3.0, weights=[1.0, -1.0])
+    add_rows(Path(hospital), "model_versions", [version_row("risk_linear", "4", bundle)])
+    scored = by_key(scoring.score_cohort_from_events(spark, str(hospital)), "stay_id")
+    found = {stay: (round(row["risk_score"], 4), row["risk_level"], row["n_defaulted"]) for stay, row in scored.items()}
+    assert [found[stay] for stay in (1, 5, 10)] == [(0.5, "HIGH", 0), (0.1192, "MEDIUM", 1), (0.0474, "LOW", 2)]
