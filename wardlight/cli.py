@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,24 +31,25 @@ Job = Callable[..., DataFrame]
 _MODELLING_MODULES = (cohort, exploration, preparation, training, diagnostics, evaluation)
 _SERVING_MODULES = (scoring, monitoring, registry, lifecycle)
 _STREAMING_MODULES = (service, drift, vitals)
+_JOB_MODULES = (*_MODELLING_MODULES, *_SERVING_MODULES, *_STREAMING_MODULES)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by name: the public functions of the job modules that need only a session and a data folder."""
     return {
         name: function
-        for module in (*_MODELLING_MODULES, *_SERVING_MODULES, *_STREAMING_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES, program: str = "wardlight") -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="wardlight", description="Intensive-care risk modelling on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -72,9 +74,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Parse the command line, start a session and run one job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
     with build_session() as spark:

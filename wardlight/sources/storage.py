@@ -1,8 +1,8 @@
 """Paths on shared storage, and all-or-nothing publication of what is written there.
 
 Output is written under a hidden name and renamed into place once it is complete, so a reader never meets half of it.
-Like Spark's streaming checkpoints, this relies on the file system's atomic rename. Nothing is deleted, except
-that a stream drops the superseded states that the same run wrote.
+Like Spark's streaming checkpoints, this relies on the file system's atomic rename. A run removes only
+what it made itself: its scratch tables, and the superseded states of a stream.
 """
 
 import json
@@ -163,6 +163,15 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> Locatio
     return shared_folder(spark) / "wardlight" / job / run_stamp()
 
 
+def scratch_location(spark: SparkSession) -> Location:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = shared_folder(spark) / "wardlight" / "scratch" / run_stamp()
+    system, path = folder._resolve()
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(df.sparkSession)
