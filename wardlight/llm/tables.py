@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.sources.storage import job_folder
+from wardlight.sources.storage import scratch_location
 from wardlight.sources.tables import table_location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,11 +20,11 @@ def store(df: DataFrame) -> DataFrame:
     in loops. Nothing needs the shuffles behind it afterwards, so Spark is asked to release them at once.
     """
     spark = df.sparkSession
-    path = job_folder(spark, "intermediate", None).path
+    path = scratch_location(spark).path
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path, compression="zstd")
+        df.write.parquet(path, mode="append", compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
