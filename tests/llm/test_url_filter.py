@@ -29,7 +29,8 @@ def test_a_cascade_beyond_its_size_bound_is_refused(spark):
         BloomCascade.build(keys, keys, max_bytes=64)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("rules_per_pass", [100, 2])
+def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
     expected = [
         ("https://Blog.EXAMPLE.com/en/1?x=/es/#y", "blog.example.com", "/en/1", "example.com/en/", "block"),
         ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -46,7 +47,7 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     given = with_clashes(pages(spark, [row[0] for row in expected]), ["host", "keys", "row"])
-    judged = judge_urls(given, rule_table(spark, jobs.URL_RULES))
+    judged = judge_urls(given, rule_table(spark, jobs.URL_RULES), rules_per_pass=rules_per_pass)
     assert tally(judged, "url", "host", "path", "rule", "verdict") == Counter(expected)
     assert set(tally(judged, "keys", "row")) == {("mine", "mine")}
 

@@ -5,15 +5,19 @@ Bloom filter cascade, built over the keys of all pages, says exactly which keys
 block. Judging is then a projection. Only built-in Spark functions are used.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.bloom_cascade import MAX_BYTES, BloomCascade
+from wardlight.llm.bloom_cascade import BloomCascade
 from wardlight.llm.columns import lower_ascii, unwrap, whole_row
+from wardlight.llm.tables import store
 
 ALLOW, BLOCK = "allow", "block"
+# This many rules fit a cascade's size bound for a universe of up to a trillion keys.
+RULES_PER_PASS = 3_000_000
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -24,12 +28,15 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(rows.cast("array<struct<verdict string, host string, path string>>")))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, max_bytes: int = MAX_BYTES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it, and its ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``, which is empty, null or begins with a slash. A rule fits its host
     and all subdomains where the path begins with its own. The longest rule wins, then the longer host, and a rule
-    listed with both verdicts blocks. Rules without a host or a known verdict are ignored.
+    listed with both verdicts blocks. Rules without a host or a known verdict are ignored. A list longer than
+    ``rules_per_pass`` is divided by hash, and each share gets its own cascades and pass over the pages.
 
     A page that no rule fits has a null rule and the verdict ``unlisted``. So has a URL that is null or lacks ``://``,
     whose host and path are empty. Every row is judged on its own, repeated rows alike.
@@ -37,20 +44,34 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = ALLOW, max_by
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     rules = rules.select("verdict", lower_ascii("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     rules = rules.withColumn("key", F.concat("host", "path"))
-    labels, lengths = rules.agg(F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
+    shapes = F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
+    count, labels, lengths = rules.agg(F.count("*"), *shapes).first()
 
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     parsed = pages.select(whole_row(), lower_ascii(host).alias("host"), path.alias("path"))
     parsed = parsed.withColumn("keys", _keys(sorted(labels), sorted(lengths)))
 
-    is_rule = BloomCascade.build(rules, parsed.select(F.explode("keys").alias("key")), max_bytes)
-    blocks = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules, max_bytes)
+    passes = max(1, math.ceil(count / rules_per_pass))
+    for number in range(passes):
+        own = rules.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        parsed = store(parsed) if number else parsed
+        best = _best_rule(own, parsed.select(F.explode("keys").alias("key")))
+        parsed = parsed.withColumn("best", F.greatest("best", best) if number else best)
+    verdict = F.coalesce("best.verdict", F.lit(unlisted))
+    return unwrap(parsed, F.struct("host", "path", "best.rule", verdict.alias("verdict")))
 
-    fitting = F.filter("keys", is_rule.contains)
-    ranked = F.transform(fitting, lambda key, place: F.struct(F.length(key), place, key.alias("key")))
-    ruled = parsed.withColumn("rule", F.array_max(ranked)["key"])
-    verdict = F.when(F.isnull("rule"), unlisted).when(blocks.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    return unwrap(ruled, F.struct("host", "path", "rule", verdict.alias("verdict")))
+
+def _best_rule(rules: DataFrame, universe: DataFrame) -> Column:
+    """The winning rule among a page's ``keys``, as a struct that sorts by precedence; null if none is a rule."""
+    is_rule = BloomCascade.build(rules, universe)
+    blocks = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules)
+
+    def as_rule(key: Column, place: Column) -> Column:
+        verdict = F.when(blocks.contains(key), BLOCK).otherwise(ALLOW)
+        precedence = F.length(key).alias("size"), place.alias("place")
+        return F.when(is_rule.contains(key), F.struct(*precedence, key.alias("rule"), verdict.alias("verdict")))
+
+    return F.array_max(F.transform("keys", as_rule))
 
 
 def _keys(labels: Sequence[int], lengths: Sequence[int]) -> Column:
