@@ -63,6 +63,8 @@ def test_removals_equal_brute_force(spark):
     docs = [
         (1, f"<{passage[:200]}>"),
         (2, f"{prose(2, 100_000)}[{passage[:200]}]"),
+        (11, prose(2, 100_000)[2**18 - 150 : 2**18 + 50]),
+        (12, prose(2, 100_000)[2**19 - 300 : 2**19 + 300]),
         (3, f"({passage[300:499]})"),
         (4, f"é{passage[300:499]}"),
         (5, "x" * 201),

@@ -8,6 +8,7 @@ statistics and marks the long matches. Passages of a crowded anchor are divided
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _LONGEST_WINDOW = 4096
 _WINDOWS_PER_PASSAGE = 256
 # Anchors take eight bytes for each byte of text, and are fastest while these stay in the processor's cache.
 _SCAN_BYTES = 1 << 15
+_PIECE_BYTES = 1 << 18
 
 
 def remove_repeated_substrings(
@@ -86,11 +88,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for first, chunk in Texts.of(batch["body"]).chunks(_SCAN_BYTES):
-                text, *columns = _passages(chunk, window, anchor_bytes)
-                parts.append((first + text, *columns))
-            text, anchor, offset, length, recurs = map(np.concatenate, zip(*parts))
+            found = _all_passages(Texts.of(batch["body"]), window, anchor_bytes)
+            text, anchor, offset, length, recurs = map(np.concatenate, zip(*found))
             recurs |= batch["copies"].to_numpy()[text] > 1
             yield pa.record_batch(
                 {"id": batch["id"].take(text), "anchor": anchor, "offset": offset, "length": length, "recurs": recurs}
@@ -109,6 +108,17 @@ def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     return located.withColumns({"parent": F.col("id"), "id": digest(body), "body": body}).drop("places")
 
 
+def _all_passages(texts: Texts, window: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_passages`` of any amount of text in bounded memory. The last text of a chunk, if long, is taken in pieces."""
+    for first, chunk in texts.chunks(_SCAN_BYTES):
+        last_start, end = chunk.bounds[-2:].tolist()
+        for start, stop in pairwise([0, *range(last_start + _PIECE_BYTES, end, _PIECE_BYTES), end]):
+            data = chunk.data[start : stop + window - 1]
+            piece = Texts(data, np.clip(chunk.bounds - start, 0, len(data)))
+            text, anchor, offset, *rest = _passages(piece, window, anchor_bytes)
+            yield first + text, anchor, offset + max(0, start - last_start), *rest
+
+
 def _passages(texts: Texts, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Each passage's text, anchor, offset and length, and whether its anchor occurs twice within it."""
     hashes = window_hashes(scramble(np.arange(256)).take(texts.data), anchor_bytes)
@@ -157,6 +167,6 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         firsts = np.flatnonzero(changes(rows["anchor"].to_numpy()))
         before = bounds_of(pc.binary_length(rows["body"]).to_numpy() + 1)[firsts]
         cuts = firsts[changes(before // block_bytes)].tolist()
-        yield from (rows[first:after] for first, after in zip(cuts, cuts[1:]))
+        yield from (rows[first:after] for first, after in pairwise(cuts))
         waiting = [rows[first:] for first in cuts[-1:]]
     yield from waiting
