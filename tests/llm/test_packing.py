@@ -41,7 +41,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" \n\t\x0b\x1c\x85\u00a0\u0301'sΣİe1.") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(st.sampled_from(" \n\t\x0b\x1c\x85\u00a0\u0301'sΣİeJ1.,") | st.characters(codec="utf-8"))))
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizers, texts):
     _, tokenizer, encoder = tokenizers
     ids, bounds = encoder.encode(Texts.of(pa.array(texts, pa.string())))

@@ -61,12 +61,12 @@ class Texts:
             bounds = self.bounds[first : after + 1]
             yield first, Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
-    def words(self, word_bytes: np.ndarray = NOT_WHITE_SPACE) -> "Words":
-        """The maximal runs of those bytes that are true in a table of 256."""
+    def words(self, word_bytes: np.ndarray = NOT_WHITE_SPACE, breaks: np.ndarray | None = None) -> "Words":
+        """The maximal runs of those bytes that are true in a table of 256, cut also before any ``breaks``."""
         inside = word_bytes.take(self.data)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.bounds] = False
+        joined[self.bounds if breaks is None else np.append(self.bounds, breaks)] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         return Words(Texts(self.data[inside], bounds_of(ends - starts)), starts, ends, starts.searchsorted(self.bounds))
 

@@ -20,10 +20,13 @@ TOKEN_LISTS = pa.list_(pa.int32())
 # How the rank files of byte-level vocabularies expect text to be split before merging.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 56 << 20
 # Merging by ranks takes quadratic time, so a word is tokenised in parts of this many characters.
 _LONGEST_RANKED_WORD = 1024
-_SPACING_PROBE = " Two  words,\tit's\n\n12 3\r\nÉté ́x ?! \f. "
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# A text and its words, with full stops and commas parted from an ASCII letter before them.
+_PROBE = " Two  words,\tit's.\n\n12 3\r\nÉté \u0301x ?! a.,b.'s\f. "
+_PROBE_WORDS = "Two words , it's . 12 3 Été \u0301x ?! a .,b .'s .".split()
 
 Encode = Callable[[Sequence[str]], pa.Array]
 
@@ -86,7 +89,8 @@ class Vocabulary:
 class TextEncoder:
     """Gives whole texts the ids that a ``tokenizers`` JSON file gives them, without added special tokens.
 
-    A tokenizer that drops white space sees each word alone, so its texts are put together from remembered words.
+    A tokenizer that drops white space and splits off punctuation sees each word alone, so its texts are put together
+    from remembered words.
     """
 
     def __init__(self, path: str) -> None:
@@ -95,14 +99,15 @@ class TextEncoder:
         tokenizer.no_padding()
         self.size = tokenizer.get_vocab_size()
         self._encode = lambda texts: _encode_each(tokenizer, texts)
-        drops_spacing = self._encode([_SPACING_PROBE]).flatten() == self._encode(_SPACING_PROBE.split()).flatten()
-        self._memo = WordMemo(self._encode) if drops_spacing else None
+        sees_words_alone = self._encode([_PROBE]).flatten() == self._encode(_PROBE_WORDS).flatten()
+        self._memo = WordMemo(self._encode) if sees_words_alone else None
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids laid end to end, and where each text begins among them."""
         if self._memo is None:
             return join_tokens(self._encode(texts.decoded()), np.arange(len(texts) + 1))
-        words = texts.words()
+        marks = np.flatnonzero((texts.data[1:] == ord(".")) | (texts.data[1:] == ord(",")))
+        words = texts.words(breaks=marks[_IS_LETTER[texts.data[marks]]] + 1)
         coded = words.spellings.to_arrow().dictionary_encode()
         return join_tokens(self._memo.tokens(coded.dictionary).take(coded.indices), words.bounds)
 
