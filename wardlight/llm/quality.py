@@ -5,6 +5,7 @@ more tokens per character, damaged text falls back to raw bytes, and repetition
 three measures are taken in one pass, and what is typical is learned from the whole corpus.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -79,7 +80,9 @@ def fit_bands(measured: DataFrame, language: str | None = "lang", width: BandWid
         quartiles = F.percentile(F.round(measure, 2), [0.25, 0.5, 0.75])
         lower, median, upper = (quartiles[place] for place in range(3))
         reach = width.reach * F.greatest(upper - lower, width.least_share * median + width.least_range)
-        return F.struct((lower - reach).alias("low"), (upper + reach).alias("high")).alias(measure)
+        # A rich vocabulary is no fault, and random data already shows in the other two measures.
+        high = F.lit(math.inf) if measure == "token_entropy" else upper + reach
+        return F.struct((lower - reach).alias("low"), high.alias("high")).alias(measure)
 
     return store(families.select("peers", "one.*").groupBy("peers").agg(*map(band, MEASURES)))
 
