@@ -93,7 +93,7 @@ def test_crowded_anchors_are_divided_without_losing_a_match(spark, monkeypatch,
     docs = [(number, noise(size) + rng.choice([common, short]) + noise(size)) for number in range(150)]
     levels, divide = [], substring_dedup._matches
     monkeypatch.setattr(substring_dedup, "_matches", lambda *given: levels.append(given[2]) or divide(*given))
-    result = remove_repeated_substrings(documents(spark, docs), min_bytes=size, block_bytes=2 * size)
+    result = remove_repeated_substrings(documents(spark, docs), min_bytes=size, crowd_bytes=2 * size)
     assert summary(result) == Counter(brute_force(docs, size))
     assert len(levels) > 2 and levels[-1] == size
 

@@ -22,9 +22,11 @@ from wardlight.llm.run_length_index import RunLengthIndex
 from wardlight.llm.tables import store
 
 MIN_BYTES = 200
-# The distinct passages of one anchor may take this much. An index holds at most twice as much.
-BLOCK_BYTES = 1 << 18
+# An anchor is crowded if its distinct passages take more than this.
+CROWD_BYTES = 1 << 15
 
+# An index holds this much, and the passages of one more anchor.
+_INDEX_BYTES = 1 << 18
 _LONGEST_WINDOW = 4096
 _WINDOWS_PER_PASSAGE = 256
 # Anchors take eight bytes for each byte of text, and are fastest while these stay in the processor's cache.
@@ -33,7 +35,7 @@ _PIECE_BYTES = 1 << 18
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_bytes: int = CROWD_BYTES
 ) -> DataFrame:
     """Remove each byte that is covered by a string of ``min_bytes`` UTF-8 bytes which also starts anywhere else.
 
@@ -47,7 +49,7 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must lie between 1 and {_LONGEST_WINDOW}")
     body = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(digest(body).alias("id"), body.alias("body"), F.lit(1).cast("bigint").alias("copies"))
-    matches = _matches(texts, min_bytes, max(1, min_bytes // 5), block_bytes)
+    matches = _matches(texts, min_bytes, max(1, min_bytes // 5), crowd_bytes)
     spans = matches.groupBy("id").agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans"))
 
     joined = docs.select(whole_row(), digest(body).alias("id")).join(store(spans).hint("shuffle_hash"), "id", "left")
@@ -63,22 +65,20 @@ def remove_repeated_substrings(
     )
 
 
-def _matches(texts: DataFrame, window: int, anchor_bytes: int, block_bytes: int) -> DataFrame:
+def _matches(texts: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int) -> DataFrame:
     """The ``start`` and ``end`` of the stretches of repeated windows in each ``body``, by its ``id``, a digest."""
     passages = store(_shared_passages(texts, window, anchor_bytes))
     distinct = passages.groupBy("anchor", "id", "body").agg(F.sum("copies").alias("copies"))
     sizes = passages.select("anchor", "id", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("bytes"))
     # Once the anchor is the whole window, its passages differ only in length and cannot be many.
-    crowded = store(sizes.where((F.col("bytes") > block_bytes) & F.lit(anchor_bytes < window)).select("anchor"))
+    crowded = store(sizes.where((F.col("bytes") > crowd_bytes) & F.lit(anchor_bytes < window)).select("anchor"))
 
-    if crowded.isEmpty():
-        found = _long_matches(distinct, window, block_bytes)
-    else:
+    found = store(_long_matches(distinct.join(crowded, "anchor", "left_anti"), window))
+    if not crowded.isEmpty():
         rest = store(distinct.join(crowded, "anchor", "left_semi"))
-        found = _long_matches(distinct.join(crowded, "anchor", "left_anti"), window, block_bytes)
-        found = found.union(_matches(rest, window, window - (window - anchor_bytes) // 6, block_bytes))
+        found = found.union(store(_matches(rest, window, window - (window - anchor_bytes) // 6, crowd_bytes)))
 
-    placed = passages.select("id", "parent", "offset").join(store(found), "id")
+    placed = passages.select("id", "parent", "offset").join(found, "id")
     start, end = (F.col("offset") + F.col(edge) for edge in ("start", "end"))
     return placed.select(F.col("parent").alias("id"), start.alias("start"), end.alias("end"))
 
@@ -141,11 +141,11 @@ def _passages(texts: Texts, window: int, anchor_bytes: int) -> tuple[np.ndarray,
     return text, anchors[starts].view(np.int64), offsets.astype(np.int32), lengths.astype(np.int32), recurs
 
 
-def _long_matches(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _long_matches(passages: DataFrame, window: int) -> DataFrame:
     """Index distinct passages block by block, and report their stretches of matches of at least ``window`` bytes."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_bytes):
+        for block in _blocks(batches):
             bodies = Texts.of(block["body"])
             index = RunLengthIndex.build(bodies, block["copies"].to_numpy())
             starts = np.flatnonzero(index.matching_statistics() >= window)
@@ -159,14 +159,14 @@ def _long_matches(passages: DataFrame, window: int, block_bytes: int) -> DataFra
     return dealt.mapInArrow(mark, "id struct<low bigint, high bigint>, start bigint, end bigint")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by anchor into blocks that end with the anchor which takes them past ``block_bytes``."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows sorted by anchor into blocks that end with the anchor which takes them past an index's size."""
     waiting = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
         firsts = np.flatnonzero(changes(rows["anchor"].to_numpy()))
         before = bounds_of(pc.binary_length(rows["body"]).to_numpy() + 1)[firsts]
-        cuts = firsts[changes(before // block_bytes)].tolist()
+        cuts = firsts[changes(before // _INDEX_BYTES)].tolist()
         yield from (rows[first:after] for first, after in pairwise(cuts))
         waiting = [rows[first:] for first in cuts[-1:]]
     yield from waiting
