@@ -7,15 +7,17 @@ from its number by arithmetic, and so does the number from shard and slot.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.sqltext import constant
 from wardlight.llm.batches import scramble
 from wardlight.llm.columns import unwrap, whole_row
-from wardlight.operators.ordering import number_rows
+from wardlight.llm.tables import store
 from wardlight.sources.storage import Location
 
 _PASSES = 8
@@ -79,14 +81,15 @@ def assign_shards(df: DataFrame, shards: int, seed: int = 0, order: Sequence[str
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
+    rows = df.select(whole_row(), F.struct(*order).alias("key")).withColumn("tie", F.xxhash64(F.to_json("row")))
+    numbered, total = _number_rows(rows, ["key", "tie"])
+    permutation = FeistelPermutation(total, seed)
 
-    def shuffle(numbers: pa.Array, totals: pa.Array) -> pa.Array:
-        permutation = FeistelPermutation(int(totals.to_numpy().max(initial=0)), seed)
+    @F.arrow_udf("bigint")
+    def shuffle(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.apply(numbers.to_numpy()))
 
-    rows = df.select(whole_row(), F.struct(*order).alias("key")).withColumn("tie", F.xxhash64(F.to_json("row")))
-    numbered = number_rows(rows, [], ["key", "tie"]).withColumn("row_number", F.col("place") - 1)
-    placed = numbered.withColumn("position", F.arrow_udf(shuffle, "bigint")("row_number", "place_total"))
+    placed = numbered.withColumn("position", shuffle("row_number"))
     shard, slot = (F.col("position") % shards).cast("int"), F.expr(f"position DIV {shards:d}")
     return unwrap(placed, F.struct("row_number", shard.alias("shard"), slot.alias("slot")))
 
@@ -98,3 +101,14 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     """
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     Location(assigned.sparkSession, folder).publish(ordered.write.partitionBy("shard").parquet)
+
+
+def _number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add ``row_number`` with a single shuffle, and count the rows. The driver sees only the size of each range."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Such an id has the number of its task above bit 33, and counts the task's rows below.
+    ordered = store(ordered.withColumn("id", F.monotonically_increasing_id()))
+    task, within_task = F.shiftright("id", 33).cast("int"), F.col("id") % 2**33
+    sizes = dict(ordered.groupBy(task).count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    return ordered.withColumn("row_number", F.get(constant(before), task) + within_task), before[-1]
