@@ -53,7 +53,7 @@ def format_conversations(
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     # Inside a struct a null joins like any other value.
     rows = turns.select(
-        F.struct(F.isnull("conv_id").alias("last"), "conv_id").alias("conversation"),
+        F.struct("conv_id").alias("conversation"),
         F.struct(F.isnull("turn").alias("last"), "turn", digest(role, text).alias("content")).alias("step"),
         role.alias("role"),
         text.alias("text"),
@@ -89,10 +89,9 @@ def _prefixes(rows: DataFrame) -> DataFrame:
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """One ``conversation``, with its last ``part``, for each whole hash that is not also a proper prefix."""
+    lowest_id = F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation")
     wholes = prefixes.where("is_whole").groupBy(*_PREFIX)
-    wholes = wholes.agg(
-        F.min("conversation").alias("conversation"), F.max("part").alias("part"), F.count("*").alias("n_copies")
-    )
+    wholes = wholes.agg(lowest_id, F.max("part").alias("part"), F.count("*").alias("n_copies"))
     continued = prefixes.where(~F.col("is_whole")).select(*_PREFIX).distinct()
     return wholes.join(continued, _PREFIX, "left_anti").select("conversation", "part", "n_copies")
 
