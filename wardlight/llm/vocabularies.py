@@ -83,7 +83,8 @@ class Vocabulary:
         if Path(path).suffix not in readers:
             raise ValueError(f"{path} is not a {' or '.join(readers)} file")
         encode, is_fallback = readers[Path(path).suffix](path)
-        return cls(WordMemo(encode), np.array(is_fallback))
+        # Several vocabularies are used side by side, and these tokenise a forgotten word quickly.
+        return cls(WordMemo(encode, _MEMO_BYTES // 4), np.array(is_fallback))
 
 
 class TextEncoder:
