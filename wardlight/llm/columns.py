@@ -1,7 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,18 +65,25 @@ def span_total(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, one: total + one["end"] - one["start"])
 
 
-def merge_spans(spans: Column) -> Column:
-    """Sort spans, none of which lies inside another, and unite those that overlap or touch."""
+def merge_spans(spans: Column, starts: Sequence[str] = ("start",), ends: Sequence[str] = ("end",)) -> Column:
+    """Sort spans and unite those that overlap or touch.
+
+    A span may have its bounds in several units, such as words and bytes. The first pair of fields then decides.
+    """
+    names = [name for pair in zip(starts, ends) for name in pair]
 
     def merged(ordered: Column) -> Column:
         def gap_before(index: Column) -> Column:
-            return F.coalesce(F.get(ordered, index - 1)["end"] < F.get(ordered, index)["start"], F.lit(True))
+            return F.coalesce(F.get(ordered, index - 1)[ends[0]] < F.get(ordered, index)[starts[0]], F.lit(True))
+
+        def united(first: Column, last: Column) -> Column:
+            return F.struct(*((first if name in starts else last)[name].alias(name) for name in names))
 
         firsts = F.filter(ordered, lambda _, index: gap_before(index))
-        lasts = F.filter(ordered, lambda _, index: gap_before(index + 1))
-        return F.zip_with(firsts, lasts, lambda first, last: span(first["start"], last["end"]))
+        return F.zip_with(firsts, F.filter(ordered, lambda _, index: gap_before(index + 1)), united)
 
-    return let(F.sort_array(spans), merged)
+    # Sorting starts and ends apart covers the same ground, and leaves no span inside another.
+    return let(F.arrays_zip(*(F.sort_array(spans[name]).alias(name) for name in names)), merged)
 
 
 def gaps(spans: Column, length: Column) -> Column:

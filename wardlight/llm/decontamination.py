@@ -26,7 +26,7 @@ from wardlight.llm.batches import (
     share,
     window_hashes,
 )
-from wardlight.llm.columns import cut_bytes, let, unwrap, whole_row
+from wardlight.llm.columns import cut_bytes, merge_spans, unwrap, whole_row
 from wardlight.llm.tables import store
 from wardlight.operators.ordering import running_totals
 
@@ -97,20 +97,9 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
 
 def _unite(one: str, other: str) -> Column:
     """What two passes found in a document, together."""
-
-    def extend(runs: Column, hit: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last["end_word"], hit["end_word"]))
-        longer = longer.withField("end", F.greatest(last["end"], hit["end"]))
-        joined = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        return F.when(hit["first_word"] <= last["end_word"], joined).otherwise(F.array_append(runs, hit))
-
-    hits = F.sort_array(F.concat(f"{one}.hits", f"{other}.hits"))
-    return F.struct(
-        f"{one}.n_words",
-        let(hits, lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), extend)).alias("hits"),
-        F.sort_array(F.array_union(f"{one}.item_ids", f"{other}.item_ids")).alias("item_ids"),
-    )
+    hits = merge_spans(F.concat(f"{one}.hits", f"{other}.hits"), ("first_word", "start"), ("end_word", "end"))
+    item_ids = F.sort_array(F.array_union(f"{one}.item_ids", f"{other}.item_ids"))
+    return F.struct(f"{one}.n_words", hits.alias("hits"), item_ids.alias("item_ids"))
 
 
 def _normalised_words(texts: Texts) -> Words:
