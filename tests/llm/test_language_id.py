@@ -7,6 +7,7 @@ from tests.llm.support import ODD_DOCS, SYLLABLES, documents, prose, tally, writ
 from tests.support import by_key, frame, records, table_rows
 from wardlight.llm import jobs, language_id
 from wardlight.llm.language_id import Training, identify_language, train_language_model
+from wardlight.sources.storage import Location
 
 LABELLED = [(language, prose(seed, 60, language)) for language in SYLLABLES for seed in range(80)]
 
@@ -55,6 +56,13 @@ def test_training_does_not_depend_on_partitions_or_copies(spark, model):
     assert np.array_equal(again.embeddings, model.embeddings) and again.temperature == model.temperature
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    folder, docs = Location(spark, str(tmp_path / "model")), documents(spark, ODD_DOCS)
+    language_id.save_language_model(model, folder)
+    loaded = language_id.load_language_model(folder)
+    assert tally(identify_language(docs, loaded), "*") == tally(identify_language(docs, model), "*")
+
+
 def test_the_sample_is_bounded_and_shared_among_languages(spark):
     sample = language_id._sample(labelled(spark, [*LABELLED, ("rare", "only one")]), Training(max_documents=80))
     assert tally(sample, "lang") == {("north",): 20, ("south",): 20, ("east",): 20, ("rare",): 1}

@@ -13,11 +13,14 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.matrices import matrix_to_lists
 from wardlight.llm.batches import Texts, over_texts, share
 from wardlight.llm.columns import with_fields
+from wardlight.sources.storage import Location
 from wardlight.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -26,12 +29,14 @@ MIN_CONFIDENCE = 0.6
 _LONGEST_SUBWORD = 4
 _SUBWORDS_AT_ONCE = 1 << 14
 _CALIBRATE_ON_EVERY = 5
+_CALIBRATION = ("temperature", "half_evidence", "min_familiarity")
+_CARD, _EMBEDDINGS = "model.json", "embeddings.parquet"
 _BAG = "struct<subwords array<int>, shares array<float>, size bigint>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_documents`` bounds the sample, and with it the driver's memory. Languages share it equally."""
+    """``max_documents`` bounds the sample, and with it the memory for training. Languages share it equally."""
 
     max_documents: int = 3000
     bucket_bits: int = 18
@@ -152,6 +157,36 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     return with_fields(docs, over_texts(predict, "lang_pred string, score double, rejected boolean"))
 
 
+def save_language_model(model: LanguageModel, folder: Location) -> None:
+    """Publish a model as a JSON card and a table of the embeddings that training touched."""
+    buckets = np.flatnonzero(model.embeddings[:, -1])
+    table = pa.table({"bucket": buckets, "embedding": matrix_to_lists(model.embeddings[buckets])})
+    card = {
+        "languages": model.languages,
+        "bucket_bits": model.subwords.bucket_bits,
+        "weights": model.weights.tolist(),
+        **{name: float(getattr(model, name)) for name in _CALIBRATION},
+    }
+
+    def write(path: str) -> None:
+        staged = Location(folder.spark, path)
+        folder.spark.createDataFrame(table).write.parquet((staged / _EMBEDDINGS).path)
+        (staged / _CARD).write_json(card)
+
+    folder.publish(write)
+
+
+def load_language_model(folder: Location) -> LanguageModel:
+    """Read what ``save_language_model`` wrote, so that one model can serve corpora that have no labels."""
+    card, table = (folder / _CARD).read_json(), folder.spark.read.parquet((folder / _EMBEDDINGS).path).toArrow()
+    weights = np.float32(card["weights"])
+    embeddings = np.zeros((1 << card["bucket_bits"], len(weights) + 1), np.float32)
+    values = table["embedding"].combine_chunks().flatten().to_numpy()
+    embeddings[table["bucket"].to_numpy()] = values.reshape(-1, embeddings.shape[1])
+    calibration = {name: card[name] for name in _CALIBRATION}
+    return LanguageModel(tuple(card["languages"]), Subwords(card["bucket_bits"]), embeddings, weights, **calibration)
+
+
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     """Each language's share of distinct texts, numbered from 1 in ``turn``."""
     labelled = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())

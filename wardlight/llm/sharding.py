@@ -104,7 +104,7 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def _number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``row_number`` with a single shuffle, and count the rows. The driver sees only the size of each range."""
+    """Add ``row_number`` with a single shuffle, and count the rows. Only the size of each range is collected."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Such an id has the number of its task above bit 33, and counts the task's rows below.
     ordered = store(ordered.withColumn("id", F.monotonically_increasing_id()))
