@@ -22,7 +22,7 @@ from tests.support import (
 from wardlight.clinical import FEATURES
 from wardlight.functions.numbers import sigmoid, uniform
 from wardlight.operators.scoring import margin
-from wardlight.operators.training import Boosting, Forest, LearningSet, trees_to_keep
+from wardlight.operators.training import Boosting, Forest, LearningSet
 from wardlight.operators.tuning import boosting_trials
 from wardlight.plans import preparation, training
 from wardlight.plans.inputs import champion
@@ -141,7 +141,7 @@ def test_the_forest_ranks_unseen_stays_and_scores_the_same_when_loaded(spark, da
 def test_boosting_stops_early_and_converts_to_an_equal_bundle(spark, data_dir, tmp_path):
     scores = by_key(training.train_boosted_trees(spark, data_dir, output_dir=str(tmp_path)), "stay_id")
     (n_trees,) = {row["n_trees"] for row in scores.values()}
-    assert 1 < n_trees == read_json(tmp_path / "model" / "model.json")["n_trees"] < 500
+    assert 10 < n_trees == read_json(tmp_path / "model" / "model.json")["n_trees"] < 500
     assert area_on_test_stays(scores.values()) >= 0.6
 
     saved = Location(spark, str(tmp_path / "model"))
@@ -161,21 +161,25 @@ def test_training_needs_both_labels(spark):
         LearningSet.of(made_up_stays(spark).withColumn("label", F.lit(0)), ["noise", "signal"])
 
 
-def test_one_bad_tree_does_not_end_growth():
-    losses = [1.0, 1.1, 0.9, 0.9, 0.95, 0.91, 0.1]
-    assert [trees_to_keep(losses, patience) for patience in (1, 2, 3, 4)] == [1, 3, 3, 7]
-
-
-def test_boosting_keeps_the_best_beginning_of_a_full_run(spark):
-    stays, names = made_up_stays(spark), ["noise", "signal"]
-    data = LearningSet.of(stays.where("stay_id < 250"), names, stays.where("stay_id >= 250"))
-    assert dict(data.held_out.groupBy("label").sum("_weight").collect()) == pytest.approx({0: 75, 1: 75})
-    learner = Boosting(max_trees=40, max_depth=1, learning_rate=0.3, min_leaf_weight=5, patience=3)
-    losses = learner._grow(data, 40).evaluateEachIteration(data.held_out)
-    (kept,) = learner.fit(data).parts
-    # With more than three trees kept, the first six did not use up the patience and growth began again.
-    assert 3 < kept.getNumTrees == trees_to_keep(losses, 3) < 37
-    assert kept.evaluateEachIteration(data.held_out) == pytest.approx(losses[: kept.getNumTrees])
+@pytest.mark.parametrize(("patience", "kept", "grown"), [(1, 1, 2), (3, 3, 6), (4, 7, 8)])
+def test_one_bad_tree_does_not_end_growth(spark, monkeypatch, patience, kept, grown):
+    losses = [1.0, 1.1, 0.9, 0.9, 0.95, 0.91, 0.1, 0.2]
+    monkeypatch.setattr("wardlight.operators.training._loss_and_curvature", lambda rows: (losses.pop(0), 100.0))
+    stays = made_up_stays(spark)
+    model = Boosting(max_trees=8, step_rate=0, patience=patience).fit(LearningSet.of(stays, ["noise", "signal"], stays))
+    assert (model.n_trees, 8 - len(losses)) == (kept, grown)
+
+
+def test_every_tree_takes_a_shrunken_newton_step(spark):
+    stays = spark.range(100).selectExpr("id AS stay_id", "int(id % 5 = 0) AS label", "array(double(label)) AS features")
+    data = LearningSet.of(stays, ["telling"], stays.where("stay_id < 6"))
+    assert dict(data.rows.where("_held_out").groupBy("label").sum("_weight").collect()) == {0: 3, 1: 3}
+    model = Boosting(max_trees=5, learning_rate=0.1, step_rate=0.2, min_leaf_weight=1).fit(data)
+    chance, log_odds = 0.5, 0.0
+    for trees in (2, 2, 1):
+        log_odds += 0.1 * trees / chance
+        chance = 1 / (1 + np.exp(-log_odds))
+    assert dict(model.score(stays).select("label", "score").collect()) == pytest.approx({0: 1 - chance, 1: chance})
 
 
 def test_every_searched_setting_changes_the_scores(spark):

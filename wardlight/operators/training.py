@@ -12,15 +12,16 @@ from functools import partial
 from typing import ClassVar
 
 import numpy as np
-from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import DEFAULT_SEED, dot_product, sigmoid
+from wardlight.functions.sqltext import constant_sql
 from wardlight.session import run_together
 from wardlight.sources.storage import freeze
 
@@ -32,6 +33,9 @@ _GROVES = 8
 _FLAT_AXIS = 1e-12
 # Spark ML takes the least weight of a leaf as a share of all weight, which must stay below a half.
 _LARGEST_LEAF_SHARE = 0.499
+# The downward slope and the curvature of a row's log loss. The floor keeps their ratio, the Newton step, within 4.
+_RESIDUAL = "(label - 1 / (1 + exp(-_margin)))"
+_CURVATURE = f"greatest(0.5D / (1 + cosh(_margin)), abs({_RESIDUAL}) / 4, 1e-12)"
 
 _COLUMNS = {
     "featuresCol": "_vector",
@@ -88,10 +92,6 @@ class LearningSet:
     def train(self) -> DataFrame:
         return self.rows.where(~F.col("_held_out"))
 
-    @property
-    def held_out(self) -> DataFrame:
-        return self.rows.where("_held_out")
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -112,7 +112,7 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted forest or boosted model: the mean of one or more Spark ML ensembles, weighted by their sizes."""
+    """A fitted forest or boosted model: Spark ML ensembles, which are its groves or its boosting steps."""
 
     kind: str
     settings: Mapping[str, object]
@@ -125,11 +125,17 @@ class TreeModel:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
-        scored = df.withColumns({"_vector": array_to_vector("features"), "score": F.lit(0.0)})
-        for part in self.parts:
-            votes = F.col("score") + part.getNumTrees * vector_to_array("_probability")[1]
-            scored = part.transform(scored).withColumn("score", votes).drop("_probability", "_raw", "_prediction")
-        return scored.withColumn("score", F.col("score") / self.n_trees).drop("_vector")
+        scored = df.withColumns({"_vector": array_to_vector("features"), "_margin": F.lit(0.0)})
+        if self.kind == Boosting.kind:
+            for part in self.parts:
+                scored = _add_step(scored, part, self.settings["learning_rate"])
+            score = sigmoid(F.col("_margin"))
+        else:
+            for part in self.parts:
+                votes = F.col("_margin") + part.getNumTrees * vector_to_array("_probability")[1]
+                scored = part.transform(scored).withColumn("_margin", votes).drop("_probability", "_raw", "_prediction")
+            score = F.col("_margin") / self.n_trees
+        return scored.withColumn("score", score).drop("_vector", "_margin")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity gain."""
@@ -189,71 +195,75 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with log loss.
+    """Gradient-boosted trees with log loss: Spark ML's regression trees, fitted to Newton steps from a margin of 0.
 
-    Growth stops after ``patience`` trees that bring no new lowest loss on the held-out rows, and the trees up to the
-    lowest loss are kept. A leaf needs ``min_leaf_weight`` rows, and as much weight, where the average row weighs 1.
+    Spark ML's own booster gives its first tree full weight, stops without patience and makes one pass per level of
+    each tree. Here every tree enters at the learning rate, and the trees of a step share their passes and gradients.
+    A step has as many trees as add up to a rate of ``step_rate``; at 0, gradients are renewed after every tree.
+
+    Growth stops after ``patience`` trees without a new lowest loss on the held-out rows, and the steps up to the lowest
+    loss are kept. ``min_leaf_weight`` is the least curvature of the loss in a leaf: 1 is about four undecided rows.
     """
 
     kind: ClassVar[str] = "boosted"
     max_trees: int = 500
     learning_rate: float = 0.05
     max_depth: int = 6
-    min_leaf_weight: int = 50
+    min_leaf_weight: int = 20
     row_share: float = 0.8
     feature_share: float = 0.5
+    step_rate: float = 0.25
     patience: int = 50
     seed: int = DEFAULT_SEED
 
     def fit(self, data: LearningSet) -> TreeModel:
-        # Spark ML knows neither patience nor resuming. Under one seed, though, a longer run repeats a shorter one.
-        trees = min(2 * self.patience, self.max_trees) if data.n_held_out else self.max_trees
-        while True:
-            model = self._grow(data, trees)
-            kept = trees
-            if data.n_held_out:
-                kept = trees_to_keep(model.evaluateEachIteration(data.held_out), self.patience)
-            if trees == self.max_trees or trees - kept >= self.patience:
-                return TreeModel(self.kind, asdict(self), data.features, [_first_trees(model, kept)])
-            still_gaining = trees - kept < self.patience / 4
-            trees = min(3 * trees if still_gaining else kept + 2 * self.patience, self.max_trees)
-
-    def _grow(self, data: LearningSet, trees: int) -> GBTClassificationModel:
-        estimator = GBTClassifier(
-            maxIter=trees,
-            stepSize=self.learning_rate,
+        step_trees = max(1, round(self.step_rate / self.learning_rate))
+        rows, curvature = data.rows.withColumn("_margin", F.lit(0.0)), data.n_train / 4
+        seeds, steps = np.random.default_rng(self.seed), []
+        grown, kept_trees, kept_steps, lowest = 0, 0, 0, math.inf
+        while (trees := min(step_trees, self.max_trees - grown, kept_trees + self.patience - grown)) > 0:
+            steps.append(self._step(rows, trees, curvature, int(seeds.integers(1 << 40))))
+            rows, grown = freeze(_add_step(rows, steps[-1], self.learning_rate)), grown + trees
+            loss, curvature = _loss_and_curvature(rows)
+            if not data.n_held_out or loss < lowest:
+                kept_trees, kept_steps, lowest = grown, len(steps), loss
+        return TreeModel(self.kind, asdict(self), data.features, steps[:kept_steps])
+
+    def _step(self, rows: DataFrame, trees: int, curvature: float, seed: int) -> Model:
+        targets = rows.where("NOT _held_out").selectExpr(
+            "_vector", f"{_RESIDUAL} / {_CURVATURE} AS label", f"_weight * {_CURVATURE} AS _weight"
+        )
+        estimator = RandomForestRegressor(
+            numTrees=trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_weight,
-            minWeightFractionPerNode=min(self.min_leaf_weight / data.n_train, _LARGEST_LEAF_SHARE),
+            minWeightFractionPerNode=min(self.min_leaf_weight / curvature, _LARGEST_LEAF_SHARE),
+            bootstrap=False,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
+            seed=seed,
         )
-        return _fit(estimator, data.train)
+        return _fit(estimator, targets)
 
 
 Learner = Logistic | Forest | Boosting
 
 
-def trees_to_keep(losses: Sequence[float], patience: int) -> int:
-    """How many trees give the lowest loss that is seen before ``patience`` trees in a row fail to lower it."""
-    kept, lowest = 0, math.inf
-    for trees, loss in enumerate(losses, 1):
-        if loss < lowest:
-            kept, lowest = trees, loss
-        elif trees - kept >= patience:
-            break
-    return kept
+def _add_step(rows: DataFrame, step: Model, learning_rate: float) -> DataFrame:
+    """Add the trees of one boosting step to ``_margin``. Spark ML predicts their mean."""
+    margin = F.expr(f"_margin + {constant_sql(learning_rate * step.getNumTrees)} * _prediction")
+    return step.transform(rows).withColumn("_margin", margin).drop("_prediction")
 
 
-def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """Python has no way to shorten an ensemble, so the shorter one is made by its JVM constructor."""
-    constructor = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
-    return model._copyValues(GBTClassificationModel(constructor(model.uid, trees, weights, model.numFeatures, 2)))
+def _loss_and_curvature(rows: DataFrame) -> Row:
+    """The weighted log loss of the held-out rows, and its weighted curvature over the training rows."""
+    loss = "log1p(exp((1 - 2 * label) * _margin))"
+    return rows.selectExpr(
+        f"sum(if(_held_out, _weight * {loss}, 0))", f"sum(if(_held_out, 0, _weight * {_CURVATURE}))"
+    ).first()
 
 
 def _fit(estimator: Estimator, rows: DataFrame) -> Model:
     for name, column in _COLUMNS.items():
-        estimator.set(estimator.getParam(name), column)
+        if estimator.hasParam(name):
+            estimator.set(estimator.getParam(name), column)
     return estimator.fit(rows)

@@ -5,7 +5,8 @@ from dataclasses import asdict, fields, replace
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from wardlight.sources.storage import Location
 
 PREPROCESSOR_FILE = "preprocessor.json"
 MODEL_CARD = "model.json"
-_ENSEMBLE_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+_ENSEMBLE_CLASSES = {"forest": RandomForestClassificationModel, "boosted": RandomForestRegressionModel}
 
 
 def save_preprocessor(preprocessor: Preprocessor, folder: Location) -> None:
@@ -95,8 +96,7 @@ def _saved_trees(folder: Location, card: Mapping) -> list[dict[str, list]]:
         negatives, positives = (F.get("impurityStats", label) for label in (0, 1))
         value = ratio(positives, negatives + positives) / card["n_trees"]
     else:
-        # Spark ML's trees add up to half the log-odds, and the learning rate applies from the second tree on.
-        value = 2 * F.when(F.col("treeID") == 0, 1.0).otherwise(card["settings"]["learning_rate"]) * F.col("prediction")
+        value = card["settings"]["learning_rate"] * F.col("prediction")
     is_split = F.col("leftChild") != LEAF
     parts = (
         folder.spark.read.parquet((part / "data").path).select(F.lit(part.name).alias("part"), "treeID", "nodeData.*")
