@@ -40,6 +40,7 @@ def test_numbering_no_rows(spark):
 @pytest.mark.parametrize("small_group_rows", [0, ordering.SMALL_GROUP_ROWS])
 def test_quantiles_are_exact_far_beyond_the_sketch_size(spark, like_a_cluster, monkeypatch, small_group_rows):
     monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", small_group_rows)
+    monkeypatch.setattr("wardlight.operators.quantiles._TASKS_PER_MERGER", small_group_rows or 2)
     df = spark.range(0, 150_000, numPartitions=11).selectExpr(
         "double(id) AS ascending",
         "exp(pmod(xxhash64(id), 100000) / 3000) AS long_tail",

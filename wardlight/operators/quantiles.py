@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from wardlight.functions.sqltext import at_position
 from wardlight.operators.ordering import running_totals
 from wardlight.operators.reshape import cells
+from wardlight.session import shuffle_partitions
 
 # The sketch reports every 1/_STEPS quantile, with a random rank error well below one step. A margin of three steps
 # therefore never fails in practice; and should it, the second scan notices rather than misleads.
 _STEPS = 1000
 _MARGIN_STEPS = 3
 _SKETCH_SIZE = 4096
+_TASKS_PER_MERGER = 256
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,20 @@ def evenly_spaced_shares(steps: int) -> Column:
 def sketch_columns(df: DataFrame, columns: Sequence[str], **aggregates: Column) -> dict[str, Sketch]:
     """Sketch the columns that have a value. Further aggregates over ``value`` are computed in the same scan."""
     grid = F.kll_sketch_get_quantile_double("sketch", evenly_spaced_shares(_STEPS))
+    measures = (
+        F.count("value").alias("n"),
+        F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    values, mergers = cells(df, columns), shuffle_partitions(df.sparkSession) // _TASKS_PER_MERGER
+    if mergers > 1 and not aggregates:
+        # On a large cluster the tasks' sketches are merged in two steps, so that no task receives all of them.
+        values = values.withColumn("merger", F.spark_partition_id() % mergers)
+        values = values.groupBy("position", "merger").agg(*measures)
+        measures = (F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
     rows = (
-        cells(df, columns)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n"),
-            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
+        values.groupBy("position")
+        .agg(*measures)
         .withColumn("grid", F.when(F.col("n") > 0, grid))
         .where(F.col("n") > 0)
         .drop("sketch")
