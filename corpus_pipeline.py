@@ -34,7 +34,8 @@ def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     An edited document gets a new ``n_chars``. The others, null and empty texts among them, pass unchanged. Rows equal
     in id and text are one document, and documents without an id count as the latest.
     """
-    edited = delete_repeated_lines(docs.select(whole_row(), "doc_id", "text"))
+    without_text = whole_row().withField("text", F.lit("")).alias("row")
+    edited = delete_repeated_lines(docs.select(without_text, "doc_id", "text"))
     changed = F.col("n_removed_lines") > 0
     updates = [F.col("text")]
     if "n_chars" in docs.columns:
