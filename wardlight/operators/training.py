@@ -33,6 +33,8 @@ _GROVES = 8
 _FLAT_AXIS = 1e-12
 # Spark ML takes the least weight of a leaf as a share of all weight, which must stay below a half.
 _LARGEST_LEAF_SHARE = 0.499
+# Boosting keeps its margins in the cache, and cuts their lineage this often.
+_STEPS_PER_CHECKPOINT = 16
 # The downward slope and the curvature of a row's log loss. The floor keeps their ratio, the Newton step, within 4.
 _RESIDUAL = "(label - 1 / (1 + exp(-_margin)))"
 _CURVATURE = f"greatest(0.5D / (1 + cosh(_margin)), abs({_RESIDUAL}) / 4, 1e-12)"
@@ -223,10 +225,13 @@ class Boosting:
         grown, kept_trees, kept_steps, lowest = 0, 0, 0, math.inf
         while (trees := min(step_trees, self.max_trees - grown, kept_trees + self.patience - grown)) > 0:
             steps.append(self._step(rows, trees, curvature, int(seeds.integers(1 << 40))))
-            rows, grown = freeze(_add_step(rows, steps[-1], self.learning_rate)), grown + trees
+            before, rows, grown = rows, _add_step(rows, steps[-1], self.learning_rate), grown + trees
+            rows = rows.persist() if len(steps) % _STEPS_PER_CHECKPOINT else freeze(rows)
             loss, curvature = _loss_and_curvature(rows)
+            before.unpersist()
             if not data.n_held_out or loss < lowest:
                 kept_trees, kept_steps, lowest = grown, len(steps), loss
+        rows.unpersist()
         return TreeModel(self.kind, asdict(self), data.features, steps[:kept_steps])
 
     def _step(self, rows: DataFrame, trees: int, curvature: float, seed: int) -> Model:
