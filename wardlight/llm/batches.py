@@ -1,6 +1,8 @@
 """Batches of texts as NumPy arrays, for the work that runs inside tasks."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -153,12 +155,20 @@ def over_texts(compute: Callable[[Texts], Mapping[str, object]], schema: str, te
             values = compute(chunk)
             arrays = [pa.array(values[field.name], field.type) for field in fields]
             results.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        _release_freed_memory()
         return pa.concat_arrays(results)
 
     # The function is deterministic. Saying otherwise keeps a filter on its result from running it a second time.
     return F.arrow_udf(apply, struct).asNondeterministic()(text)
 
 
+def _release_freed_memory() -> None:
+    """A Python worker outlives its task, and its allocators would keep what they once needed from later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 class _ByValue:
     def __init__(self, value: object) -> None:
         self.pickled = cloudpickle.dumps(value)

@@ -1,11 +1,18 @@
 """The corpus tables, and intermediate tables in the shared folder."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.sources.storage import scratch_location
 from wardlight.sources.tables import table_location
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing needs the shuffles behind a stored table, so they are released at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,14 +24,13 @@ def store(df: DataFrame) -> DataFrame:
     """Write a DataFrame to the shared folder and read it back, so that it outlives the loss of any executor.
 
     Unlike a checkpoint, the table can be read column by column and tells the optimiser its true size, which matters
-    in loops. Nothing needs the shuffles behind it afterwards, so Spark is asked to release them at once.
+    in loops.
     """
     spark = df.sparkSession
     path = scratch_location(spark).path
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as afterwards:
+        for setting, value in _WHILE_STORING.items():
+            afterwards.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
         df.write.parquet(path, mode="append", compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
