@@ -34,7 +34,8 @@ def test_suffix_and_prefix_arrays_equal_plain_sorting(spark, like_a_cluster):
     sequences = [list("a" * 14), shared + ["a"], ["c", *shared, "b"], shared, shared, ["c"]]
     sequences += [rng.choices("abc", k=rng.randint(1, 9)) for _ in range(30)]
     rows = [(100 * n + i, 100 * n + len(one), one[i]) for n, one in enumerate(sequences) for i in range(len(one))]
-    ranked = by_key(suffix_array(store(frame(spark, rows, "position bigint, end bigint, symbol string"))), "rank")
+    symbols = store(frame(spark, rows, "position bigint, end bigint, symbol string"))
+    ranked = by_key(suffix_array(symbols, largest_window=10), "rank")
 
     positions = [ranked[rank]["position"] for rank in range(len(rows))]
     suffixes = ["".join(sequences[position // 100][position % 100 :]) for position in positions]

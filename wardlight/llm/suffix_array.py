@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from wardlight.llm.tables import store
 from wardlight.operators.ordering import running_totals
 
+# The most suffixes of equal rank that one task sorts together.
+LARGEST_WINDOW = 256
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
+
+def suffix_array(symbols: DataFrame, largest_window: int = LARGEST_WINDOW) -> DataFrame:
     """The ``rank`` of the suffix at each ``position``, from 0, and ``lcp``, its common prefix with the one before.
 
     ``symbols`` is a stored table of ``position``, ``end`` and an orderable ``symbol``. A sequence takes consecutive
@@ -22,48 +25,53 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     sorts before every symbol and matches nothing.
     """
     before = symbols.select("position", F.lag("symbol").over(_along_sequence()).alias("before"))
-    return _common_prefixes(store(_sort_suffixes(symbols).join(before, "position")), symbols)
+    return _common_prefixes(store(_sort_suffixes(symbols, largest_window).join(before, "position")), symbols)
 
 
 def _along_sequence() -> WindowSpec:
     return Window.partitionBy("end").orderBy("position")
 
 
-def _sort_suffixes(symbols: DataFrame) -> DataFrame:
+def _sort_suffixes(symbols: DataFrame, largest_window: int) -> DataFrame:
     """Rank by the first symbol, then by the first 2, 4, 8 and so on. A sequence leaves once its suffixes are settled.
 
     A rank is the number of suffixes known to be smaller, so it is final as soon as no other suffix shares it.
+    ``matched`` records the depth at which a suffix last parted from those ranked before it. In the end it therefore
+    shares at least that many symbols with its predecessor, and fewer than twice as many.
     """
-    start = {"rank": F.lit(0).cast("bigint"), "settled": F.lit(False), "matched": F.lit(0)}
-    working = symbols.select("position", "end", F.col("symbol").alias("next")).withColumns(start)
+    start = {"rank": F.lit(0).cast("bigint"), "matched": F.lit(0)}
+    counted = _count_in_slices(symbols.select("position", "end", F.col("symbol").alias("next")).withColumns(start))
     whole_sequence = _along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    finished, depth = [], 0
-    while not finished or not working.isEmpty():
-        refined = _split_ties(working, depth)
+    tied, finished, depth = F.col("tied"), [], 0
+    while True:
+        matched = F.when(F.col("smaller") > 0, depth).otherwise(F.col("matched"))
+        refined = counted.withColumns({"rank": F.col("rank") + F.col("smaller"), "matched": matched}).drop("smaller")
         depth = max(1, 2 * depth)
         ahead = F.coalesce(F.lead("rank", depth).over(_along_sequence()), -F.col("end"))
-        state = store(refined.withColumns({"next": ahead, "done": F.bool_and("settled").over(whole_sequence)}))
+        state = store(refined.withColumns({"next": ahead, "done": F.max(tied).over(whole_sequence) == 1}))
         finished.append(state.where("done").select("position", "end", "rank", "matched"))
-        working = state.where(~F.col("done"))
-    return reduce(DataFrame.union, finished)
 
+        largest_tie = state.agg(F.max(tied)).first()[0] or 1
+        if largest_tie == 1:
+            return reduce(DataFrame.union, finished)
+        counted = _count_in_windows(state.where(~F.col("done") & (tied <= largest_window)))
+        if largest_tie > largest_window:
+            counted = counted.unionByName(_count_in_slices(state.where(tied > largest_window)))
 
-def _split_ties(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Order the suffixes that agree on ``depth`` symbols by what comes ``next``.
 
-    ``matched`` records the depth at which a suffix last parted from those ranked before it. In the end it therefore
-    shares at least that many symbols with its predecessor, and fewer than twice as many.
-    """
-    ties = suffixes.where(~F.col("settled")).groupBy("rank", "next").count()
-    ties = running_totals(ties, ["rank"], ["next"], {"through": F.col("count")})
-    ties = ties.select("rank", "next", "count", (F.col("through") - F.col("count")).alias("smaller"))
-    return suffixes.join(ties, ["rank", "next"], "left").select(
-        "position",
-        "end",
-        (F.col("rank") + F.coalesce("smaller", F.lit(0))).alias("rank"),
-        (F.col("settled") | (F.col("count") == 1)).alias("settled"),
-        F.when(F.col("smaller") > 0, depth).otherwise(F.col("matched")).alias("matched"),
-    )
+def _count_in_windows(suffixes: DataFrame) -> DataFrame:
+    """Among the suffixes of the same rank, count those that are ``smaller`` and those ``tied`` by what comes next."""
+    by_next = Window.partitionBy("rank").orderBy("next")
+    peers = by_next.rangeBetween(Window.currentRow, Window.currentRow)
+    return suffixes.withColumns({"smaller": F.rank().over(by_next) - 1, "tied": F.count("*").over(peers)})
+
+
+def _count_in_slices(suffixes: DataFrame) -> DataFrame:
+    """The same as ``_count_in_windows``, for ranks that any number of suffixes share."""
+    ties = suffixes.groupBy("rank", "next").agg(F.count("*").alias("tied"))
+    ties = running_totals(ties, ["rank"], ["next"], {"through": F.col("tied")})
+    ties = ties.select("rank", "next", "tied", (F.col("through") - F.col("tied")).alias("smaller"))
+    return suffixes.drop("tied").join(ties, ["rank", "next"])
 
 
 def _common_prefixes(ranked: DataFrame, symbols: DataFrame) -> DataFrame:
