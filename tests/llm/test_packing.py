@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from wardlight.llm.vocabularies import TOKEN_LISTS, TextEncoder, WordMemo, token
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def tokenizers(request):
     path = tokenizer_file(request.param)
-    return path, Tokenizer.from_file(path), TextEncoder(path)
+    return path, Tokenizer.from_file(path), TextEncoder(Path(path).read_bytes())
 
 
 def plain_ids(tokenizer, text):

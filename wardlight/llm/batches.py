@@ -169,14 +169,21 @@ def _release_freed_memory() -> None:
         c_library.malloc_trim(0)
 
 
-class _ByValue:
-    def __init__(self, value: object) -> None:
-        self.pickled = cloudpickle.dumps(value)
+class _Call:
+    """Unpickles as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: object) -> None:
+        self.call = function, arguments
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self.pickled,)
+        return self.call
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code. A Python worker keeps it from task to task."""
-    return spark.sparkContext.broadcast(_ByValue(value))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(value)))
+
+
+def per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Broadcast:
+    """Like ``share``, for an object that is larger than its arguments: each worker builds its own."""
+    return share(spark, _Call(build, *arguments))

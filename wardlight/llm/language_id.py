@@ -2,14 +2,15 @@
 
 A text is the mean of the embeddings of its hashed letter n-grams, and a linear softmax on that mean names its language
 (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017). The model is trained by stochastic gradient
-descent on a bounded sample that executors choose and prepare. It has a fixed size and is broadcast for prediction.
+descent in one task, on a sample of bounded size. Its own size is bounded too, and it is broadcast for prediction.
 """
 
 import sys
 import unicodedata
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import product
 
 import numpy as np
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.matrices import matrix_to_lists
-from wardlight.llm.batches import Texts, over_texts, share
+from wardlight.llm.batches import Texts, over_texts, per_worker, share
 from wardlight.llm.columns import with_fields
+from wardlight.sources.outputs import read_output, write_table
 from wardlight.sources.storage import Location
 from wardlight.sources.tables import small_table
 
@@ -29,8 +30,12 @@ MIN_CONFIDENCE = 0.6
 _LONGEST_SUBWORD = 4
 _SUBWORDS_AT_ONCE = 1 << 14
 _CALIBRATE_ON_EVERY = 5
-_CALIBRATION = ("temperature", "half_evidence", "min_familiarity")
-_CARD, _EMBEDDINGS = "model.json", "embeddings.parquet"
+_MODEL = (
+    "languages array<string>, buckets array<bigint>, embeddings array<float>, weights array<float>, dimensions bigint, "
+    "bucket_bits bigint, temperature double, half_evidence double, min_familiarity double"
+)
+_ARRAYS = ("buckets", "embeddings", "weights")
+_NUMBERS = ("bucket_bits", "temperature", "half_evidence", "min_familiarity")
 _BAG = "struct<subwords array<int>, shares array<float>, size bigint>"
 
 
@@ -80,18 +85,49 @@ class Subwords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained identifier. The last column of ``embeddings`` is 1 for the buckets that training saw."""
+    """A trained identifier. It has a row of ``embeddings`` for each of the ``buckets`` that training saw."""
 
-    languages: tuple[str, ...]
-    subwords: Subwords
+    languages: Sequence[str]
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
+    bucket_bits: int
     temperature: float = 1.0
     # A text of this many subwords has its logits halved: the less evidence, the less confidence.
     half_evidence: float = 0.0
     # The least share of subwords known from training; below it a text is taken to be in some other language.
     min_familiarity: float = 0.0
 
+    @cached_property
+    def subwords(self) -> Subwords:
+        return Subwords(self.bucket_bits)
+
+    @cached_property
+    def by_bucket(self) -> np.ndarray:
+        """Every bucket's embedding, followed by a 1 if training saw the bucket. The others are all zeros."""
+        table = np.zeros((1 << self.bucket_bits, len(self.weights) + 1), np.float32)
+        table[self.buckets, :-1], table[self.buckets, -1] = self.embeddings, 1
+        return table
+
+    def to_table(self) -> pa.Table:
+        """The model as one row."""
+        return pa.table(
+            {
+                "languages": pa.array([self.languages], pa.list_(pa.string())),
+                **{name: [getattr(self, name).ravel()] for name in _ARRAYS},
+                "dimensions": [len(self.weights)],
+                **{name: [getattr(self, name)] for name in _NUMBERS},
+            }
+        )
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "LanguageModel":
+        """The model that ``to_table`` described."""
+        languages, dimensions = table["languages"][0].as_py(), table["dimensions"][0].as_py()
+        buckets, embeddings, weights = (table[name][0].values.to_numpy() for name in _ARRAYS)
+        matrices = embeddings.reshape(len(buckets), dimensions), weights.reshape(dimensions, len(languages))
+        return cls(languages, buckets, *matrices, **{name: table[name][0].as_py() for name in _NUMBERS})
+
     def probabilities(self, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The calibrated probability of each language, for mean embeddings of ``sizes`` subwords."""
         evidence = sizes / np.maximum(sizes + self.half_evidence, 1)
@@ -99,13 +135,13 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str], min_confidence: float = MIN_CONFIDENCE) -> dict[str, np.ndarray]:
         """The columns of ``identify_language`` for some texts."""
-        means, sizes = np.zeros((len(texts), self.embeddings.shape[1])), np.zeros(len(texts))
+        means, sizes = np.zeros((len(texts), self.by_bucket.shape[1])), np.zeros(len(texts))
         ones = np.ones(_SUBWORDS_AT_ONCE, np.float32)
         for row, text in enumerate(texts):
             subwords = self.subwords.of(text)
             sizes[row] = len(subwords)
             for start in range(0, len(subwords), _SUBWORDS_AT_ONCE):
-                vectors = self.embeddings.take(subwords[start : start + _SUBWORDS_AT_ONCE], axis=0)
+                vectors = self.by_bucket.take(subwords[start : start + _SUBWORDS_AT_ONCE], axis=0)
                 means[row] += ones[: len(vectors)] @ vectors / len(subwords)
 
         if not self.languages:
@@ -127,6 +163,12 @@ class _Example:
     language: str
     calibrates: bool
 
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "_Example":
+        size, language, turn = (row[name].as_py() for name in ("size", "lang", "turn"))
+        subwords, shares = (row[name].values.to_numpy() for name in ("subwords", "shares"))
+        return cls(subwords, shares, size, language, turn % _CALIBRATE_ON_EVERY == 0)
+
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``training.max_documents`` rows, chosen by a hash of the text.
@@ -135,10 +177,15 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     fifth is kept from training and sets the calibration. Rows without a language or a letter are ignored, and copies
     count once. If none is left, the model knows no language.
     """
-    subwords = Subwords(training.bucket_bits)
-    examples = _examples(labelled, subwords, training)
-    model = _descend([example for example in examples if not example.calibrates], subwords, training)
-    return _calibrate(model, [example for example in examples if example.calibrates])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [_Example.of(row) for batch in batches for row in batch.to_struct_array()]
+        model = _descend([example for example in examples if not example.calibrates], training)
+        yield from _calibrate(model, [example for example in examples if example.calibrates]).to_table().to_batches()
+
+    examples = _examples(labelled, training).repartition(1).sortWithinPartitions("lang", "turn", "size")
+    fitted = examples.mapInArrow(fit, _MODEL).toArrow()
+    return LanguageModel.from_table(fitted) if fitted.num_rows else _descend([], training)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -158,33 +205,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
 
 
 def save_language_model(model: LanguageModel, folder: Location) -> None:
-    """Publish a model as a JSON card and a table of the embeddings that training touched."""
-    buckets = np.flatnonzero(model.embeddings[:, -1])
-    table = pa.table({"bucket": buckets, "embedding": matrix_to_lists(model.embeddings[buckets])})
-    card = {
-        "languages": model.languages,
-        "bucket_bits": model.subwords.bucket_bits,
-        "weights": model.weights.tolist(),
-        **{name: float(getattr(model, name)) for name in _CALIBRATION},
-    }
-
-    def write(path: str) -> None:
-        staged = Location(folder.spark, path)
-        folder.spark.createDataFrame(table).write.parquet((staged / _EMBEDDINGS).path)
-        (staged / _CARD).write_json(card)
-
-    folder.publish(write)
+    """Publish a model as a Parquet table of one row."""
+    write_table(folder.spark.createDataFrame(model.to_table()), folder)
 
 
 def load_language_model(folder: Location) -> LanguageModel:
     """Read what ``save_language_model`` wrote, so that one model can serve corpora that have no labels."""
-    card, table = (folder / _CARD).read_json(), folder.spark.read.parquet((folder / _EMBEDDINGS).path).toArrow()
-    weights = np.float32(card["weights"])
-    embeddings = np.zeros((1 << card["bucket_bits"], len(weights) + 1), np.float32)
-    values = table["embedding"].combine_chunks().flatten().to_numpy()
-    embeddings[table["bucket"].to_numpy()] = values.reshape(-1, embeddings.shape[1])
-    calibration = {name: card[name] for name in _CALIBRATION}
-    return LanguageModel(tuple(card["languages"]), Subwords(card["bucket_bits"]), embeddings, weights, **calibration)
+    return LanguageModel.from_table(read_output(folder, _MODEL).toArrow())
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
@@ -205,16 +232,15 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     return drawn.select("lang", "text", turn.alias("turn")).where(F.col("turn") <= quota)
 
 
-def _examples(labelled: DataFrame, subwords: Subwords, training: Training) -> list[_Example]:
-    shared = share(labelled.sparkSession, subwords)
+def _examples(labelled: DataFrame, training: Training) -> DataFrame:
+    """The bags of subwords of the sampled texts and of their excerpts."""
+    subwords = per_worker(labelled.sparkSession, Subwords, training.bucket_bits)
 
     def bags(texts: Texts) -> dict[str, list]:
-        return {"bags": [[shared.value.bag(text), shared.value.bag(_excerpt(text))] for text in texts.decoded()]}
+        return {"bags": [[subwords.value.bag(text), subwords.value.bag(_excerpt(text))] for text in texts.decoded()]}
 
     prepared = _sample(labelled, training).withColumn("prepared", over_texts(bags, f"bags array<{_BAG}>"))
-    prepared = prepared.select("lang", "turn", F.inline("prepared.bags")).where(F.col("size") > 0)
-    rows = prepared.toArrow().to_pandas().sort_values(["lang", "turn", "size"]).itertuples()
-    return [_Example(row.subwords, row.shares, row.size, row.lang, row.turn % _CALIBRATE_ON_EVERY == 0) for row in rows]
+    return prepared.select("lang", "turn", F.inline("prepared.bags")).where(F.col("size") > 0)
 
 
 def _excerpt(text: str) -> str:
@@ -230,12 +256,12 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _descend(examples: Sequence[_Example], subwords: Subwords, training: Training) -> LanguageModel:
+def _descend(examples: Sequence[_Example], training: Training) -> LanguageModel:
     """Minimise the log loss one example at a time, with a step that falls linearly to 0."""
     languages = sorted({example.language for example in examples})
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
-    seen = np.zeros((len(embeddings), 1), np.float32)
+    seen = np.zeros(len(embeddings), bool)
     weights = np.float32(random.normal(size=(training.dimensions, len(languages))) / np.sqrt(training.dimensions))
 
     order = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
@@ -249,8 +275,8 @@ def _descend(examples: Sequence[_Example], subwords: Subwords, training: Trainin
         pull = example.shares * (step / (example.shares @ example.shares))
         embeddings[example.subwords] = vectors - np.outer(pull, weights @ error)
         weights -= np.outer(mean, error) * (step / (1 + mean @ mean) / training.dimensions)
-        seen[example.subwords] = 1
-    return LanguageModel(tuple(languages), subwords, np.hstack([embeddings, seen]), weights)
+        seen[example.subwords] = True
+    return LanguageModel(languages, np.flatnonzero(seen), embeddings[seen], weights, training.bucket_bits)
 
 
 def _calibrate(model: LanguageModel, examples: Sequence[_Example]) -> LanguageModel:
@@ -258,14 +284,14 @@ def _calibrate(model: LanguageModel, examples: Sequence[_Example]) -> LanguageMo
     examples = [example for example in examples if example.language in model.languages]
     if not examples:
         return model
-    means = np.array([example.shares @ model.embeddings[example.subwords] for example in examples], np.float64)
+    means = np.array([example.shares @ model.by_bucket[example.subwords] for example in examples], np.float64)
     sizes = np.array([example.size for example in examples])
     truth = np.array([[example.language == language for language in model.languages] for example in examples])
     # Softened as by one more example of each language, a flawless sample does not claim certainty.
     targets = (truth * len(examples) + 1) / (len(examples) + len(model.languages))
 
     candidates = (
-        replace(model, temperature=temperature, half_evidence=half_evidence)
+        replace(model, temperature=temperature, half_evidence=float(half_evidence))
         for temperature, half_evidence in product(np.geomspace(1 / 16, 16, 33), (0, 4, 16, 32, 64, 128, 256))
     )
     best = max(candidates, key=lambda one: np.sum(targets * np.log(one.probabilities(means, sizes) + 1e-300)))

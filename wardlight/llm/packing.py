@@ -7,13 +7,14 @@ are computed once and shuffled once.
 """
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import CHUNK_BYTES, Texts, bounds_of, over_texts, owners, ranges, scramble, share
+from wardlight.llm.batches import CHUNK_BYTES, Texts, bounds_of, over_texts, owners, per_worker, ranges, scramble
 from wardlight.llm.columns import IDENTITY, identity
 from wardlight.llm.tables import store
 from wardlight.llm.vocabularies import TextEncoder
@@ -22,6 +23,7 @@ from wardlight.operators.ordering import running_totals
 SEQUENCE_LENGTH = 2048
 
 _ID_TYPE = np.dtype("<u4")
+_TOKENISED = "ids binary, doc_tokens bigint, curve_key bigint"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "curve_key bigint, ids binary"
@@ -39,23 +41,15 @@ def pack_documents(
 
     A null or empty text is ``end_id`` alone. Repeated rows are each packed, and other columns are ignored.
     """
-    encoder = TextEncoder(tokenizer_file)
-    stored_type = np.dtype("<u2") if max(encoder.size - 1, end_id) < 1 << 16 else _ID_TYPE
-    shared = share(docs.sparkSession, (encoder, _directions(encoder.size, dimensions)))
-
-    def tokenise(texts: Texts) -> dict[str, object]:
-        text_encoder, directions = shared.value
-        ids, bounds = text_encoder.encode(texts)
-        sizes = np.diff(bounds) + 1
-        closed = np.insert(ids.astype(stored_type), bounds[1:], end_id)
-        return {"ids": _as_bytes(closed, sizes), "doc_tokens": sizes, "curve_key": _curve_keys(ids, bounds, directions)}
+    definition = Path(tokenizer_file).read_bytes()
+    tokeniser = per_worker(docs.sparkSession, _Tokeniser, definition, end_id, dimensions)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, ids in Texts.of(batch["ids"]).chunks(CHUNK_BYTES):
-                yield _pieces(batch.slice(first, len(ids)), ids.data.view(stored_type), sequence_length)
+                yield _pieces(batch.slice(first, len(ids)), ids.data, sequence_length)
 
-    tokens = over_texts(tokenise, "ids binary, doc_tokens bigint, curve_key bigint").alias("tokens")
+    tokens = over_texts(lambda texts: tokeniser.value.tokenise(texts), _TOKENISED).alias("tokens")
     tokenised = docs.select(F.col("doc_id").cast("bigint"), *identity(), tokens)
     tokenised = store(tokenised.select("doc_id", *IDENTITY, "tokens.*", F.monotonically_increasing_id().alias("row")))
 
@@ -102,10 +96,21 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _directions(tokens: int, dimensions: int) -> np.ndarray:
-    """A hashed coordinate of mean 0 and variance 1 for every axis and token."""
-    uniform = scramble(np.arange(dimensions * tokens)) / 2**64
-    return np.sqrt(12) * (uniform - 0.5).reshape(dimensions, tokens)
+class _Tokeniser:
+    """Gives documents their ids, in two bytes each where the vocabulary allows, and their place on the curve."""
+
+    def __init__(self, definition: bytes, end_id: int, dimensions: int) -> None:
+        self.encoder, self.end_id = TextEncoder(definition), end_id
+        self.stored_type = np.dtype("<u2") if max(self.encoder.size - 1, end_id) < 1 << 16 else _ID_TYPE
+        # A hashed coordinate of mean 0 and variance 1 for every axis and token.
+        uniform = scramble(np.arange(dimensions * self.encoder.size)) / 2**64
+        self.directions = np.sqrt(12) * (uniform - 0.5).reshape(dimensions, -1)
+
+    def tokenise(self, texts: Texts) -> dict[str, object]:
+        ids, bounds = self.encoder.encode(texts)
+        closed, sizes = np.insert(ids.astype(self.stored_type), bounds[1:], self.end_id), np.diff(bounds) + 1
+        keys = _curve_keys(ids, bounds, self.directions)
+        return {"ids": _as_bytes(closed, sizes), "doc_tokens": sizes, "curve_key": keys}
 
 
 def _curve_keys(ids: np.ndarray, bounds: np.ndarray, directions: np.ndarray) -> np.ndarray:
@@ -124,9 +129,10 @@ def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return Texts(ids.view(np.uint8), bounds_of(sizes) * ids.itemsize).to_arrow().cast(pa.binary())
 
 
-def _pieces(docs: pa.RecordBatch, ids: np.ndarray, sequence_length: int) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, id_bytes: np.ndarray, sequence_length: int) -> pa.RecordBatch:
     """Cut documents that have ``before`` ids ahead of them at every multiple of the sequence length."""
     before, sizes = docs["before"].to_numpy(), docs["doc_tokens"].to_numpy()
+    ids = id_bytes.view(f"<u{len(id_bytes) // sizes.sum()}")
     first = before // sequence_length
     counts = (before + sizes - 1) // sequence_length - first + 1
     doc, sequence = owners(bounds_of(counts)), ranges(first, counts)

@@ -88,14 +88,14 @@ class Vocabulary:
 
 
 class TextEncoder:
-    """Gives whole texts the ids that a ``tokenizers`` JSON file gives them, without added special tokens.
+    """Gives whole texts the ids that a ``tokenizers`` JSON definition gives them, without added special tokens.
 
     A tokenizer that drops white space and splits off punctuation sees each word alone, so its texts are put together
     from remembered words.
     """
 
-    def __init__(self, path: str) -> None:
-        tokenizer = Tokenizer.from_file(path)
+    def __init__(self, definition: bytes) -> None:
+        tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.size = tokenizer.get_vocab_size()
