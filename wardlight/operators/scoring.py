@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import dot_product, sigmoid, sum_sql
+from wardlight.functions.numbers import dot_product, sigmoid
 from wardlight.functions.sqltext import array_sql, constant_sql, quoted
 from wardlight.operators.bundles import LARGEST_VALUE, Bundle
 from wardlight.operators.engineering import engineer
 from wardlight.operators.matrix_scoring import tree_margin
 from wardlight.operators.reshape import union_all, vector
+from wardlight.session import spread
+
+_LINEAR_MODELS = (
+    "array<struct<version string, bias double, "
+    "terms array<struct<source int, mean double, scale double, weight double>>>>"
+)
 
 
 def standardise(df: DataFrame, bundle: Bundle, keep: Sequence[str], values: Sequence[str] | None = None) -> DataFrame:
@@ -65,25 +71,19 @@ def is_usable_vector(values: Column, width: int) -> Column:
 
 def _score_with_linear(df: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     names = list(dict.fromkeys(feature for bundle in bundles for feature in bundle.features))
-    width = max(len(bundle.features) for bundle in bundles)
-
-    def coefficients(bundle: Bundle) -> str:
-        spare = width - len(bundle.features)
-        fields = {
-            "version": bundle.version,
-            "bias": bundle.bias,
-            "source": [names.index(feature) for feature in bundle.features] + [0] * spare,
-            "mean": [*bundle.mean] + [0.0] * spare,
-            "scale": [scale or 1.0 for scale in bundle.scale] + [1.0] * spare,
-            "weight": [*bundle.weights] + [0.0] * spare,
-        }
-        return f"struct({', '.join(f'{constant_sql(value)} AS {name}' for name, value in fields.items())})"
-
-    values = (_centred_sql(f"raw[source[{at}]]", f"mean[{at}]", f"scale[{at}]") for at in range(width))
-    total = sum_sql([f"weight[{at}] * {_bounded_sql(value)}" for at, value in enumerate(values)])
-    paired = df.select(*keep, vector(names).alias("raw"))
-    paired = paired.select("*", F.inline(F.expr(array_sql(map(coefficients, bundles)))))
-    return paired.withColumn("score", sigmoid(F.col("bias") + F.expr(total)))
+
+    def model_sql(bundle: Bundle) -> str:
+        scales = (scale or 1.0 for scale in bundle.scale)
+        terms = zip(map(names.index, bundle.features), bundle.mean, scales, bundle.weights)
+        listed = array_sql(f"struct({', '.join(map(constant_sql, term))})" for term in terms)
+        return f"struct({constant_sql(bundle.version)}, {constant_sql(bundle.bias)}, {listed})"
+
+    # Written out term by term, the sum would be a method too long for the JVM to compile.
+    value = _bounded_sql(_centred_sql("raw[term.source]", "term.mean", "term.scale"))
+    total = F.expr(f"aggregate(terms, 0D, (total, term) -> total + term.weight * {value})")
+    models = F.expr(array_sql(map(model_sql, bundles))).cast(_LINEAR_MODELS)
+    paired = spread(df.select(*keep, vector(names).alias("raw")), "raw").select("*", F.inline(models))
+    return paired.withColumn("score", sigmoid(F.col("bias") + total))
 
 
 def _centred_sql(value: str, mean: str, scale: str) -> str:
