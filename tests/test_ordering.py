@@ -68,7 +68,7 @@ def skewed_events(spark):
     return spark.range(9000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 100 > 1 THEN id % 500 END AS key")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     events = skewed_events(spark)
     lookup = spark.range(600).selectExpr("id % 400 AS key", "id AS detail")
@@ -84,3 +84,11 @@ def test_salted_join_spreads_even_identical_rows_of_a_hot_key(spark, like_a_clus
     tasks = [row["task"] for row in records(joined.withColumn("task", F.spark_partition_id())) if row["key"] == 7]
     assert len(tasks) >= 3000
     assert max(np.bincount(tasks)) < len(tasks) / 2
+
+
+def test_salted_join_takes_rows_with_maps_and_a_strategy(spark, capsys):
+    events = skewed_events(spark).withColumn("tags", F.create_map(F.lit("unit"), F.lit("bpm")))
+    joined = salted_join(events, spark.range(500).toDF("key"), ["key"], lookup_hint="shuffle_hash")
+    assert [row["tags"] for row in joined.collect()] == [{"unit": "bpm"}] * events.dropna().count()
+    joined.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out

@@ -32,22 +32,30 @@ def join_lookup(
 
 
 def salted_join(
-    events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", measured_share: float = 1.0
+    events: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    measured_share: float = 1.0,
+    lookup_hint: str | None = None,
 ) -> DataFrame:
     """An inner or left-sided shuffle join that cuts each hot key into pieces and repeats only that key's lookup rows.
 
     Spark's adaptive skew handling does not help here: it stands back when an aggregate on the same key follows. Key
     sizes are estimated from ``measured_share`` of the events. That decides only where rows go; every row is joined.
+    ``lookup_hint`` names a join strategy, such as ``shuffle_hash``; without one, Spark chooses.
     """
     keys = list(keys)
     hot_keys = F.broadcast(_hot_keys(events.select(*keys).sample(measured_share, seed=0), keys))
     pieces = F.coalesce("_pieces", F.lit(1))
+    # As text, a row can be hashed even if it holds maps.
+    content = F.struct(*events.columns).cast("string")
     # The partition id spreads identical rows too; unlike a random number it is the same on a retried task.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *events.columns), pieces)
+    salt = F.when(pieces > 1, F.pmod(F.xxhash64(F.spark_partition_id(), content), pieces)).otherwise(0)
     salted = events.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_pieces")
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_pieces")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint(lookup_hint) if lookup_hint else repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(events: DataFrame, keys: list[str]) -> DataFrame:
