@@ -58,6 +58,12 @@ def tally(df: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in df.select(*columns).collect())
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage puts out."""
+    sizes = tally(df.select(F.spark_partition_id().alias("task")), "task")
+    return max(sizes.values()) / sizes.total()
+
+
 def write_table(folder: Path, name: str, **columns: Sequence) -> None:
     """Write an input table, whose ids and counts are integers and whose other columns are text."""
     types = {column: pa.int64() if column.endswith(("_id", "_chars", "turn")) else pa.string() for column in columns}

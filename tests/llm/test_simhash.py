@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import ODD_DOCS, documents, prose, tally, write_documents
+from tests.llm.support import ODD_DOCS, documents, largest_task_share, prose, tally, write_documents
 from tests.support import frame, table_rows
 from wardlight.llm import jobs
 from wardlight.llm.components import connected_components
@@ -86,6 +86,13 @@ def test_one_row_of_each_group_stays(spark):
     assert tally(kept, "doc_id") == Counter((doc_id,) for doc_id in (2, 4, 9001, None, 9004, 9005, 9005, -9006))
 
 
+def test_a_large_group_of_copies_is_spread_over_the_tasks(spark, like_a_cluster):
+    docs = [(number, prose(number if number % 3 else 0, 20)) for number in range(900)]
+    groups = near_duplicate_groups(documents(spark, docs))
+    assert tally(groups, "doc_id", "component_id") == Counter((n, n if n % 3 else 0) for n, _ in docs)
+    assert largest_task_share(groups) < 0.25
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

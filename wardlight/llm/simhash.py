@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from wardlight.llm.batches import Texts, bounds_of, over_texts, owners, ranges
 from wardlight.llm.columns import IDENTITY, identity, whole_row
 from wardlight.llm.components import connected_components
-from wardlight.llm.tables import store
+from wardlight.llm.tables import join_evenly, store
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -46,7 +46,8 @@ def near_duplicate_groups(
     members = _members(prints, max_distance)
     groups = store(members.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id")))
     labels = store(members.join(groups, "root").select("fingerprint", "component_id"))
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labelled = join_evenly(prints.select("doc_id", "fingerprint"), labels, "fingerprint")
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

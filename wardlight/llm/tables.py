@@ -1,9 +1,11 @@
-"""The corpus tables, and intermediate tables in the shared folder."""
+"""The corpus tables, intermediate tables in the shared folder, and joins between them."""
 
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.operators.joins import salted_join
+from wardlight.session import shuffle_partitions
 from wardlight.sources.storage import scratch_location
 from wardlight.sources.tables import table_location
 
@@ -13,6 +15,8 @@ _WHILE_STORING = {
     # A batch of texts is held several times over, in the JVM and in Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# Hot keys are looked for among this many rows for each shuffle task, however large the table is.
+_MEASURED_ROWS_PER_TASK = 500
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +38,13 @@ def store(df: DataFrame) -> DataFrame:
             spark.conf.set(setting, value)
         df.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_evenly(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a narrow lookup without sorting them, and spread those of a frequent key over many tasks.
+
+    Adaptive execution measures skew in compressed bytes, and so underrates a group of copies. Here rows are counted.
+    They are read more than once, so they should be a projection of an input or a stored table.
+    """
+    measured_rows = _MEASURED_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return salted_join(rows, lookup, [key], how, measured_rows / max(rows.count(), measured_rows), "shuffle_hash")
