@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_DOCS, documents, prose, tally
+from tests.llm.support import ODD_DOCS, documents, largest_task_share, prose, tally
 from tests.support import records, table_rows
 from wardlight.llm import jobs, substring_dedup
 from wardlight.llm.batches import Texts
@@ -98,6 +99,14 @@ def test_crowded_anchors_are_divided_without_losing_a_match(spark, monkeypatch,
     assert len(levels) > 2 and levels[-1] == size
 
 
+@pytest.mark.parametrize("copied", [prose(0, 50), None], ids=["long text", "no text"])
+def test_a_large_group_of_copies_is_spread_over_the_tasks(spark, like_a_cluster, copied):
+    docs = [(number, prose(number, 50) if number % 3 else copied) for number in range(900)]
+    result = remove_repeated_substrings(documents(spark, docs).withColumn("tags", F.create_map(F.lit("a"), F.lit(1))))
+    assert summary(result) == Counter(brute_force(docs, 200))
+    assert largest_task_share(result) < 0.25
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
 

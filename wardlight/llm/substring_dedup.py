@@ -7,7 +7,7 @@ tasks by anchor, copies folded into a count. Each task builds run-length indexes
 statistics and marks the long matches. Passages of a crowded anchor are divided again, by longer substrings.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import Texts, bounds_of, changes, fold_windows, owners, ranges, scramble, window_hashes
 from wardlight.llm.columns import cut_bytes, digest, merge_spans, span, span_total, unwrap, whole_row
 from wardlight.llm.run_length_index import RunLengthIndex
-from wardlight.llm.tables import store
+from wardlight.llm.tables import join_evenly, store
 
 MIN_BYTES = 200
 # An anchor is crowded if its distinct passages take more than this.
@@ -33,6 +33,8 @@ _WINDOWS_PER_PASSAGE = 256
 _SCAN_BYTES = 1 << 15
 _PIECE_BYTES = 1 << 18
 
+_Join = Callable[..., DataFrame]
+
 
 def remove_repeated_substrings(
     docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_bytes: int = CROWD_BYTES
@@ -49,10 +51,10 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must lie between 1 and {_LONGEST_WINDOW}")
     body = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(digest(body).alias("id"), body.alias("body"), F.lit(1).cast("bigint").alias("copies"))
-    matches = _matches(texts, min_bytes, max(1, min_bytes // 5), crowd_bytes)
+    matches = _matches(texts, min_bytes, max(1, min_bytes // 5), crowd_bytes, join_evenly)
     spans = matches.groupBy("id").agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans"))
 
-    joined = docs.select(whole_row(), digest(body).alias("id")).join(store(spans).hint("shuffle_hash"), "id", "left")
+    joined = join_evenly(docs.select(whole_row(), digest(body).alias("id")), store(spans), "id", "left")
     text, removed = F.coalesce("row.text", F.lit("")), F.coalesce("spans", F.array())
     return unwrap(
         joined,
@@ -65,9 +67,9 @@ def remove_repeated_substrings(
     )
 
 
-def _matches(texts: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int) -> DataFrame:
+def _matches(texts: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int, join: _Join) -> DataFrame:
     """The ``start`` and ``end`` of the stretches of repeated windows in each ``body``, by its ``id``, a digest."""
-    passages = store(_shared_passages(texts, window, anchor_bytes))
+    passages = store(_shared_passages(texts, window, anchor_bytes, join))
     distinct = passages.groupBy("anchor", "id", "body").agg(F.sum("copies").alias("copies"))
     sizes = passages.select("anchor", "id", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("bytes"))
     # Once the anchor is the whole window, its passages differ only in length and cannot be many.
@@ -76,14 +78,20 @@ def _matches(texts: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int)
     found = store(_long_matches(distinct.join(crowded, "anchor", "left_anti"), window))
     if not crowded.isEmpty():
         rest = store(distinct.join(crowded, "anchor", "left_semi"))
-        found = found.union(store(_matches(rest, window, window - (window - anchor_bytes) // 6, crowd_bytes)))
+        longer = window - (window - anchor_bytes) // 6
+        found = found.union(store(_matches(rest, window, longer, crowd_bytes, _join_folded)))
 
-    placed = passages.select("id", "parent", "offset").join(found, "id")
+    placed = join(passages.select("id", "parent", "offset"), found, "id")
     start, end = (F.col("offset") + F.col(edge) for edge in ("start", "end"))
     return placed.select(F.col("parent").alias("id"), start.alias("start"), end.alias("end"))
 
 
-def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _join_folded(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Once copies are folded, rows differ from each other, and adaptive execution sees a hot key by its bytes."""
+    return rows.join(lookup.hint("shuffle_hash"), key, how)
+
+
+def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int, join: _Join) -> DataFrame:
     """The passages whose anchor occurs more than once, each with its ``offset`` in the ``parent`` text."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +107,11 @@ def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     schema = "id struct<low bigint, high bigint>, anchor bigint, offset int, length int, recurs boolean"
     places = store(texts.mapInArrow(locate, schema))
     shared = places.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared")).where("shared")
-    wanted = places.join(store(shared).hint("shuffle_hash"), "anchor", "left_semi")
+    wanted = join(places.drop("recurs"), store(shared.select("anchor")), "anchor", "left_semi")
     wanted = store(wanted.groupBy("id").agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("places")))
 
     # In the order of their text, overlapping passages compress to about the size of that text.
-    located = texts.join(wanted.hint("shuffle_hash"), "id").select("*", F.inline(F.sort_array("places")))
+    located = join(texts, wanted, "id").select("*", F.inline(F.sort_array("places")))
     body = F.substring("body", F.col("offset") + 1, F.col("length"))
     return located.withColumns({"parent": F.col("id"), "id": digest(body), "body": body}).drop("places")
 
