@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_key, roc_area
 from wardlight.functions.numbers import uniform
-from wardlight.operators import binned_boosting, binned_rows, training
+from wardlight.operators import binned_boosting, binned_forest, binned_rows, training
 from wardlight.operators.predictor import Predictor
 from wardlight.operators.preprocessing import Preprocessor
 from wardlight.operators.training import Boosting, Forest, LearningSet
@@ -42,6 +42,36 @@ def saved(spark, model, folder):
     return location
 
 
+def test_a_large_forest_ranks_unseen_stays_whatever_the_layout_and_held_out_rows(spark, monkeypatch):
+    fill_several_tasks(monkeypatch)
+    stays, unseen = made_up_stays(spark), made_up_stays(spark, 2)
+    sets = LearningSet.of(stays, NAMES), LearningSet.of(stays.repartition(5), NAMES, unseen)
+    first, second = (Forest(trees=10, max_depth=4, min_leaf_rows=5).fit(data) for data in sets)
+    found, ensemble = scores(first, unseen), Ensemble.of(first.trees)
+    assert found == scores(second, unseen) and 0 <= min(found) < max(found) <= 1
+    assert roc_area((np.arange(997) % 5 == 0).astype(int), np.array(found)) > 0.8
+    assert (first.n_trees, ensemble.depth) == (10, 4) and ensemble.cover.min() >= 5
+    assert ensemble.cover[ensemble.roots].mean() == pytest.approx(997, rel=0.05)
+
+
+def test_a_forests_tree_is_the_one_that_spark_ml_fits_to_its_bootstrap_sample(spark, monkeypatch):
+    fill_several_tasks(monkeypatch)
+    data, weights = LearningSet.of(made_up_stays(spark), NAMES), [0.61, 2.53]
+    with binned_rows.binned_rows(data.rows, data.n_train, 0) as rows:
+        grove, blocks = binned_forest.grow_grove(rows, [7], weights, 4, 20, 1), rows.blocks.collect()
+    drawn = [
+        (int(block.label[row]), weights[block.label[row]], block.bins[:, row].astype(float).tolist())
+        for block in blocks
+        for row in np.repeat(*binned_forest._bootstrap(block, Sapling.of(7)))
+    ]
+    sample = spark.createDataFrame(drawn, "label int, weight double, bins array<double>").coalesce(1)
+    sample = sample.withColumn("features", training.array_to_vector("bins")).checkpoint()
+    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=4, minInstancesPerNode=20).fit(sample)
+    bins, expected = zip(*tree.transform(sample).select("bins", vector_to_array("probability")[1]).collect())
+    values = np.take_along_axis(rows.edges, np.array(bins, int).T, axis=1)
+    assert Ensemble.of(grove).sums(values) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("trees", "decimals"), [(2, 9), (6, 1)], ids=["one step", "a bin for every value"])
 def test_large_boosting_equals_spark_mls_where_nothing_is_drawn(spark, monkeypatch, tmp_path, trees, decimals):
     rounded = F.transform("features", lambda value: F.round(value, decimals))
@@ -57,7 +87,7 @@ def test_large_boosting_equals_spark_mls_where_nothing_is_drawn(spark, monkeypat
     assert [sorted(tree["cover"]) for tree in found.trees] == covers
 
 
-@pytest.mark.parametrize("learner", [Boosting(max_trees=4, max_depth=3)])
+@pytest.mark.parametrize("learner", [Forest(trees=4, max_depth=3), Boosting(max_trees=4, max_depth=3)])
 def test_a_large_model_scores_the_same_when_loaded_and_served(spark, monkeypatch, tmp_path, learner):
     fill_several_tasks(monkeypatch)
     stays = made_up_stays(spark)
