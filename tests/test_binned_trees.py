@@ -1,5 +1,7 @@
 """Trees on sets that fill several tasks. All stays here are made up for the test."""
 
+import weakref
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -109,3 +111,34 @@ def test_sampled_trees_hold_the_sums_of_their_own_rows(spark, monkeypatch):
             drawn = np.flatnonzero(binned_boosting._sampled(block, tree, 0.8))
             np.add.at(sums, tree.walk(block.bins, drawn), binned_boosting._gradients(block)[drawn])
         assert tree.depth == 3 and (tree.sums[leaves] == sums[leaves]).all() and sums[leaves].imag.min() >= 5
+
+
+@pytest.mark.parametrize(("width", "n_tried"), [(1, 1), (9, 3), (16, 4)])
+def test_every_level_counts_its_rows_and_holds_one_block_at_a_time(width, n_tried):
+    def made_up_block(number):
+        rng = np.random.default_rng(number)
+        bins, label = rng.integers(32, size=(width, 1500), dtype=np.uint8), rng.integers(2, size=1500, dtype=np.int8)
+        return binned_rows.Block(number, 1400, bins, label, np.ones(1500))
+
+    def blocks():
+        held = []
+        for block in map(made_up_block, range(3)):
+            assert sum(earlier() is not None for earlier in held) <= 1
+            held.append(weakref.ref(block))
+            yield block
+
+    tree = Sapling.of(3)
+    while tree.n_open and tree.depth < 12:
+        tried, expected = tree.tried(width, n_tried), np.zeros((n_tried, tree.n_open, 2, 32))
+        for block in blocks():
+            for row, copies in enumerate(binned_forest._COPIES[block.draws(tree.seed)]):
+                node = 0
+                while tree.left[node] != node:
+                    node = tree.left[node] + (block.bins[tree.feature[node], row] > tree.cut[node])
+                if (slot := node + tree.n_open - len(tree.left)) >= 0:
+                    expected[np.arange(n_tried), slot, block.label[row], block.bins[tried[slot], row]] += copies
+        ((_, counts),) = binned_forest._count_level({0: tree}, width, n_tried, blocks())
+        assert (counts == expected.reshape(n_tried, -1)).all()
+        negatives, positives = expected.transpose(2, 1, 0, 3)
+        tree = tree.split(tried, 1j * negatives + (1 + 1j) * positives, negatives + positives, 1)
+    assert tree.depth > 5
