@@ -99,6 +99,16 @@ def test_crowded_anchors_are_divided_without_losing_a_match(spark, monkeypatch,
     assert len(levels) > 2 and levels[-1] == size
 
 
+def test_equal_parts_of_crowded_passages_travel_as_one_row(spark, monkeypatch):
+    common = prose(0, 60)
+    docs = [(number, f"{prose(number, 30)} {common} {prose(-number, 30)}") for number in range(1, 601)]
+    levels, divide = [], substring_dedup._matches
+    monkeypatch.setattr(substring_dedup, "_matches", lambda *given: levels.append(given[0]) or divide(*given))
+    assert summary(remove_repeated_substrings(documents(spark, docs))) == Counter(brute_force(docs, 200))
+    inside = [part for part in levels[1].collect() if bytes(part.body) in common.encode()]
+    assert 0 < 10 * len(inside) < sum(len(part.uses) for part in inside)
+
+
 @pytest.mark.parametrize("copied", [prose(0, 50), None], ids=["long text", "no text"])
 def test_a_large_group_of_copies_is_spread_over_the_tasks(spark, like_a_cluster, copied):
     docs = [(number, prose(number, 50) if number % 3 else copied) for number in range(900)]

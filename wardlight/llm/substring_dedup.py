@@ -7,7 +7,7 @@ tasks by anchor, copies folded into a count. Each task builds run-length indexes
 statistics and marks the long matches. Passages of a crowded anchor are divided again, by longer substrings.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Texts, bounds_of, changes, fold_windows, owners, ranges, scramble, window_hashes
+from wardlight.llm.batches import (
+    Texts,
+    bounds_of,
+    changes,
+    fold_windows,
+    list_array,
+    owners,
+    ranges,
+    scramble,
+    window_hashes,
+)
 from wardlight.llm.columns import cut_bytes, digest, merge_spans, span, span_total, unwrap, whole_row
 from wardlight.llm.run_length_index import RunLengthIndex
 from wardlight.llm.tables import join_evenly, store
@@ -32,8 +42,10 @@ _WINDOWS_PER_PASSAGE = 256
 # Anchors take eight bytes for each byte of text, and are fastest while these stay in the processor's cache.
 _SCAN_BYTES = 1 << 15
 _PIECE_BYTES = 1 << 18
-
-_Join = Callable[..., DataFrame]
+_PARTS = (
+    "anchor bigint, body binary, length int, copies bigint, recurs boolean, "
+    "uses array<struct<parent struct<low bigint, high bigint>, offset int>>"
+)
 
 
 def remove_repeated_substrings(
@@ -51,7 +63,10 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must lie between 1 and {_LONGEST_WINDOW}")
     body = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(digest(body).alias("id"), body.alias("body"), F.lit(1).cast("bigint").alias("copies"))
-    matches = _matches(texts, min_bytes, max(1, min_bytes // 5), crowd_bytes, join_evenly)
+    anchor_bytes = max(1, min_bytes // 5)
+    passages = store(_shared_passages(texts, min_bytes, anchor_bytes))
+    found = _matches(passages, min_bytes, anchor_bytes, crowd_bytes)
+    matches = _in_parents(join_evenly(passages.select("id", "parent", "offset"), found, "id"))
     spans = matches.groupBy("id").agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans"))
 
     joined = join_evenly(docs.select(whole_row(), digest(body).alias("id")), store(spans), "id", "left")
@@ -67,31 +82,71 @@ def remove_repeated_substrings(
     )
 
 
-def _matches(texts: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int, join: _Join) -> DataFrame:
-    """The ``start`` and ``end`` of the stretches of repeated windows in each ``body``, by its ``id``, a digest."""
-    passages = store(_shared_passages(texts, window, anchor_bytes, join))
+def _matches(passages: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of the stretches of repeated windows in stored passages, by ``id``, their digest."""
     distinct = passages.groupBy("anchor", "id", "body").agg(F.sum("copies").alias("copies"))
     sizes = passages.select("anchor", "id", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("bytes"))
     # Once the anchor is the whole window, its passages differ only in length and cannot be many.
     crowded = store(sizes.where((F.col("bytes") > crowd_bytes) & F.lit(anchor_bytes < window)).select("anchor"))
 
     found = store(_long_matches(distinct.join(crowded, "anchor", "left_anti"), window))
-    if not crowded.isEmpty():
-        rest = store(distinct.join(crowded, "anchor", "left_semi"))
-        longer = window - (window - anchor_bytes) // 6
-        found = found.union(store(_matches(rest, window, longer, crowd_bytes, _join_folded)))
+    if crowded.isEmpty():
+        return found
+
+    longer = window - (window - anchor_bytes) // 6
+    parts = store(_shared_parts(store(distinct.join(crowded, "anchor", "left_semi")), window, longer))
+    placed = parts.select("id", "uses").join(_matches(parts, window, longer, crowd_bytes).hint("shuffle_hash"), "id")
+    return found.union(store(_in_parents(placed.select("start", "end", F.inline("uses")))))
 
-    placed = join(passages.select("id", "parent", "offset"), found, "id")
+
+def _in_parents(placed: DataFrame) -> DataFrame:
+    """Stretches of passages as stretches of the ``parent`` in which each lies at ``offset``."""
     start, end = (F.col("offset") + F.col(edge) for edge in ("start", "end"))
     return placed.select(F.col("parent").alias("id"), start.alias("start"), end.alias("end"))
 
 
-def _join_folded(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Once copies are folded, rows differ from each other, and adaptive execution sees a hot key by its bytes."""
-    return rows.join(lookup.hint("shuffle_hash"), key, how)
+def _shared_parts(crowded: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """Cut stored passages by a longer anchor, and keep the parts whose anchor occurs more than once.
+
+    The passages of one anchor mostly differ only at their ends. They are therefore cut side by side, and equal parts
+    leave the task as one row, with a bounded list of their ``uses``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, chunk in Texts.of(batch["body"]).chunks(_PIECE_BYTES):
+                yield _folded_parts(batch.slice(first, len(chunk)), window, anchor_bytes)
+
+    parts = store(crowded.repartitionByRange("anchor", "id").sortWithinPartitions("anchor").mapInArrow(cut, _PARTS))
+    shared = parts.groupBy("anchor").agg(((F.sum("copies") > 1) | F.bool_or("recurs")).alias("shared")).where("shared")
+    # Once copies are folded, rows differ from each other, and adaptive execution sees a hot key by its bytes.
+    wanted = parts.join(store(shared.select("anchor")).hint("shuffle_hash"), "anchor", "left_semi")
+    return wanted.withColumn("id", digest("body")).drop("recurs")
+
+
+def _folded_parts(passages: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
+    """The distinct parts of some passages, each with its ``copies`` in the corpus and its ``uses`` in the passages."""
+    texts = Texts.of(passages["body"])
+    text, anchor, offset, length, recurs = map(np.concatenate, zip(*_all_passages(texts, window, anchor_bytes)))
+    data, starts = texts.data.tobytes(), texts.bounds[text] + offset
+    bodies = pa.array(data[start:end] for start, end in zip(starts.tolist(), (starts + length).tolist()))
+    kinds = bodies.dictionary_encode().indices.to_numpy()
+    order, bounds = kinds.argsort(kind="stable"), bounds_of(np.bincount(kinds))
+    firsts, users = order[bounds[:-1]], text[order]
+    uses = pa.StructArray.from_arrays([passages["id"].take(users), pa.array(offset[order])], ["parent", "offset"])
+    return pa.record_batch(
+        {
+            "anchor": anchor[firsts],
+            "body": bodies.take(firsts),
+            "length": length[firsts],
+            "copies": np.add.reduceat(passages["copies"].to_numpy()[users], bounds[:-1]),
+            "recurs": recurs[firsts],
+            "uses": list_array(bounds, uses),
+        }
+    )
 
 
-def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int, join: _Join) -> DataFrame:
+def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The passages whose anchor occurs more than once, each with its ``offset`` in the ``parent`` text."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +162,11 @@ def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int, join: _Jo
     schema = "id struct<low bigint, high bigint>, anchor bigint, offset int, length int, recurs boolean"
     places = store(texts.mapInArrow(locate, schema))
     shared = places.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared")).where("shared")
-    wanted = join(places.drop("recurs"), store(shared.select("anchor")), "anchor", "left_semi")
+    wanted = join_evenly(places.drop("recurs"), store(shared.select("anchor")), "anchor", "left_semi")
     wanted = store(wanted.groupBy("id").agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("places")))
 
     # In the order of their text, overlapping passages compress to about the size of that text.
-    located = join(texts, wanted, "id").select("*", F.inline(F.sort_array("places")))
+    located = join_evenly(texts, wanted, "id").select("*", F.inline(F.sort_array("places")))
     body = F.substring("body", F.col("offset") + 1, F.col("length"))
     return located.withColumns({"parent": F.col("id"), "id": digest(body), "body": body}).drop("places")
 
