@@ -109,6 +109,23 @@ def test_equal_parts_of_crowded_passages_travel_as_one_row(spark, monkeypatch):
     assert 0 < 10 * len(inside) < sum(len(part.uses) for part in inside)
 
 
+def test_a_crowded_passage_gets_a_few_stretches_however_many_parts_it_has(spark, monkeypatch):
+    common = prose(0, 60)
+    docs = [(number, f"{prose(number, 30)} {common} {prose(-number, 30)}") for number in range(1, 601)]
+    levels, divide = [], substring_dedup._matches
+    monkeypatch.setattr(substring_dedup, "_matches", lambda *given: levels.append(divide(*given)) or levels[-1])
+    assert summary(remove_repeated_substrings(documents(spark, docs))) == Counter(brute_force(docs, 200))
+    assert len(levels) > 1 and max(tally(levels[-1], "id.low", "id.high").values()) <= 4
+
+
+def test_matches_between_blocks_of_crowded_passages_are_found(spark, like_a_cluster):
+    common = prose(0, 60)[:190]
+    shared = [common.join([f"{pair:02}" * 4] * 2) for pair in range(40)]
+    docs = [(number, f"{prose(number + 1, 30)}{shared[number // 2]}{prose(number + 99, 30)}") for number in range(80)]
+    result = remove_repeated_substrings(documents(spark, docs), crowd_bytes=1000)
+    assert summary(result) == Counter(brute_force(docs, 200))
+
+
 @pytest.mark.parametrize("copied", [prose(0, 50), None], ids=["long text", "no text"])
 def test_a_large_group_of_copies_is_spread_over_the_tasks(spark, like_a_cluster, copied):
     docs = [(number, prose(number, 50) if number % 3 else copied) for number in range(900)]

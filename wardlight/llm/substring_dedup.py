@@ -4,7 +4,8 @@ No task can index a whole corpus, so the corpus is divided without losing a matc
 has an anchor, the least hash among its shorter substrings, and equal windows have equal anchors. Consecutive windows
 with one anchor form a passage. Passages whose anchor occurs only once cannot match anything; the others are dealt to
 tasks by anchor, copies folded into a count. Each task builds run-length indexes of its passages, streams their matching
-statistics and marks the long matches. Passages of a crowded anchor are divided again, by longer substrings.
+statistics and marks the long matches. Passages of a crowded anchor fill several indexes; to find the matches between
+these, they are divided again, by longer substrings.
 """
 
 from collections.abc import Iterator
@@ -42,6 +43,7 @@ _WINDOWS_PER_PASSAGE = 256
 # Anchors take eight bytes for each byte of text, and are fastest while these stay in the processor's cache.
 _SCAN_BYTES = 1 << 15
 _PIECE_BYTES = 1 << 18
+_STRETCHES = "id struct<low bigint, high bigint>, start bigint, end bigint"
 _PARTS = (
     "anchor bigint, body binary, length int, copies bigint, recurs boolean, "
     "uses array<struct<parent struct<low bigint, high bigint>, offset int>>"
@@ -94,9 +96,12 @@ def _matches(passages: DataFrame, window: int, anchor_bytes: int, crowd_bytes: i
         return found
 
     longer = window - (window - anchor_bytes) // 6
-    parts = store(_shared_parts(store(distinct.join(crowded, "anchor", "left_semi")), window, longer))
-    placed = parts.select("id", "uses").join(_matches(parts, window, longer, crowd_bytes).hint("shuffle_hash"), "id")
-    return found.union(store(_in_parents(placed.select("start", "end", F.inline("uses")))))
+    within_blocks, parts = _index_and_cut(store(distinct.join(crowded, "anchor", "left_semi")), window, longer)
+    parts = store(_shared_parts(parts))
+    # A part with copies has matched as a whole in its own block. It goes on only so that others can match it.
+    single = parts.where("copies = 1").selectExpr("id", "uses[0].parent AS parent", "uses[0].offset AS offset")
+    placed = single.join(_matches(parts, window, longer, crowd_bytes).hint("shuffle_hash"), "id")
+    return found.union(within_blocks).union(store(_in_parents(placed)))
 
 
 def _in_parents(placed: DataFrame) -> DataFrame:
@@ -105,19 +110,27 @@ def _in_parents(placed: DataFrame) -> DataFrame:
     return placed.select(F.col("parent").alias("id"), start.alias("start"), end.alias("end"))
 
 
-def _shared_parts(crowded: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Cut stored passages by a longer anchor, and keep the parts whose anchor occurs more than once.
+def _index_and_cut(crowded: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The stretches that repeat within each block of some stored passages, and the blocks' parts by a longer anchor.
 
-    The passages of one anchor mostly differ only at their ends. They are therefore cut side by side, and equal parts
-    leave the task as one row, with a bounded list of their ``uses``.
+    The passages of one anchor mostly differ only at their ends. They are therefore taken side by side: what they have
+    in common is one stretch of each, and equal parts leave the task as one row.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, chunk in Texts.of(batch["body"]).chunks(_PIECE_BYTES):
-                yield _folded_parts(batch.slice(first, len(chunk)), window, anchor_bytes)
+                block = batch.slice(first, len(chunk))
+                both = pa.table(_stretches(block, window)), pa.table(_folded_parts(block, window, anchor_bytes))
+                yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-    parts = store(crowded.repartitionByRange("anchor", "id").sortWithinPartitions("anchor").mapInArrow(cut, _PARTS))
+    side_by_side = crowded.repartitionByRange("anchor", "id").sortWithinPartitions("anchor")
+    rows, stretch = store(side_by_side.mapInArrow(cut, f"{_STRETCHES}, {_PARTS}")), ("id", "start", "end")
+    return rows.where("anchor IS NULL").select(*stretch), rows.where("anchor IS NOT NULL").drop(*stretch)
+
+
+def _shared_parts(parts: DataFrame) -> DataFrame:
+    """Those of some stored parts whose anchor occurs more than once."""
     shared = parts.groupBy("anchor").agg(((F.sum("copies") > 1) | F.bool_or("recurs")).alias("shared")).where("shared")
     # Once copies are folded, rows differ from each other, and adaptive execution sees a hot key by its bytes.
     wanted = parts.join(store(shared.select("anchor")).hint("shuffle_hash"), "anchor", "left_semi")
@@ -208,18 +221,21 @@ def _long_matches(passages: DataFrame, window: int) -> DataFrame:
     """Index distinct passages block by block, and report their stretches of matches of at least ``window`` bytes."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            bodies = Texts.of(block["body"])
-            index = RunLengthIndex.build(bodies, block["copies"].to_numpy())
-            starts = np.flatnonzero(index.matching_statistics() >= window)
-            passage = owners(bodies.bounds)[starts]
-            begins = changes(starts - np.arange(len(starts)) + passage)
-            first, last, passage = starts[begins], starts[np.roll(begins, -1)], passage[begins]
-            base = bodies.bounds[passage]
-            yield pa.record_batch({"id": block["id"].take(passage), "start": first - base, "end": last + window - base})
-
-    dealt = passages.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(mark, "id struct<low bigint, high bigint>, start bigint, end bigint")
+        return (_stretches(block, window) for block in _blocks(batches))
+
+    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(mark, _STRETCHES)
+
+
+def _stretches(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The maximal runs of windows in each passage that the index of one block finds elsewhere."""
+    bodies = Texts.of(block["body"])
+    index = RunLengthIndex.build(bodies, block["copies"].to_numpy())
+    starts = np.flatnonzero(index.matching_statistics() >= window)
+    passage = owners(bodies.bounds)[starts]
+    begins = changes(starts - np.arange(len(starts)) + passage)
+    first, last, passage = starts[begins], starts[np.roll(begins, -1)], passage[begins]
+    base = bodies.bounds[passage]
+    return pa.record_batch({"id": block["id"].take(passage), "start": first - base, "end": last + window - base})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
