@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators import registry
 from wardlight.operators.drift import needs_retraining
+from wardlight.operators.joins import join_lookup
 from wardlight.operators.reshape import union_all
 from wardlight.operators.splits import in_split
 from wardlight.plans.inputs import LINEAR_MODEL, REBUILT_MODEL, TREE_MODEL, champion, registry_copy
@@ -217,8 +218,8 @@ def _register_and_promote(
 def _export(data_dir: str, model_name: str, stays: PreparedStays, promoted: Location, output: Location) -> None:
     """The champion may date from an earlier run, so it scores the raw test stays through its own preprocessing."""
     entry = registry.champion_entry(read_output(promoted / _REGISTRY_SNAPSHOT, SCHEMAS["model_versions"]), model_name)
-    test = read_extract(output.spark, data_dir).join(in_split(stays.rows, "test"), "stay_id", "left_semi")
-    export_scores(entry, test, output)
+    test_ids = in_split(stays.rows, "test").select("stay_id")
+    export_scores(entry, join_lookup(read_extract(output.spark, data_dir), test_ids, ["stay_id"], "left_semi"), output)
 
 
 def _working_registry(data_dir: str, folder: Location, model_name: str) -> DataFrame:
