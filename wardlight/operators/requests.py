@@ -30,7 +30,7 @@ def parse_requests(calls: DataFrame, features: Sequence[str]) -> DataFrame:
         F.size("faulty") > 0, F.concat(F.lit("Not a finite number: "), F.array_join("faulty", ", "))
     )
     return (
-        calls.withColumn("texts", F.expr(f"transform({names}, name -> features[name])"))
+        calls.withColumn("texts", _sent_texts(features))
         .withColumn("numbers", F.expr(f"transform(texts, text -> {number_sql('text')})"))
         .withColumn("faulty", faulty)
         .withColumn("error", error)
@@ -93,6 +93,15 @@ def time_features(calls: DataFrame) -> DataFrame:
     return timed.withColumns({**calendar_features(F.col("intime")), **off_hours_flags(F.col("intime"))})
 
 
+def _sent_texts(names: Sequence[str]) -> Column:
+    """The text that a request sends under each name.
+
+    Every lookup in a stored map decodes its keys anew. The filter keeps all entries, and leaves them decoded.
+    """
+    texts = f"transform({constant_sql(list(names))}, name -> sent[name])"
+    return F.expr(f"transform(array(map_filter(features, (name, text) -> true)), sent -> {texts})[0]")
+
+
 def _prepare_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:
     """The vector ``standardised``. For a trained model a request first becomes a raw stay, as the extract has it."""
     keep, names = [*REQUEST_KEYS, "error"], bundle.inputs()
@@ -101,9 +110,12 @@ def _prepare_requests(calls: DataFrame, bundle: Bundle) -> DataFrame:
         return standardise(parsed, bundle, keep, numbers)
 
     values = dict.fromkeys(FEATURES, "double(NULL)") | dict(zip(names, numbers))
+    flagged = []
     for indicator in (name for name in names if name.endswith(MISSING_SUFFIX)):
-        unsent = f"forall({constant_sql(flagged_features(indicator))}, name -> features[name] IS NULL)"
+        own = flagged_features(indicator)
+        unsent = f"forall(slice(flagged, {len(flagged) + 1}, {len(own)}), text -> text IS NULL)"
         values[indicator] = f"coalesce({values[indicator]}, if({unsent}, 1D, 0D))"
+        flagged += own
     columns = (f"{value} AS {quoted(name)}" for name, value in values.items())
-    stays = parsed.withColumn("intime", admission_time()).selectExpr(*keep, "intime", *columns)
-    return standardise(stays, bundle, keep)
+    sent = parsed.withColumns({"intime": admission_time(), "flagged": _sent_texts(flagged)})
+    return standardise(sent.selectExpr(*keep, "intime", *columns), bundle, keep)
